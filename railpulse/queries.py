@@ -13,8 +13,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railpulse.plans import issues
+from railpulse.operators.tables import rename_columns
+from railpulse.plans import issues, refunds, tickets
 from railpulse.session import fresh_path, table_path
+from railpulse.sources import feeds
 from railpulse.sources.logs import distinct_logs, read_catalog, read_logs
 
 
@@ -103,3 +105,126 @@ def log_issue_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     issues.run_log_issue_job(*args)
     issues.run_log_issue_job(*args, days=BACKFILL_DAYS)
     return issues.read_daily_dataset(spark, daily_path)
+
+
+# -- delay refunds -------------------------------------------------------------
+
+
+def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.trip_records(feeds.read_trip_feeds(spark, table_path(tables_dir, "trip_feeds")))
+
+
+def _tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.ticket_records(
+        feeds.read_ticket_feeds(spark, table_path(tables_dir, "ticket_feeds")))
+
+
+def _pairs(spark: SparkSession, tables_dir: str, start=refunds.SERVICE_START,
+           end=refunds.SERVICE_END) -> DataFrame:
+    return refunds.priced_pairs(_trips(spark, tables_dir), _tickets(spark, tables_dir), start, end)
+
+
+def trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _trips(spark, tables_dir)
+
+
+def ticket_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _tickets(spark, tables_dir)
+
+
+def trip_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refunds.trip_delays(_trips(spark, tables_dir))
+
+
+def ticket_trip_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refunds.ticket_trip_matches(_trips(spark, tables_dir), _tickets(spark, tables_dir))
+
+
+def ticket_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refunds.ticket_refunds(_trips(spark, tables_dir), _tickets(spark, tables_dir))
+
+
+def passenger_refund_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refunds.passenger_refund_report(_pairs(spark, tables_dir))
+
+
+def station_weekday_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refunds.station_weekday_metrics(_pairs(spark, tables_dir))
+
+
+def station_weekday_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refunds.station_weekday_report(station_weekday_metrics(spark, tables_dir))
+
+
+def station_weekday_report_discovered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refunds.station_weekday_report(station_weekday_metrics(spark, tables_dir), days=None)
+
+
+REPORT_RANGE = (_dt.date(2024, 4, 1), _dt.date(2024, 4, 14))
+
+
+def refund_report_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refunds.passenger_refund_report(_pairs(spark, tables_dir, *REPORT_RANGE))
+
+
+def refund_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The refund job for March to July 2024 into fresh report folders."""
+    base = fresh_path(spark, "refund-job")
+    return refunds.run_refund_report_job(
+        spark, table_path(tables_dir, "trip_feeds"), table_path(tables_dir, "ticket_feeds"),
+        f"{base}/reimbursement_report", f"{base}/week_agg_report")
+
+
+REPORT_RENAMES = {"user_id": "passenger_id", "trip_id": "trip_ref", "price": "ticket_price",
+                  "reimbursement_for_delay_total": "refund_total", "class": "ticket_class"}
+
+
+def report_column_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rename_columns(passenger_refund_report(spark, tables_dir), REPORT_RENAMES)
+
+
+# -- ticket and trip helpers ---------------------------------------------------
+
+
+def passenger_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tickets.passenger_difference(_tickets(spark, tables_dir))
+
+
+def passenger_symmetric_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tickets.passenger_symmetric_difference(_tickets(spark, tables_dir))
+
+
+def ticket_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tickets.ticket_price_quantiles(_tickets(spark, tables_dir))
+
+
+def ticket_price_quantiles_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tickets.ticket_price_quantiles_exact(_tickets(spark, tables_dir))
+
+
+def ticket_price_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tickets.ticket_price_buckets(_tickets(spark, tables_dir))
+
+
+def top_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tickets.top_stations(_tickets(spark, tables_dir))
+
+
+def lump_rare_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tickets.lump_rare_stations(_tickets(spark, tables_dir))
+
+
+def service_day_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tickets.service_day_spine(_trips(spark, tables_dir))
+
+
+def priced_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tickets.priced_tickets(_tickets(spark, tables_dir))
+
+
+def class_revenue_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tickets.class_revenue_pivot(_tickets(spark, tables_dir))
+
+
+def name_space_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tickets.name_space_fill(_tickets(spark, tables_dir))
