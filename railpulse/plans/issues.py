@@ -202,3 +202,28 @@ SELECT DISTINCT user_id, logs, TRY_CAST(dt AS TIMESTAMPTZ) AS dt FROM app_logs
 LOG_INGEST_SQL = """
 SELECT user_id, logs, TRY_CAST(dt AS TIMESTAMPTZ) AS dt FROM app_logs
 """
+
+ISSUE_BUCKET_NUMBERS_SQL = """
+WITH m AS (SELECT * FROM (""" + ISSUE_MATCHES_SQL + """) WHERE user_id IS NOT NULL),
+t0 AS (SELECT user_id, issue_name, min(dt) AS t0 FROM m GROUP BY ALL)
+SELECT m.user_id, m.issue_name, m.logs, m.dt, m.num_occurrence,
+       CAST(floor((floor(epoch(m.dt)) - floor(epoch(t0.t0))) / 300) AS INTEGER) AS group_no
+FROM m JOIN t0 USING (user_id, issue_name)
+"""
+
+# The backfill re-runs the job for 2024-04-01 to 2024-04-07 only: those days
+# come from the subset's counts, every other day from the full run.
+_BACKFILL_SUBSET = """
+(SELECT * FROM app_logs
+ WHERE CAST(timezone('UTC', TRY_CAST(dt AS TIMESTAMPTZ)) AS DATE)
+       BETWEEN DATE '2024-04-01' AND DATE '2024-04-07')
+"""
+
+LOG_ISSUE_BACKFILL_SQL = """
+WITH full_run AS (""" + DAILY_ISSUE_COUNTS_SQL + """),
+sub_run AS (""" + DAILY_ISSUE_COUNTS_SQL.replace("FROM app_logs", "FROM " + _BACKFILL_SUBSET) + """)
+SELECT * FROM sub_run
+UNION ALL
+SELECT * FROM full_run
+WHERE dt_trunc IS NULL OR dt_trunc NOT IN (SELECT dt_trunc FROM sub_run WHERE dt_trunc IS NOT NULL)
+"""

@@ -272,7 +272,7 @@ TICKET_RECORDS_SQL = r"""
 SELECT CAST(try_strptime(regexp_replace(f.date, '^\S+\s+', ''), '%b %d %Y') AS DATE) AS date,
        u.user_id AS user_id, u.full_name AS full_name, u.station AS station,
        u.platform AS platform,
-       CAST(try_strptime(u.sked_dep_time, '%Y-%m-%d %H:%M:%S UTC') AS TIMESTAMPTZ) AS sked_dep_time,
+       timezone('UTC', try_strptime(u.sked_dep_time, '%Y-%m-%d %H:%M:%S UTC')) AS sked_dep_time,
        u.class AS class, u.price AS price
 FROM (SELECT date, unnest(users) AS u FROM ticket_feeds) f
 """

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.operators.tables import rename_columns
-from railpulse.plans import issues, refunds, tickets
+from railpulse.plans import issues, model, refunds, tickets
 from railpulse.session import fresh_path, table_path
 from railpulse.sources import feeds
 from railpulse.sources.logs import distinct_logs, read_catalog, read_logs
@@ -228,3 +228,41 @@ def class_revenue_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def name_space_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tickets.name_space_fill(_tickets(spark, tables_dir))
+
+
+# -- refund model --------------------------------------------------------------
+
+
+def passenger_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.passenger_index(passenger_refund_report(spark, tables_dir))
+
+
+def trip_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.trip_index(passenger_refund_report(spark, tables_dir))
+
+
+def refund_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.refund_features(passenger_refund_report(spark, tables_dir))
+
+
+def refund_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fitted = model.fit_refund_model(passenger_refund_report(spark, tables_dir))
+    return model.coefficients(spark, fitted.model)
+
+
+def refund_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.refund_predictions(passenger_refund_report(spark, tables_dir))
+
+
+def refund_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.refund_model_metrics(passenger_refund_report(spark, tables_dir))
+
+
+def refund_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The refund job, then the model fitted on the passenger report read back."""
+    base = fresh_path(spark, "refund-model")
+    passenger_out = f"{base}/reimbursement_report"
+    refunds.run_refund_report_job(
+        spark, table_path(tables_dir, "trip_feeds"), table_path(tables_dir, "ticket_feeds"),
+        passenger_out, f"{base}/week_agg_report")
+    return model.refund_model_summary(spark, refunds.read_passenger_report(spark, passenger_out))
