@@ -63,31 +63,60 @@ def match_issues(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+# A key with more rows than this is spread over several join tasks.
+HOT_KEY_ROWS = 2_000_000
+# Hot keys are listed for a broadcast; there are at most rows / HOT_KEY_ROWS of them.
+MAX_HOT_KEYS = 100_000
+
+
 def group_min(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
     """Earliest ``col`` per group of ``keys``, combined map-side before the shuffle."""
     return df.groupBy(*keys).agg(F.min(col).alias(out))
 
 
-def attach_group_min(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
+def attach_group_min(df: DataFrame, keys: Sequence[str], col: str, out: str,
+                     hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Joins each row to its group's earliest ``col``; rows with a null key drop out.
 
-    The minimum is an aggregation (a hot group collapses to one row before
-    the shuffle) joined back on the keys; adaptive execution broadcasts the
-    minima when they turn out small and splits skewed join partitions.
+    The minimum and the row count of each group are an aggregation (a hot
+    group collapses before the shuffle), checkpointed because both the join
+    and the hot-key list read it.  Groups with more than ``hot_rows`` rows
+    are hot: their rows get a salt from a hash of the row, ``ceil(n /
+    hot_rows)`` ways, and their minimum is repeated once per salt, so a hot
+    group is joined by several tasks.  Cold groups join on the key alone.
+    The hot list has at most ``rows / hot_rows`` entries and is broadcast
+    only after that is checked; otherwise the plain join is left to adaptive
+    execution.
     """
     kept = df.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
-    return kept.join(group_min(kept, keys, col, out), list(keys))
+    stats = (kept.groupBy(*keys).agg(F.min(col).alias(out), F.count(F.lit(1)).alias("_n"))
+             .checkpoint(eager=True))
+    minima = stats.drop("_n")
+    hot = stats.where(F.col("_n") > hot_rows).select(
+        *keys, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_splits"))
+    hot_count = hot.limit(MAX_HOT_KEYS + 1).count()
+    if hot_count == 0 or hot_count > MAX_HOT_KEYS:
+        return kept.join(minima, list(keys))
+    listed = F.broadcast(hot)
+    splits = F.coalesce(F.col("_splits"), F.lit(1))
+    salted = (kept.join(listed, list(keys), "left")
+              .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in kept.columns]), splits))
+              .drop("_splits"))
+    spread = (minima.join(listed, list(keys), "left")
+              .withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
+              .drop("_splits"))
+    return salted.join(spread, [*keys, "_salt"]).drop("_salt")
 
 
 def anchored_buckets(df: DataFrame, keys: Sequence[str], ts: str, seconds: int = 300,
-                     out: str = "group_no") -> DataFrame:
+                     out: str = "group_no", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Whole ``seconds`` intervals since the key's first event, as ``out``.
 
     Intervals are ``[t0 + s*k, t0 + s*(k+1))`` in whole epoch seconds, where
     ``t0`` is the key's earliest time over the whole input; they do not
     restart at midnight or after a gap.  A null time gives a null bucket.
     """
-    with_t0 = attach_group_min(df, keys, ts, "_t0")
+    with_t0 = attach_group_min(df, keys, ts, "_t0", hot_rows)
     bucket = F.floor((F.unix_seconds(ts) - F.unix_seconds("_t0")) / F.lit(seconds)).cast("int")
     return with_t0.withColumn(out, bucket).drop("_t0")
 
@@ -107,9 +136,10 @@ def keep_first_per_bucket(df: DataFrame, keys: Sequence[str], bucket: str,
 
 
 def throttle_events(df: DataFrame, keys: Sequence[str], ts: str, seconds: int = 300,
-                    tie: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+                    tie: Sequence[str] = (), carry: Sequence[str] = (),
+                    hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """At most one event per key and anchored interval: the earliest, then ``tie``."""
-    bucketed = anchored_buckets(df, keys, ts, seconds, "_bucket")
+    bucketed = anchored_buckets(df, keys, ts, seconds, "_bucket", hot_rows)
     return keep_first_per_bucket(bucketed, keys, "_bucket", [ts, *tie], carry)
 
 

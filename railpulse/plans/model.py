@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from railpulse.operators.ranking import frequency_index
 from railpulse.operators.tables import drop_null_rows
+from railpulse.session import work_root
 
 LABEL = "reimbursement_for_delay_total"
 FEATURES = ["user_id_index", "trip_id_index", "price"]
@@ -40,8 +41,13 @@ def trip_index(report: DataFrame) -> DataFrame:
 
 
 def refund_features(report: DataFrame) -> DataFrame:
-    """Fit rows with both indexes joined on; a feature row per report row."""
-    rows = fit_rows(report)
+    """Fit rows with both indexes joined on; a feature row per report row.
+
+    The fit rows are checkpointed once, so the report behind them is built a
+    single time for both indexes and the join.
+    """
+    work_root(report.sparkSession)
+    rows = fit_rows(report).checkpoint(eager=True)
     users = frequency_index(rows, "user_id", "user_id_index")
     trips = frequency_index(rows, "trip_id", "trip_id_index")
     return (rows.join(users, "user_id").join(trips, "trip_id")
@@ -72,7 +78,9 @@ def fit_linear(features: DataFrame, label: str = LABEL) -> LinearRegressionModel
 
 
 def fit_refund_model(report: DataFrame) -> RefundModel:
-    features = refund_features(report)
+    """Fits the model; the feature table is checkpointed because the fit, the
+    predictions and the metrics all read it."""
+    features = refund_features(report).checkpoint(eager=True)
     return RefundModel(fit_linear(features), features)
 
 

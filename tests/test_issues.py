@@ -157,3 +157,14 @@ def test_matches_duckdb(spark, data_root, folder, name):
     got = frames.spark_rows(getattr(queries, name)(spark, tables))
     expected = frames.duck_rows(frames.duck(tables), ORACLES[name])
     assert frames.same_rows(got, expected), frames.diff(got, expected)
+
+
+@pytest.mark.parametrize("hot_rows", [3, 40])
+def test_hot_accounts_split_over_tasks_give_the_same_counts(spark, small_tables, hot_rows):
+    logs = queries.log_ingest(spark, small_tables)
+    catalog = queries._catalog(spark, small_tables)
+    base = frames.spark_rows(issues.daily_issue_counts(logs, catalog))
+    split = issues.daily_issue_counts(logs, catalog, hot_rows=hot_rows)
+    assert frames.same_rows(frames.spark_rows(split), base)
+    kept = frames.spark_rows(issues.throttled_issue_events(logs, catalog, hot_rows=hot_rows))
+    assert frames.same_rows(kept, frames.spark_rows(issues.throttled_issue_events(logs, catalog)))
