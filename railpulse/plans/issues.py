@@ -87,6 +87,13 @@ def daily_issue_counts(logs: DataFrame, catalog: DataFrame, seconds: int = THROT
     return daily_counts_of(throttled_issue_events(logs, catalog, seconds, hot_rows))
 
 
+def issue_accounts_daily(kept: DataFrame) -> DataFrame:
+    """Accounts affected and kept matches per issue and UTC day, from throttled matches."""
+    return kept.groupBy("issue_name", utc_day("dt").alias("dt_trunc")).agg(
+        F.count_distinct("user_id").alias("accounts"),
+        F.count(F.lit(1)).alias("kept_matches"))
+
+
 def daily_top_issues(daily: DataFrame, k: int = TOP_K) -> DataFrame:
     """Issues in the top ``k`` distinct daily sums of their day, ties included."""
     return top_ranks(daily.select("issue_name", "dt_trunc", "sum"), ["dt_trunc"], "sum", k)
@@ -228,3 +235,9 @@ UNION ALL
 SELECT * FROM full_run
 WHERE dt_trunc IS NULL OR dt_trunc NOT IN (SELECT dt_trunc FROM sub_run WHERE dt_trunc IS NOT NULL)
 """
+
+ISSUE_ACCOUNTS_DAILY_SQL = """
+SELECT issue_name, CAST(timezone('UTC', dt) AS DATE) AS dt_trunc,
+       count(DISTINCT user_id) AS accounts, count(*) AS kept_matches
+FROM (""" + THROTTLED_ISSUE_EVENTS_SQL + """) GROUP BY ALL
+"""

@@ -127,15 +127,16 @@ def price_pairs(pairs: DataFrame, policy: RefundPolicy = DEFAULT_POLICY) -> Data
 
 
 def priced_pairs(trips: DataFrame, tickets: DataFrame, start: _dt.date = SERVICE_START,
-                 end: _dt.date = SERVICE_END,
-                 policy: RefundPolicy = DEFAULT_POLICY) -> DataFrame:
+                 end: _dt.date = SERVICE_END, policy: RefundPolicy = DEFAULT_POLICY,
+                 trip_columns: Sequence[str] = ()) -> DataFrame:
     """Matched pairs with delays, refund parts and the station of the call.
 
     Delays are computed on the trip side before the join, so the join carries
-    two numbers per call instead of four timestamps.
+    two numbers per call instead of four timestamps.  ``trip_columns`` names
+    further trip fields to carry along.
     """
     pairs = ticket_trip_matches(with_delays(trips), tickets, start, end,
-                                extra=["delta_dep_min", "delta_arr_min"])
+                                extra=["delta_dep_min", "delta_arr_min", *trip_columns])
     return price_pairs(pairs, policy)
 
 
@@ -181,6 +182,45 @@ def station_weekday_metrics(pairs: DataFrame, classes: Sequence[str] = CLASSES)
         (F.sum("_price") - F.sum("_refund")).alias("total_income"))
 
 
+def station_punctuality(trips: DataFrame) -> DataFrame:
+    """Arrival punctuality per station and weekday over all dated trip calls.
+
+    Shares are taken over calls whose arrival delay is known (null when
+    none is): arriving at most 5 or 15 minutes late, and under the 60-minute
+    refund threshold.
+    """
+    delays = with_delays(trips).where(F.col("date").isNotNull())
+    known = F.count("delta_arr_min")
+
+    def share(limit: float, strict: bool = False) -> Column:
+        hit = (F.col("delta_arr_min") < limit) if strict else (F.col("delta_arr_min") <= limit)
+        return F.sum(F.when(hit, 1).otherwise(0)) / F.when(known > 0, known)
+
+    return delays.groupBy("station", weekday_name("date").alias("dayweek_name")).agg(
+        F.count(F.lit(1)).alias("calls"),
+        known.alias("known_arrivals"),
+        share(5).alias("within_5_min"),
+        share(15).alias("within_15_min"),
+        share(60, strict=True).alias("under_60_min"),
+        F.avg("delta_arr_min").alias("avg_arr_delay_min"))
+
+
+def refund_by_train(pairs: DataFrame) -> DataFrame:
+    """Tickets, passengers, revenue and refunds per train number and month.
+
+    Expects priced pairs carrying ``train_no``; ``refund_share`` is refunds
+    over revenue (null without revenue).
+    """
+    month = F.trunc("date", "month").alias("month")
+    return pairs.groupBy("train_no", month).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_distinct("user_id").alias("passengers"),
+        F.sum("price").alias("total_price"),
+        F.sum("reimbursement_for_delay").alias("total_refund"),
+        (F.sum("reimbursement_for_delay") / F.when(F.sum("price") != 0, F.sum("price")))
+        .alias("refund_share"))
+
+
 def _empty_cell() -> Column:
     zero = F.lit(0).cast("bigint")
     none = F.lit(None).cast("double")
@@ -334,3 +374,25 @@ FROM (""" + PRICED_PAIRS_SQL + """) GROUP BY station, dayweek_name
 
 REFUND_REPORT_RANGE_SQL = PASSENGER_REFUND_REPORT_SQL.replace(
     "DATE '2024-03-01' AND DATE '2024-07-31'", "DATE '2024-04-01' AND DATE '2024-04-14'")
+
+STATION_PUNCTUALITY_SQL = """
+SELECT station, strftime(date, '%A') AS dayweek_name, count(*) AS calls,
+       count(delta_arr_min) AS known_arrivals,
+       sum(CASE WHEN delta_arr_min <= 5 THEN 1 ELSE 0 END) / nullif(count(delta_arr_min), 0) AS within_5_min,
+       sum(CASE WHEN delta_arr_min <= 15 THEN 1 ELSE 0 END) / nullif(count(delta_arr_min), 0) AS within_15_min,
+       sum(CASE WHEN delta_arr_min < 60 THEN 1 ELSE 0 END) / nullif(count(delta_arr_min), 0) AS under_60_min,
+       avg(delta_arr_min) AS avg_arr_delay_min
+FROM (SELECT r.date, r.station, d.delta_arr_min
+      FROM (""" + TRIP_RECORDS_SQL + """) r JOIN (""" + TRIP_DELAYS_SQL + """) d USING (trip_id)
+      WHERE r.date IS NOT NULL)
+GROUP BY ALL
+"""
+
+REFUND_BY_TRAIN_SQL = """
+SELECT r.train_no, CAST(date_trunc('month', p.date) AS DATE) AS month, count(*) AS tickets,
+       count(DISTINCT p.user_id) AS passengers, sum(p.price) AS total_price,
+       sum(p.reimbursement_for_delay) AS total_refund,
+       sum(p.reimbursement_for_delay) / nullif(sum(p.price), 0) AS refund_share
+FROM (""" + PRICED_PAIRS_SQL + """) p JOIN (""" + TRIP_RECORDS_SQL + """) r USING (trip_id)
+GROUP BY ALL
+"""

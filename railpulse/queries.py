@@ -71,6 +71,10 @@ def persistent_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return issues.persistent_issues(daily_issue_counts(spark, tables_dir))
 
 
+def issue_accounts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return issues.issue_accounts_daily(throttled_issue_events(spark, tables_dir))
+
+
 def _log_job_paths(spark: SparkSession) -> tuple[str, str]:
     base = fresh_path(spark, "log-job")
     return f"{base}/daily_issues", f"{base}/critical_issues"
@@ -160,6 +164,16 @@ def station_weekday_report_discovered(spark: SparkSession, tables_dir: str) -> D
     return refunds.station_weekday_report(station_weekday_metrics(spark, tables_dir), days=None)
 
 
+def station_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refunds.station_punctuality(_trips(spark, tables_dir))
+
+
+def refund_by_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pairs = refunds.priced_pairs(_trips(spark, tables_dir), _tickets(spark, tables_dir),
+                                 trip_columns=["train_no"])
+    return refunds.refund_by_train(pairs)
+
+
 REPORT_RANGE = (_dt.date(2024, 4, 1), _dt.date(2024, 4, 14))
 
 

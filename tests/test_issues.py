@@ -147,6 +147,7 @@ ORACLES = {
     "daily_top_issues": issues.DAILY_TOP_ISSUES_SQL,
     "persistent_issue_streaks": issues.PERSISTENT_ISSUE_STREAKS_SQL,
     "persistent_issues": issues.PERSISTENT_ISSUES_SQL,
+    "issue_accounts_daily": issues.ISSUE_ACCOUNTS_DAILY_SQL,
 }
 
 
@@ -168,3 +169,17 @@ def test_hot_accounts_split_over_tasks_give_the_same_counts(spark, small_tables,
     assert frames.same_rows(frames.spark_rows(split), base)
     kept = frames.spark_rows(issues.throttled_issue_events(logs, catalog, hot_rows=hot_rows))
     assert frames.same_rows(kept, frames.spark_rows(issues.throttled_issue_events(logs, catalog)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_gram_join_for_a_large_catalog_finds_the_same_matches(spark, data_root, folder):
+    from railpulse.operators.events import match_keywords
+
+    tables = f"{data_root}/{folder}"
+    logs = queries.log_ingest(spark, tables)
+    catalog = queries._catalog(spark, tables)
+    broadcast = frames.spark_rows(match_keywords(logs, "logs", catalog, "issue_name"))
+    by_grams = frames.spark_rows(
+        match_keywords(logs, "logs", catalog, "issue_name", max_broadcast_rows=0)
+        .select("user_id", "logs", "dt", "issue_name", "issue_affiliate"))
+    assert frames.same_rows(by_grams, broadcast)

@@ -16,6 +16,7 @@ LAZY_QUERIES = [
     "ticket_price_quantiles", "ticket_price_buckets", "top_stations", "lump_rare_stations",
     "service_day_spine", "priced_tickets", "class_revenue_pivot", "name_space_fill",
     "passenger_index", "trip_index", "refund_features", "ticket_price_quantiles_exact",
+    "issue_accounts_daily", "station_punctuality", "refund_by_train",
 ]
 
 

@@ -160,6 +160,8 @@ ORACLES = {
     "passenger_refund_report": refunds.PASSENGER_REFUND_REPORT_SQL,
     "station_weekday_metrics": refunds.STATION_WEEKDAY_METRICS_SQL,
     "refund_report_range": refunds.REFUND_REPORT_RANGE_SQL,
+    "station_punctuality": refunds.STATION_PUNCTUALITY_SQL,
+    "refund_by_train": refunds.REFUND_BY_TRAIN_SQL,
 }
 
 
@@ -179,3 +181,18 @@ def test_report_cells_equal_the_metrics(spark, small_tables):
         for day in refunds.WEEKDAYS:
             cell = tuple(row[day])
             assert cell == metrics.get((row.station, day), (0, 0, 0, 0, 0, None, None))
+
+
+def test_punctuality_shares_and_train_refunds(spark):
+    dep = dt.datetime(2024, 5, 6, 7, 0, 0)   # a Monday
+    trips = [(day_text(dep.date()), [trip("P", 1, "9", dep, 0, 3), trip("P", 2, "9", dep, 0, 10),
+                                      trip("P", 3, "9", dep, 0, 60), trip("P", 4, "9", dep, 0, None)])]
+    tickets = [(day_text(dep.date()), [ticket("1", "x", "P", 1, dep, "ECONOM", 100.0),
+                                        ticket("2", "x", "P", 3, dep, "ECONOM", 50.0)])]
+    t, u = frames_of(spark, trips, tickets)
+    row = refunds.station_punctuality(t).first()
+    assert (row.calls, row.known_arrivals) == (4, 3)
+    assert (row.within_5_min, row.within_15_min, row.under_60_min) == (1 / 3, 2 / 3, 2 / 3)
+    train = refunds.refund_by_train(refunds.priced_pairs(t, u, trip_columns=["train_no"])).first()
+    assert (train.train_no, train.month, train.tickets, train.passengers) == ("9", dt.date(2024, 5, 1), 2, 2)
+    assert (train.total_price, train.total_refund) == (150.0, 53.0)
