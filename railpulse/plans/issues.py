@@ -123,16 +123,18 @@ def read_daily_dataset(spark: SparkSession, daily_path: str) -> DataFrame:
 
 def run_log_issue_job(spark: SparkSession, logs_path: str, catalog_path: str,
                       daily_path: str, critical_path: str,
-                      days: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
+                      days: tuple[_dt.date, _dt.date] | None = None,
+                      logs_format: str = "parquet") -> DataFrame:
     """The log job: daily counts by day, then persistent issues.
 
     Daily counts replace only the days this run produces, so earlier days stay
     and a re-run replaces instead of adding.  The whole daily dataset is read
     back and the critical issues computed from it replace the earlier output.
     With ``days``, only log rows on those UTC days are processed (a backfill).
-    Returns the critical issues as written.
+    ``logs_format`` is ``parquet`` or ``csv``.  Returns the critical issues as
+    written.
     """
-    logs = read_logs(spark, logs_path)
+    logs = read_logs(spark, logs_path, logs_format)
     if days is not None:
         logs = logs_on_days(logs, days[0], days[1])
     daily = daily_issue_counts(logs, read_catalog(spark, catalog_path))

@@ -54,6 +54,23 @@ def refund_features(report: DataFrame) -> DataFrame:
             .select("user_id", "trip_id", "price", LABEL, "user_id_index", "trip_id_index"))
 
 
+def index_categories(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Adds ``<col>_index`` for each column: values numbered by frequency, ties by
+    value, as doubles.  Rows with a null in an indexed column drop out."""
+    out = df
+    for c in cols:
+        out = out.join(frequency_index(df, c, f"{c}_index"), c)
+    return out
+
+
+def prepare_features(df: DataFrame, categorical: list[str], numeric: list[str],
+                     out: str = "features") -> DataFrame:
+    """Indexes the categorical columns and packs them with the numeric ones into
+    one vector column, categorical indexes first."""
+    indexed = index_categories(df, categorical)
+    return assemble_features(indexed, [f"{c}_index" for c in categorical] + list(numeric), out)
+
+
 def assemble_features(features: DataFrame, cols=FEATURES, out: str = "features") -> DataFrame:
     """Packs the feature columns into one vector; nulls are an error."""
     return VectorAssembler(inputCols=list(cols), outputCol=out).transform(features)

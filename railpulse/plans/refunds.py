@@ -256,16 +256,18 @@ def read_passenger_report(spark: SparkSession, path: str) -> DataFrame:
 def run_refund_report_job(spark: SparkSession, trip_feeds_path: str, ticket_feeds_path: str,
                           passenger_out: str, station_out: str,
                           start: _dt.date = SERVICE_START, end: _dt.date = SERVICE_END,
-                          policy: RefundPolicy = DEFAULT_POLICY) -> DataFrame:
+                          policy: RefundPolicy = DEFAULT_POLICY,
+                          feeds_format: str = "parquet") -> DataFrame:
     """The refund job for the service days ``[start, end]``.
 
     Writes the passenger refund report and the station weekday cross-tab as
     JSON lines, both from the same matched pairs, which are persisted so the
     feeds are read and joined once.  A re-run replaces both reports.
-    Returns the passenger report as written.
+    ``feeds_format`` is ``parquet`` or ``json``.  Returns the passenger report
+    as written.
     """
-    trips = trip_records(read_trip_feeds(spark, trip_feeds_path))
-    tickets = ticket_records(read_ticket_feeds(spark, ticket_feeds_path))
+    trips = trip_records(read_trip_feeds(spark, trip_feeds_path, feeds_format))
+    tickets = ticket_records(read_ticket_feeds(spark, ticket_feeds_path, feeds_format))
     pairs = priced_pairs(trips, tickets, start, end, policy).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:

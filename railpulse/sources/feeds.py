@@ -26,7 +26,7 @@ from railpulse.functions.time import (
     parse_zoned_time,
     utc_text,
 )
-from railpulse.sources.readers import scan_parquet
+from railpulse.sources.readers import scan_json_nested, scan_parquet
 
 TRIP_FIELDS = ["station", "platform", "train_no", "sked_dep_time", "sked_arr_time",
                "act_dep_time", "act_arr_time"]
@@ -61,12 +61,20 @@ TICKET_FEED_SCHEMA = StructType([
 TRIP_SOURCE_OFFSET = "+03:00"
 
 
-def read_trip_feeds(spark: SparkSession, path: str) -> DataFrame:
-    return scan_parquet(spark, path, TRIP_FEED_SCHEMA)
+def _read_feed(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataFrame:
+    if fmt == "json":
+        return scan_json_nested(spark, path, schema)
+    return scan_parquet(spark, path, schema)
 
 
-def read_ticket_feeds(spark: SparkSession, path: str) -> DataFrame:
-    return scan_parquet(spark, path, TICKET_FEED_SCHEMA)
+def read_trip_feeds(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Trip day documents; ``fmt`` is ``parquet`` or ``json`` (multi-line arrays)."""
+    return _read_feed(spark, path, TRIP_FEED_SCHEMA, fmt)
+
+
+def read_ticket_feeds(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Ticket day documents; ``fmt`` is ``parquet`` or ``json`` (multi-line arrays)."""
+    return _read_feed(spark, path, TICKET_FEED_SCHEMA, fmt)
 
 
 def flatten_records(docs: DataFrame, array_col: str, keep: list[str]) -> DataFrame:

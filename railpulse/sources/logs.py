@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from railpulse.functions.time import parse_iso_instant
-from railpulse.sources.readers import scan_parquet, spread_input
+from railpulse.sources.readers import scan_csv, scan_parquet, spread_input
 
 # Raw log lines as received: the event time is still ISO-8601 text.
 RAW_LOG_SCHEMA = StructType([
@@ -38,9 +38,18 @@ def read_raw_logs(spark: SparkSession, path: str) -> DataFrame:
     return spread_input(scan_parquet(spark, path, RAW_LOG_SCHEMA))
 
 
-def read_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Log lines with typed event times: ``(user_id bigint, logs string, dt timestamp)``."""
-    return parse_log_times(read_raw_logs(spark, path))
+def read_raw_logs_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """Raw log lines from delimited text with a ``user_id;logs;dt`` header."""
+    return spread_input(scan_csv(spark, path, sep, RAW_LOG_SCHEMA))
+
+
+def read_logs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Log lines with typed event times: ``(user_id bigint, logs string, dt timestamp)``.
+
+    ``fmt`` is ``parquet`` or ``csv`` (semicolon-delimited with a header).
+    """
+    raw = read_raw_logs_csv(spark, path) if fmt == "csv" else read_raw_logs(spark, path)
+    return parse_log_times(raw)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
