@@ -117,8 +117,12 @@ def persistent_issues(daily: DataFrame, k: int = TOP_K,
 
 
 def read_daily_dataset(spark: SparkSession, daily_path: str) -> DataFrame:
-    """The whole daily dataset, with ``dt_trunc`` recovered from folder names."""
-    return scan_parquet(spark, daily_path, DAILY_SCHEMA).select("issue_name", "dt_trunc", "sum")
+    """The whole daily dataset, with ``dt_trunc`` recovered from folder names.
+
+    Rows without an issue name only mark a day that was rewritten empty.
+    """
+    return (scan_parquet(spark, daily_path, DAILY_SCHEMA)
+            .where(F.col("issue_name").isNotNull()).select("issue_name", "dt_trunc", "sum"))
 
 
 def run_log_issue_job(spark: SparkSession, logs_path: str, catalog_path: str,

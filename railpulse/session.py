@@ -76,6 +76,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column=<value>`` folders directly below ``path`` (none if absent)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    prefix = column + "="
+    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(hadoop_path)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -24,7 +24,8 @@ def write_partitioned(df: DataFrame, path: str, by: str, files: int | None = Non
     task and the write is spread over as many tasks as there are values.
     """
     out = df.repartition(files, by) if files else df.repartition(by)
-    out.write.mode("overwrite").partitionBy(by).parquet(path)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(by).parquet(path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: str) -> None:

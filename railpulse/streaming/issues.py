@@ -1,33 +1,56 @@
 """Daily issue counts and persistent issues, kept current over a log stream.
 
 An interval is anchored at the account's first hit of the issue over the
-whole input, and a late line may move that first hit earlier and shift every
-interval of the account.  Kept matches therefore cannot be finalised per
-micro-batch.  The stream instead stores every match, collapsed to one row per
-account, issue and instant (only the smallest text of an instant can ever be
-kept), and after each micro-batch refreshes the daily dataset from the stored
-matches with the same batch plan as the log job.
+whole input, and a late line may move that anchor earlier and shift every
+interval of the account, so kept matches cannot be final per micro-batch.
+The stream keeps its state in tables below ``state_dir``:
+
+* ``matches/batch_id=<n>/part=<k>``: every match, collapsed to one row per
+  account, issue and instant (only the smallest text of an instant can
+  ever be kept), split into parts by a hash of (account, issue);
+* ``anchors/batch_id=<n>``: each (account, issue) with its anchor ``t0``
+  after batch ``n``, one row per key;
+* ``kept/dt_trunc=<day>``: the kept match of every interval, by UTC day.
+
+The daily counts are written as one small snapshot per batch,
+``<daily_dir>/batch_id=<n>``: the touched days recounted, the other days
+carried over from the snapshot before.
+
+Each micro-batch sorts its keys into three kinds.  For keys whose anchor
+does not move, the new lines fall into the existing intervals and each
+touched interval keeps the smaller of its old kept match and the new
+candidates.  Keys whose anchor moves earlier are recounted from their own
+history, read from the parts that hold them.  New keys are counted from the
+batch.  Only the days these intervals touch are rewritten (by dynamic
+partition overwrite) and recounted, so the work of a
+batch follows the days and keys it touches rather than the whole history.
+Lines are late by days at most, so the touched days are recent.  Replaying
+a batch reads the anchors of the batch before it and takes minima again, so
+nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from railpulse.operators.events import anchored_buckets, keep_first_per_bucket, match_issues
-from railpulse.plans.issues import (
-    ACCOUNT_ISSUE,
-    THROTTLE_SECONDS,
-    daily_counts_of,
-    persistent_issues,
-    read_daily_dataset,
-)
+from railpulse.functions.time import utc_day
+from railpulse.operators.events import match_issues
+from railpulse.plans.issues import THROTTLE_SECONDS, persistent_issues
+from railpulse.session import partition_values, path_exists, work_root
 from railpulse.sources.logs import RAW_LOG_SCHEMA, parse_log_times
 from railpulse.sources.sinks import overwrite_partitions
 
+KEY = ["user_id", "issue_name"]
+STATE_PARTS = 64
 STORE_SCHEMA = ("user_id bigint, issue_name string, dt timestamp, logs string, "
-                "num_occurrence int, batch_id bigint")
+                "num_occurrence int, batch_id bigint, part int")
+ANCHOR_SCHEMA = "user_id bigint, issue_name string, part int, t0 timestamp"
+KEPT_SCHEMA = ("user_id bigint, issue_name string, bucket int, dt timestamp, logs string, "
+               "num_occurrence int, dt_trunc date")
+DAILY_SNAPSHOT_SCHEMA = "issue_name string, dt_trunc date, sum bigint"
+KEPT_COLUMNS = ["user_id", "issue_name", "bucket", "dt", "logs", "num_occurrence"]
 
 
 def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -37,6 +60,11 @@ def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
             .parquet(source_dir))
 
 
+def key_part(parts: int = STATE_PARTS) -> Column:
+    """The state part of an (account, issue) key."""
+    return F.pmod(F.xxhash64("user_id", "issue_name"), F.lit(parts)).cast("int")
+
+
 def collapse_matches(matches: DataFrame) -> DataFrame:
     """One row per account, issue and instant: the smallest message text.
 
@@ -49,47 +77,192 @@ def collapse_matches(matches: DataFrame) -> DataFrame:
             .select("user_id", "issue_name", "dt", "_best.logs", "_best.num_occurrence"))
 
 
-def stored_matches(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(store_dir)
+def _bucket(seconds: int) -> Column:
+    return F.floor((F.unix_seconds("dt") - F.unix_seconds("t0")) / F.lit(seconds)).cast("int")
+
+
+def _min_per_bucket(rows: DataFrame) -> DataFrame:
+    """The kept match of every (key, bucket): earliest time, then smallest text."""
+    best = F.min(F.struct("dt", "logs", "num_occurrence")).alias("_best")
+    return (rows.groupBy(*KEY, "bucket").agg(best)
+            .select(*KEY, "bucket", "_best.dt", "_best.logs", "_best.num_occurrence"))
+
+
+def _kept_from(rows: DataFrame, seconds: int) -> DataFrame:
+    """Kept matches of rows that carry their key's anchor ``t0``."""
+    return _min_per_bucket(rows.withColumn("bucket", _bucket(seconds)))
+
+
+def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    cond = None
+    for c in cols:
+        eq = left[c].eqNullSafe(right[c])
+        cond = eq if cond is None else cond & eq
+    return cond
+
+
+def _day_of_second(seconds_col: Column) -> Column:
+    return F.date_from_unix_date(F.floor(seconds_col / F.lit(86400)).cast("int"))
+
+
+def _in_days(col: str, days: list) -> Column:
+    """Whether ``col`` is one of ``days`` (None standing for the null day); never null."""
+    known = [d for d in days if d is not None]
+    cond = F.coalesce(F.col(col).isin(known), F.lit(False)) if known else F.lit(False)
+    return cond | F.col(col).isNull() if None in days else cond
+
+
+class IssueStreamState:
+    """Paths and step functions of the stream's state tables."""
 
+    def __init__(self, state_dir: str, daily_dir: str, parts: int = STATE_PARTS,
+                 seconds: int = THROTTLE_SECONDS):
+        self.state_dir = state_dir
+        self.daily_dir = daily_dir
+        self.parts = parts
+        self.seconds = seconds
 
-def counts_from_store(spark: SparkSession, store_dir: str,
-                      seconds: int = THROTTLE_SECONDS) -> DataFrame:
-    """Daily issue counts over every stored match, anchored on the whole history."""
-    stored = stored_matches(spark, store_dir).drop("batch_id")
-    bucketed = anchored_buckets(stored, ACCOUNT_ISSUE, "dt", seconds, "_bucket")
-    kept = keep_first_per_bucket(bucketed, ACCOUNT_ISSUE, "_bucket", ["dt", "logs"],
-                                 ["num_occurrence"])
-    return daily_counts_of(kept)
+    @property
+    def matches_dir(self) -> str:
+        return f"{self.state_dir}/matches"
+
+    @property
+    def anchors_dir(self) -> str:
+        return f"{self.state_dir}/anchors"
+
+    @property
+    def kept_dir(self) -> str:
+        return f"{self.state_dir}/kept"
+
+    def _previous_anchors(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        earlier = [int(v) for v in partition_values(spark, self.anchors_dir, "batch_id")
+                   if int(v) < batch_id]
+        if not earlier:
+            return spark.createDataFrame([], ANCHOR_SCHEMA)
+        return spark.read.schema(ANCHOR_SCHEMA).parquet(
+            f"{self.anchors_dir}/batch_id={max(earlier)}")
+
+    def _kept_on(self, spark: SparkSession, days: list) -> DataFrame:
+        if not path_exists(spark, self.kept_dir):
+            return spark.createDataFrame([], KEPT_SCHEMA)
+        kept = spark.read.schema(KEPT_SCHEMA).parquet(self.kept_dir)
+        return kept.where(_in_days("dt_trunc", days) & F.col("user_id").isNotNull())
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        work_root(spark)
+        seconds = self.seconds
+        batch_dir = f"{self.matches_dir}/batch_id={batch_id}"
+        (collapse_matches(batch).withColumn("part", key_part(self.parts))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("part").parquet(batch_dir))
+        rows = spark.read.schema(STORE_SCHEMA.replace(", batch_id bigint", "")).parquet(batch_dir)
+
+        # Classify the batch's keys against the anchors of the previous batch.
+        previous = self._previous_anchors(spark, batch_id).withColumn("_seen", F.lit(True))
+        firsts = rows.groupBy(*KEY, "part").agg(F.min("dt").alias("_bmin"))
+        keys = firsts.join(previous.drop("part"), KEY, "left")
+        moved = (F.col("_seen").isNotNull() & F.col("_bmin").isNotNull()
+                 & (F.col("t0").isNull() | (F.col("_bmin") < F.col("t0"))))
+        keys = keys.withColumn("_kind", F.when(F.col("_seen").isNull(), "new")
+                               .when(moved, "moved").otherwise("same")) \
+                   .withColumn("_t0", F.least("t0", "_bmin")).checkpoint(eager=True)
+        anchors = (previous.drop("_seen").unionByName(
+            firsts.select(*KEY, "part", F.col("_bmin").alias("t0")))
+            .groupBy(*KEY, "part").agg(F.min("t0").alias("t0")))
+        anchors.write.mode("overwrite").parquet(f"{self.anchors_dir}/batch_id={batch_id}")
+
+        # Keys whose anchor stays: candidates for the touched intervals.
+        same = keys.where(F.col("_kind") == "same").select(*KEY, "t0")
+        candidates = _kept_from(rows.join(same, KEY), seconds)
+        touched = (candidates.join(same, KEY).select(
+            *KEY, "bucket",
+            (F.unix_seconds("t0") + F.col("bucket") * F.lit(seconds)).alias("_start")))
+        touched_days = touched.select(_day_of_second(F.col("_start")).alias("d")).unionByName(
+            touched.select(_day_of_second(F.col("_start") + F.lit(seconds - 1)).alias("d")))
+
+        # Keys whose anchor moves: recount from their whole history.
+        moved_keys = keys.where(F.col("_kind") == "moved").select(*KEY, "part", F.col("_t0").alias("t0"))
+        moved_parts = [r.part for r in moved_keys.select("part").distinct().collect()]
+        if moved_parts:
+            history = (spark.read.schema(STORE_SCHEMA).parquet(self.matches_dir)
+                       .where(F.col("part").isin(moved_parts)).drop("batch_id", "part")
+                       .join(moved_keys.drop("part"), KEY))
+        else:
+            history = spark.createDataFrame([], "user_id bigint, issue_name string, dt timestamp, "
+                                                "logs string, num_occurrence int, t0 timestamp")
+        recounted = _kept_from(history, seconds)
+        history_days = history.select(utc_day("dt").alias("d"))
+
+        # New keys: counted from the batch alone.
+        new_keys = keys.where(F.col("_kind") == "new").select(*KEY, F.col("_t0").alias("t0"))
+        fresh = _kept_from(rows.join(new_keys, KEY), seconds)
+        fresh_days = fresh.select(utc_day("dt").alias("d"))
+
+        days = [r.d for r in touched_days.unionByName(history_days).unionByName(fresh_days)
+                .distinct().collect()]
+        if not days:
+            return
+        old = self._kept_on(spark, days)
+        replaced_keys = keys.where(F.col("_kind") != "same").select(*KEY)
+        kept_old = old.join(replaced_keys, KEY, "left_anti")
+        in_touched = _null_safe(kept_old, touched, [*KEY, "bucket"])
+        unchanged = kept_old.join(touched, in_touched, "left_anti")
+        merged = _min_per_bucket(
+            kept_old.join(touched, in_touched, "left_semi").select(*KEPT_COLUMNS)
+            .unionByName(candidates))
+        content = (unchanged.select(*KEPT_COLUMNS).unionByName(merged).unionByName(recounted)
+                   .unionByName(fresh).withColumn("dt_trunc", utc_day("dt")))
+        # One empty marker row per touched day, so a day left without rows is rewritten too.
+        markers = spark.createDataFrame([(d,) for d in days], "dt_trunc date")
+        for c, t in [("user_id", "bigint"), ("issue_name", "string"), ("bucket", "int"),
+                     ("dt", "timestamp"), ("logs", "string"), ("num_occurrence", "int")]:
+            markers = markers.withColumn(c, F.lit(None).cast(t))
+        content = content.unionByName(markers).checkpoint(eager=True)
+        overwrite_partitions(content, self.kept_dir, "dt_trunc")
+
+        touched_daily = (content.where(F.col("user_id").isNotNull())
+                         .groupBy("issue_name", "dt_trunc")
+                         .agg(F.sum("num_occurrence").cast("bigint").alias("sum")))
+        untouched = self._previous_daily(spark, batch_id).where(~_in_days("dt_trunc", days))
+        (untouched.unionByName(touched_daily).coalesce(1).write.mode("overwrite")
+         .parquet(f"{self.daily_dir}/batch_id={batch_id}"))
+
+    def _previous_daily(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return latest_daily(spark, self.daily_dir, before=batch_id)
+
+
+def latest_daily(spark: SparkSession, daily_dir: str, before: int | None = None) -> DataFrame:
+    """The newest daily snapshot (of a batch before ``before``, if given)."""
+    versions = [int(v) for v in partition_values(spark, daily_dir, "batch_id")
+                if before is None or int(v) < before]
+    if not versions:
+        return spark.createDataFrame([], DAILY_SNAPSHOT_SCHEMA)
+    return spark.read.schema(DAILY_SNAPSHOT_SCHEMA).parquet(
+        f"{daily_dir}/batch_id={max(versions)}")
 
 
 def start_issue_count_stream(spark: SparkSession, raw_logs: DataFrame, catalog: DataFrame,
-                             store_dir: str, daily_dir: str, checkpoint_dir: str,
-                             available_now: bool = True) -> StreamingQuery:
-    """Starts the stream: match each micro-batch, store it, refresh daily counts.
-
-    The catalog is static and broadcast after its size check.  Each batch is
-    written to ``batch_id=<n>`` with overwrite, so a replayed batch replaces
-    its own earlier attempt.  The daily dataset keeps one folder per day and
-    only the days present in the refreshed counts are replaced.
+                             state_dir: str, daily_dir: str, checkpoint_dir: str,
+                             available_now: bool = True, parts: int = STATE_PARTS,
+                             seconds: int = THROTTLE_SECONDS) -> StreamingQuery:
+    """Starts the stream: match each micro-batch against the static catalog
+    (broadcast after its size check) and fold it into the state tables.
+
+    Only small lists reach the driver: the touched days and the state parts
+    of keys whose anchor moved (at most ``parts``).
     """
+    state = IssueStreamState(state_dir, daily_dir, parts, seconds)
     matches = match_issues(parse_log_times(raw_logs), catalog)
-
-    def store_and_refresh(batch: DataFrame, batch_id: int) -> None:
-        collapse_matches(batch).write.mode("overwrite").parquet(
-            f"{store_dir}/batch_id={batch_id}")
-        overwrite_partitions(counts_from_store(batch.sparkSession, store_dir), daily_dir,
-                             "dt_trunc")
-
-    writer = (matches.writeStream.foreachBatch(store_and_refresh)
+    writer = (matches.writeStream.foreachBatch(state.process)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_issue_counts(spark: SparkSession, daily_dir: str) -> DataFrame:
-    """The daily dataset as last refreshed by the stream."""
-    return read_daily_dataset(spark, daily_dir)
+    """The daily counts after the last committed micro-batch."""
+    return latest_daily(spark, daily_dir)
 
 
 def current_persistent_issues(spark: SparkSession, daily_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from railpulse.streaming import issues as issue_stream
 from railpulse.streaming import refunds as refund_stream
 
 
-
 def test_issue_stream_resumes_and_counts_late_lines_once(spark, small_tables):
     base = fresh_path(spark, "test-issue-stream")
     catalog = read_catalog(spark, table_path(small_tables, "issue_catalog"))
@@ -22,7 +21,7 @@ def test_issue_stream_resumes_and_counts_late_lines_once(spark, small_tables):
         wave.write.mode("append").parquet(source)
         query = issue_stream.start_issue_count_stream(
             spark, issue_stream.read_log_stream(spark, source), catalog,
-            f"{base}/matches", f"{base}/daily", f"{base}/checkpoint")
+            f"{base}/state", f"{base}/daily", f"{base}/checkpoint", parts=8)
         query.awaitTermination()
     got = frames.spark_rows(issue_stream.current_issue_counts(spark, f"{base}/daily"))
     # The late wave arrived twice: repeats of input rows change nothing.
@@ -57,3 +56,24 @@ def test_collapsed_matches_keep_the_smallest_text_per_instant(spark):
                               "user_id bigint, issue_name string, dt timestamp, logs string, num_occurrence int")
     assert [(r.logs, r.num_occurrence) for r in issue_stream.collapse_matches(m).collect()] == [("a", 0)]
     assert issues.THROTTLE_SECONDS == 300
+
+
+def test_replaying_a_batch_changes_nothing(spark, small_tables):
+    base = fresh_path(spark, "test-issue-replay")
+    logs = queries.log_ingest(spark, small_tables)
+    catalog = read_catalog(spark, table_path(small_tables, "issue_catalog"))
+    matches = issues_match(logs, catalog)
+    state = issue_stream.IssueStreamState(f"{base}/state", f"{base}/daily", parts=4)
+    waves = matches.randomSplit([0.5, 0.3, 0.2], seed=9)
+    state.process(waves[0], 0)
+    state.process(waves[1], 1)
+    state.process(waves[1], 1)   # the same batch again, as after a failure
+    state.process(waves[2], 2)
+    got = frames.spark_rows(issue_stream.current_issue_counts(spark, f"{base}/daily"))
+    assert frames.same_rows(got, frames.spark_rows(queries.daily_issue_counts(spark, small_tables)))
+
+
+def issues_match(logs, catalog):
+    from railpulse.operators.events import match_issues
+
+    return match_issues(logs, catalog)
