@@ -132,8 +132,9 @@ def regression_metrics(predictions: DataFrame, label: str = LABEL,
         F.avg(residual * residual).alias("_mse"),
         F.sum(residual * residual).alias("_sse"),
         (F.var_pop(label) * F.count(F.lit(1))).alias("_sst"))
-    return sums.select(F.sqrt("_mse").alias("rmse"),
-                       (F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"))
+    # A constant label has no variance, so its R² is undefined (null).
+    r2 = F.lit(1.0) - F.col("_sse") / F.when(F.col("_sst") != 0, F.col("_sst"))
+    return sums.select(F.sqrt("_mse").alias("rmse"), r2.alias("r2"))
 
 
 def regression_rmse(predictions: DataFrame, label: str = LABEL,
