@@ -108,7 +108,12 @@ def trip_records(docs: DataFrame, source_offset: str = TRIP_SOURCE_OFFSET) -> Da
         parse_weekday_time("act_dep_time", source_offset).alias("act_dep_time"),
         parse_weekday_time("act_arr_time", source_offset).alias("act_arr_time"),
     ).withColumn("_dep_utc", utc_text("sked_dep_time"))
-    call_key = ["train_no", "station", "platform", "_dep_utc"]
+    # Hash-partitioning by the ticket join keys serves both the copy numbering
+    # (its group holds those keys) and a later join with tickets on them, so
+    # the calls are shuffled once.  The departure text is a function of the
+    # instant, so grouping by the instant groups by the text.
+    typed = typed.repartition("station", "platform", "sked_dep_time")
+    call_key = ["station", "platform", "sked_dep_time", "train_no"]
     order = [F.col("date_text").asc_nulls_first(), F.col("station").asc_nulls_first(),
              F.col("platform").cast("string").asc_nulls_first(),
              F.col("train_no").asc_nulls_first()] + [
