@@ -24,6 +24,7 @@ def _epoch(spark, expr_df, col):
 
 
 def test_iso_instants_with_offsets_and_bad_text(spark):
+    # The impossible date and the 'n/a' text are made up for the test.
     df = spark.createDataFrame(
         [("2024-05-01T14:03:09+03:00",), ("2024-05-01T11:03:09Z",),
          ("2024-05-01T11:03:09.250+00:00",), ("2024-02-30T25:61:00+01:00",), ("n/a",),
@@ -34,7 +35,7 @@ def test_iso_instants_with_offsets_and_bad_text(spark):
 
 
 def test_weekday_texts_ignore_a_wrong_weekday(spark):
-    # 'Fri' is wrong for 2024-07-11 (a Thursday); the rest of the text is used.
+    # Made-up feed texts: 'Fri' is wrong for 2024-07-11 (a Thursday), the rest is used.
     df = spark.createDataFrame(
         [("Thu Jul 11 15:52:18 2024", "Thu Jul 11 2024"),
          ("Fri Jul 11 15:52:18 2024", "Fri Jul 11 2024"),
