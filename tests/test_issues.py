@@ -32,7 +32,7 @@ def daily(spark, rows, catalog):
                   key=lambda r: (r[0], r[1] is not None, r[1] or dt.date.min))
 
 
-def test_golden_case_of_the_original_job(spark, catalog):
+def test_golden_case_two_issues_two_dates(spark, catalog):
     rows = [(1, DB, ts(2023, 7, 15, 0, 0)),
             *[(2, "Some other log message", ts(2023, 7, 15, 1, 0))] * 3,
             (3, UA, ts(2023, 7, 15, 2, 0)),
