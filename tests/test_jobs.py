@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 import frames
 from railpulse import queries
 from railpulse.plans import issues, refunds
@@ -56,3 +58,32 @@ def test_refund_job_writes_both_reports_and_reruns(spark, small_tables):
     stations = spark.read.json(f"{base}/stations")
     assert stations.count() == queries.station_weekday_report(spark, small_tables).count()
     assert set(refunds.WEEKDAYS) <= set(stations.columns)
+
+
+@pytest.mark.parametrize("delay", [0.5, 3.0])
+def test_a_stopped_run_leaves_no_partial_output(spark, small_tables, delay):
+    import threading
+    import time
+
+    base = fresh_path(spark, "test-log-stop")
+    args = (spark, table_path(small_tables, "app_logs"), table_path(small_tables, "issue_catalog"),
+            f"{base}/daily", f"{base}/critical")
+    group = f"stop-{delay}"
+
+    def first_run():
+        spark.sparkContext.setJobGroup(group, "log job to be stopped", interruptOnCancel=True)
+        try:
+            issues.run_log_issue_job(*args)
+        except Exception:
+            pass
+
+    worker = threading.Thread(target=first_run)
+    worker.start()
+    time.sleep(delay)
+    spark.sparkContext.cancelJobGroup(group)
+    worker.join()
+    critical = issues.run_log_issue_job(*args)
+    assert frames.same_rows(frames.spark_rows(issues.read_daily_dataset(spark, f"{base}/daily")),
+                            _daily(spark, small_tables))
+    assert frames.same_rows(frames.spark_rows(critical),
+                            frames.spark_rows(queries.persistent_issues(spark, small_tables)))
