@@ -183,3 +183,13 @@ def test_gram_join_for_a_large_catalog_finds_the_same_matches(spark, data_root,
         match_keywords(logs, "logs", catalog, "issue_name", max_broadcast_rows=0)
         .select("user_id", "logs", "dt", "issue_name", "issue_affiliate"))
     assert frames.same_rows(by_grams, broadcast)
+
+
+def test_daily_counts_do_not_depend_on_the_session_zone(spark, small_tables):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = frames.spark_rows(queries.daily_issue_counts(spark, small_tables))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    expected = frames.duck_rows(frames.duck(small_tables), issues.DAILY_ISSUE_COUNTS_SQL)
+    assert frames.same_rows(got, expected), frames.diff(got, expected)

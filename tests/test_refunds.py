@@ -196,3 +196,15 @@ def test_punctuality_shares_and_train_refunds(spark):
     train = refunds.refund_by_train(refunds.priced_pairs(t, u, trip_columns=["train_no"])).first()
     assert (train.train_no, train.month, train.tickets, train.passengers) == ("9", dt.date(2024, 5, 1), 2, 2)
     assert (train.total_price, train.total_refund) == (150.0, 53.0)
+
+
+@pytest.mark.parametrize("name,sql", [("ticket_refunds", refunds.TICKET_REFUNDS_SQL),
+                                      ("station_weekday_metrics", refunds.STATION_WEEKDAY_METRICS_SQL)])
+def test_results_do_not_depend_on_the_session_zone(spark, small_tables, name, sql):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = frames.spark_rows(getattr(queries, name)(spark, small_tables))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    expected = frames.duck_rows(frames.duck(small_tables), sql)
+    assert frames.same_rows(got, expected), frames.diff(got, expected)
