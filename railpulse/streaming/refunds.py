@@ -99,16 +99,23 @@ def metrics_from_partials(partials: DataFrame, classes=CLASSES) -> DataFrame:
         (F.sum("price") - F.sum("refund")).alias("total_income"))
 
 
-def start_station_stream(ticket_docs: DataFrame, trip_calls: DataFrame, partials_dir: str,
-                         checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Stores per-passenger partials of every micro-batch under ``batch_id=<n>``."""
-    pairs = streamed_pairs(ticket_docs, trip_calls)
+def partials_writer(partials_dir: str):
+    """A micro-batch function writing the batch's partials under ``batch_id=<n>``.
 
+    A replayed batch overwrites its own folder, so it is never counted twice.
+    """
     def store(batch: DataFrame, batch_id: int) -> None:
         passenger_partials(batch).write.mode("overwrite").parquet(
             f"{partials_dir}/batch_id={batch_id}")
 
-    writer = (pairs.writeStream.foreachBatch(store)
+    return store
+
+
+def start_station_stream(ticket_docs: DataFrame, trip_calls: DataFrame, partials_dir: str,
+                         checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Stores per-passenger partials of every micro-batch under ``batch_id=<n>``."""
+    pairs = streamed_pairs(ticket_docs, trip_calls)
+    writer = (pairs.writeStream.foreachBatch(partials_writer(partials_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -77,3 +77,18 @@ def issues_match(logs, catalog):
     from railpulse.operators.events import match_issues
 
     return match_issues(logs, catalog)
+
+
+def test_replayed_station_batch_is_not_counted_twice(spark, small_tables):
+    from railpulse.plans import refunds
+
+    base = fresh_path(spark, "test-station-replay")
+    pairs = refunds.priced_pairs(queries.trip_records(spark, small_tables),
+                                 queries.ticket_records(spark, small_tables))
+    store = refund_stream.partials_writer(f"{base}/partials")
+    first, second = pairs.randomSplit([0.5, 0.5], seed=4)
+    store(first, 0)
+    store(second, 1)
+    store(second, 1)
+    got = frames.spark_rows(refund_stream.current_station_metrics(spark, f"{base}/partials"))
+    assert frames.same_rows(got, frames.spark_rows(queries.station_weekday_metrics(spark, small_tables)))
