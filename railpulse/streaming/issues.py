@@ -156,6 +156,8 @@ class IssueStreamState:
         (collapse_matches(batch).withColumn("part", key_part(self.parts))
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("part").parquet(batch_dir))
+        if not path_exists(spark, batch_dir):
+            return
         rows = spark.read.schema(STORE_SCHEMA.replace(", batch_id bigint", "")).parquet(batch_dir)
 
         # Classify the batch's keys against the anchors of the previous batch.

@@ -68,7 +68,8 @@ def test_replaying_a_batch_changes_nothing(spark, small_tables):
     state.process(waves[0], 0)
     state.process(waves[1], 1)
     state.process(waves[1], 1)   # the same batch again, as after a failure
-    state.process(waves[2], 2)
+    state.process(waves[2].limit(0), 2)   # a batch in which no line matched
+    state.process(waves[2], 3)
     got = frames.spark_rows(issue_stream.current_issue_counts(spark, f"{base}/daily"))
     assert frames.same_rows(got, frames.spark_rows(queries.daily_issue_counts(spark, small_tables)))
 
