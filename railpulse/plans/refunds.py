@@ -398,3 +398,16 @@ SELECT r.train_no, CAST(date_trunc('month', p.date) AS DATE) AS month, count(*)
 FROM (""" + PRICED_PAIRS_SQL + """) p JOIN (""" + TRIP_RECORDS_SQL + """) r USING (trip_id)
 GROUP BY ALL
 """
+
+
+def _report_cell_sql(day: str) -> str:
+    fields = ", ".join(f"{c} := {c}" for c in CELL_FIELDS)
+    empty = ", ".join([f"{c} := CAST(0 AS BIGINT)" for c in CELL_FIELDS[:5]]
+                      + [f"{c} := CAST(NULL AS DOUBLE)" for c in CELL_FIELDS[5:]])
+    return (f"coalesce(first(struct_pack({fields})) FILTER (WHERE dayweek_name = '{day}'), "
+            f"struct_pack({empty})) AS {day}")
+
+
+STATION_WEEKDAY_REPORT_SQL = (
+    "SELECT station, " + ", ".join(_report_cell_sql(d) for d in WEEKDAYS)
+    + " FROM (" + STATION_WEEKDAY_METRICS_SQL + ") GROUP BY station")

@@ -160,6 +160,7 @@ ORACLES = {
     "passenger_refund_report": refunds.PASSENGER_REFUND_REPORT_SQL,
     "station_weekday_metrics": refunds.STATION_WEEKDAY_METRICS_SQL,
     "refund_report_range": refunds.REFUND_REPORT_RANGE_SQL,
+    "station_weekday_report": refunds.STATION_WEEKDAY_REPORT_SQL,
     "station_punctuality": refunds.STATION_PUNCTUALITY_SQL,
     "refund_by_train": refunds.REFUND_BY_TRAIN_SQL,
 }
