@@ -196,6 +196,16 @@ SELECT CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS qu
 FROM t WHERE date IS NOT NULL GROUP BY ALL
 """
 
+PRICED_TICKETS_SQL = """
+WITH t AS {tickets}
+SELECT user_id,
+       CASE WHEN full_name IS NULL THEN NULL ELSE array_to_string(list_transform(
+           string_split(lower(full_name), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ') END
+         AS full_name,
+       class, price
+FROM t WHERE price IS NOT NULL
+"""
+
 
 def oracle(sql: str, ticket_records_sql: str) -> str:
     """Fills the ticket-records subquery into one of the statements above."""

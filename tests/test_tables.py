@@ -166,6 +166,7 @@ ORACLES = {
     "top_stations": tickets.TOP_STATIONS_SQL,
     "lump_rare_stations": tickets.LUMP_RARE_STATIONS_SQL,
     "class_revenue_pivot": tickets.CLASS_REVENUE_PIVOT_SQL,
+    "priced_tickets": tickets.PRICED_TICKETS_SQL,
 }
 
 
