@@ -206,6 +206,22 @@ SELECT user_id,
 FROM t WHERE price IS NOT NULL
 """
 
+NAME_SPACE_FILL_SQL = """
+WITH t AS {tickets},
+n AS (SELECT DISTINCT full_name FROM t WHERE full_name IS NOT NULL),
+ch AS (SELECT full_name,
+              unnest(string_split(replace(full_name, ' ', ''), '')) AS c,
+              generate_subscripts(string_split(replace(full_name, ' ', ''), ''), 1) AS pos
+       FROM n),
+cnt AS (SELECT full_name, c, count(*) AS k, min(pos) AS first_pos FROM ch WHERE c <> ''
+        GROUP BY ALL),
+best AS (SELECT full_name, arg_min(c, k * 1000000 + first_pos) AS c FROM cnt GROUP BY full_name)
+SELECT n.full_name,
+       CASE WHEN best.c IS NULL THEN n.full_name ELSE replace(n.full_name, ' ', best.c) END
+         AS filled
+FROM n LEFT JOIN best USING (full_name)
+"""
+
 
 def oracle(sql: str, ticket_records_sql: str) -> str:
     """Fills the ticket-records subquery into one of the statements above."""

@@ -167,6 +167,7 @@ ORACLES = {
     "lump_rare_stations": tickets.LUMP_RARE_STATIONS_SQL,
     "class_revenue_pivot": tickets.CLASS_REVENUE_PIVOT_SQL,
     "priced_tickets": tickets.PRICED_TICKETS_SQL,
+    "name_space_fill": tickets.NAME_SPACE_FILL_SQL,
 }
 
 
