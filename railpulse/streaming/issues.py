@@ -5,7 +5,7 @@ whole input, and a late line may move that anchor earlier and shift every
 interval of the account, so kept matches cannot be final per micro-batch.
 The stream keeps its state in tables below ``state_dir``:
 
-* ``matches/batch_id=<n>/part=<k>``: every match, collapsed to one row per
+* ``matches/part=<k>/batch_id=<n>``: every match, collapsed to one row per
   account, issue and instant (only the smallest text of an instant can
   ever be kept), split into parts by a hash of (account, issue);
 * ``anchors/batch_id=<n>``: each (account, issue) with its anchor ``t0``
@@ -20,7 +20,8 @@ Each micro-batch sorts its keys into three kinds.  For keys whose anchor
 does not move, the new lines fall into the existing intervals and each
 touched interval keeps the smaller of its old kept match and the new
 candidates.  Keys whose anchor moves earlier are recounted from their own
-history, read from the parts that hold them.  New keys are counted from the
+history, read from the parts that hold them, skipping files older than
+the earliest new anchor.  New keys are counted from the
 batch.  Only the days these intervals touch are rewritten (by dynamic
 partition overwrite) and recounted, so the work of a
 batch follows the days and keys it touches rather than the whole history.
@@ -45,7 +46,7 @@ from railpulse.sources.sinks import overwrite_partitions
 KEY = ["user_id", "issue_name"]
 STATE_PARTS = 64
 STORE_SCHEMA = ("user_id bigint, issue_name string, dt timestamp, logs string, "
-                "num_occurrence int, batch_id bigint, part int")
+                "num_occurrence int, part int, batch_id bigint")
 ANCHOR_SCHEMA = "user_id bigint, issue_name string, part int, t0 timestamp"
 KEPT_SCHEMA = ("user_id bigint, issue_name string, bucket int, dt timestamp, logs string, "
                "num_occurrence int, dt_trunc date")
@@ -152,13 +153,14 @@ class IssueStreamState:
         spark = batch.sparkSession
         work_root(spark)
         seconds = self.seconds
-        batch_dir = f"{self.matches_dir}/batch_id={batch_id}"
-        (collapse_matches(batch).withColumn("part", key_part(self.parts))
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("part").parquet(batch_dir))
-        if not path_exists(spark, batch_dir):
+        rows = (collapse_matches(batch).withColumn("part", key_part(self.parts))
+                .checkpoint(eager=True))
+        if rows.isEmpty():
             return
-        rows = spark.read.schema(STORE_SCHEMA.replace(", batch_id bigint", "")).parquet(batch_dir)
+        # Dynamic overwrite replaces exactly this batch's folders on a replay.
+        (rows.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("dt")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("part", "batch_id").parquet(self.matches_dir))
 
         # Classify the batch's keys against the anchors of the previous batch.
         previous = self._previous_anchors(spark, batch_id).withColumn("_seen", F.lit(True))
@@ -185,10 +187,18 @@ class IssueStreamState:
 
         # Keys whose anchor moves: recount from their whole history.
         moved_keys = keys.where(F.col("_kind") == "moved").select(*KEY, "part", F.col("_t0").alias("t0"))
-        moved_parts = [r.part for r in moved_keys.select("part").distinct().collect()]
+        moved_parts = moved_keys.groupBy("part").agg(F.min("t0").alias("t0")).collect()
         if moved_parts:
-            history = (spark.read.schema(STORE_SCHEMA).parquet(self.matches_dir)
-                       .where(F.col("part").isin(moved_parts)).drop("batch_id", "part")
+            # Every row of a key lies at or after its anchor (or has no time), so only
+            # the moved keys' parts are listed, and the time filter reaches the Parquet
+            # reader, whose min/max statistics skip files older than the earliest anchor.
+            since = min((r.t0 for r in moved_parts if r.t0 is not None), default=None)
+            recent = F.col("dt").isNull()
+            if since is not None:
+                recent = recent | (F.col("dt") >= F.lit(since))
+            history = (spark.read.option("basePath", self.matches_dir).schema(STORE_SCHEMA)
+                       .parquet(*[f"{self.matches_dir}/part={r.part}" for r in moved_parts])
+                       .where(recent).drop("batch_id", "part")
                        .join(moved_keys.drop("part"), KEY))
         else:
             history = spark.createDataFrame([], "user_id bigint, issue_name string, dt timestamp, "
