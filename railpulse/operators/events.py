@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.text import count_substring
-from railpulse.operators.sizing import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from railpulse.operators.sizing import DEFAULT_BROADCAST_ROWS, fits_broadcast, spread_input
 
 
 def _match_by_grams(df: DataFrame, text: str, catalog: DataFrame, keyword: str) -> DataFrame:
@@ -55,8 +55,10 @@ def match_issues(logs: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``num_occurrence`` counts non-overlapping occurrences of the issue's full
     signature (``issue_affiliate``) and can be 0 when only the name appears.
+    Matching is the CPU-heavy step, so a narrow input is spread over all
+    cores first.
     """
-    matched = match_keywords(logs, "logs", catalog, "issue_name")
+    matched = match_keywords(spread_input(logs), "logs", catalog, "issue_name")
     return matched.select(
         "user_id", "logs", "dt", "issue_name",
         count_substring("logs", "issue_affiliate").alias("num_occurrence"),

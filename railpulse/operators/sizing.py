@@ -15,3 +15,16 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     side that turns out to be large.
     """
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robins a batch input that has fewer partitions than the session's
+    parallelism (a scan of a few large row groups), so a CPU-heavy step after
+    it uses every core.  Wide inputs and streams are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

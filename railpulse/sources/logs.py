@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from railpulse.functions.time import parse_iso_instant
-from railpulse.sources.readers import scan_csv, scan_parquet, spread_input
+from railpulse.sources.readers import scan_csv, scan_parquet
 
 # Raw log lines as received: the event time is still ISO-8601 text.
 RAW_LOG_SCHEMA = StructType([
@@ -31,16 +31,13 @@ def parse_log_times(raw: DataFrame) -> DataFrame:
 
 
 def read_raw_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Raw log lines under the declared schema, without inference.
-
-    Matching is CPU-heavy, so a narrow scan is spread over all cores first.
-    """
-    return spread_input(scan_parquet(spark, path, RAW_LOG_SCHEMA))
+    """Raw log lines under the declared schema, without inference."""
+    return scan_parquet(spark, path, RAW_LOG_SCHEMA)
 
 
 def read_raw_logs_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Raw log lines from delimited text with a ``user_id;logs;dt`` header."""
-    return spread_input(scan_csv(spark, path, sep, RAW_LOG_SCHEMA))
+    return scan_csv(spark, path, sep, RAW_LOG_SCHEMA)
 
 
 def read_logs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

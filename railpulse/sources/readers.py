@@ -47,17 +47,6 @@ def scan_parquet(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Round-robins a scan that yields fewer partitions than the session's
-    parallelism (a few large row groups), so CPU-heavy steps after it use
-    every core.  A scan that is already wide is returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def date_range_predicates(column: str, start: _dt.date, end: _dt.date,
                           parts: int) -> list[str]:
     """SQL predicates splitting ``[start, end]`` into ``parts`` contiguous day ranges.
