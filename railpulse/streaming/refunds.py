@@ -8,6 +8,7 @@ written as a table, and every micro-batch of tickets joins that table
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +38,27 @@ def read_ticket_stream(spark: SparkSession, source_dir: str,
             .parquet(source_dir))
 
 
-def stage_trip_calls(spark: SparkSession, trips: DataFrame, path: str) -> DataFrame:
-    """Writes the trip calls with their delays once and returns the written table."""
-    write_parquet(with_delays(trips), path)
-    return scan_parquet(spark, path)
+CALL_KEYS = ["station", "platform", "sked_dep_time"]
+CALL_BUCKETS = 64
+
+
+def stage_trip_calls(spark: SparkSession, trips: DataFrame, path: str,
+                     buckets: int = CALL_BUCKETS) -> DataFrame:
+    """Writes the trip calls with their delays once and returns the written table.
+
+    With the session's in-memory catalog the calls are bucketed by the ticket
+    join keys, so a micro-batch join shuffles only the batch's tickets and
+    never the static calls.  A Hive-backed catalog would need its metastore
+    database, so there the calls stay a plain Parquet table.
+    """
+    calls = with_delays(trips)
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "in-memory":
+        write_parquet(calls, path)
+        return scan_parquet(spark, path)
+    name = "trip_calls_" + uuid.uuid4().hex
+    (calls.write.mode("overwrite").option("path", path)
+     .bucketBy(buckets, *CALL_KEYS).sortBy(*CALL_KEYS).saveAsTable(name))
+    return spark.table(name)
 
 
 def streamed_pairs(ticket_docs: DataFrame, trip_calls: DataFrame,
