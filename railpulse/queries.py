@@ -5,6 +5,28 @@
 ``key_registry.parquet``).  Every function returns a lazy DataFrame, except
 the jobs, which write their outputs below the session's shared checkpoint
 folder and return what they wrote.
+
+* Log issues: ``log_ingest``, ``distinct_log_rows``, ``issue_matches``,
+  ``first_issue_times``, ``issue_bucket_numbers``, ``throttled_issue_events``,
+  ``daily_issue_counts``, ``issue_accounts_daily``, ``daily_top_issues``,
+  ``persistent_issue_streaks``, ``persistent_issues``; jobs ``log_issue_job``,
+  ``log_issue_job_rerun`` and ``log_issue_backfill``.
+* Delay refunds: ``trip_records``, ``ticket_records``, ``trip_delays``,
+  ``ticket_trip_matches``, ``ticket_refunds``, ``passenger_refund_report``,
+  ``refund_report_range``, ``report_column_rename``, ``station_weekday_metrics``,
+  ``station_weekday_report``, ``station_weekday_report_discovered``,
+  ``station_punctuality``, ``refund_by_train``; job ``refund_report_job``.
+* Ticket and trip helpers: ``passenger_difference``,
+  ``passenger_symmetric_difference``, ``ticket_price_quantiles``,
+  ``ticket_price_quantiles_exact``, ``ticket_price_buckets``, ``top_stations``,
+  ``lump_rare_stations``, ``service_day_spine``, ``priced_tickets``,
+  ``class_revenue_pivot``, ``name_space_fill``.
+* Refund model: ``passenger_index``, ``trip_index``, ``refund_features``,
+  ``refund_model_fit``, ``refund_predictions``, ``refund_model_metrics``; job
+  ``refund_model_job``.
+
+Some functions run small jobs while they build their plan (size checks,
+checkpoints of statistics that the plan reads twice).
 """
 
 from __future__ import annotations
