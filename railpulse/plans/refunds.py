@@ -158,8 +158,9 @@ def passenger_refund_report(refunds: DataFrame) -> DataFrame:
 
 
 def station_weekday_metrics(pairs: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
-    """Over priced pairs (which carry the station of the call): pairs, distinct passengers (overall and per class), revenue and income per
-    station and weekday.
+    """Over priced pairs (which carry the station of the call): pairs, distinct
+    passengers (overall and per class), revenue and income per station and
+    weekday.
 
     Distinct counts are taken in two aggregation steps instead of one
     ``count(DISTINCT)`` per figure: first one row per station, weekday and

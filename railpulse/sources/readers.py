@@ -88,7 +88,8 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
     return spark.read.jdbc(url, table, properties=properties)
 
 
-def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def lookup_table(spark: SparkSession, rows: Iterable[Sequence],
+                 schema: StructType | str) -> DataFrame:
     """A small dimension table from literal tuples or Rows."""
     return spark.createDataFrame(list(rows), schema)
 

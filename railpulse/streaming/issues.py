@@ -186,7 +186,8 @@ class IssueStreamState:
             touched.select(_day_of_second(F.col("_start") + F.lit(seconds - 1)).alias("d")))
 
         # Keys whose anchor moves: recount from their whole history.
-        moved_keys = keys.where(F.col("_kind") == "moved").select(*KEY, "part", F.col("_t0").alias("t0"))
+        moved_keys = (keys.where(F.col("_kind") == "moved")
+                      .select(*KEY, "part", F.col("_t0").alias("t0")))
         moved_parts = moved_keys.groupBy("part").agg(F.min("t0").alias("t0")).collect()
         if moved_parts:
             # Every row of a key lies at or after its anchor (or has no time), so only
