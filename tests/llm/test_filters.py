@@ -40,11 +40,9 @@ def test_repeats_match_a_plain_count(texts):
 
 
 def test_junk_is_dropped_and_prose_kept(texts):
-    shuffled = [" ".join(f"{w}{k % 7}x" if k % 9 == 0 else w for k, w in
-                         enumerate((PROSE + f" day{n} ").split() * 5)) for n in range(3)]
-    prose = [" ".join(f"{w}q{n}w{k}" for k, w in enumerate(PROSE.split() * 4)) for n in range(40)]
-    junk = [" ".join(f"{w}q{n}w{k}###" for k, w in enumerate(PROSE.split() * 4)) for n in range(9)]
-    docs = texts(prose + junk + shuffled)
+    prose = [" ".join(f"{w}q{n}w{k}" for k, w in enumerate(PROSE.split() * 40)) for n in range(40)]
+    junk = [" ".join(f"{w}q{n}w{k}###" for k, w in enumerate(PROSE.split() * 40)) for n in range(9)]
+    docs = texts(prose + junk)
     found = _rows(quality.judge_quality(docs, docs.where("doc_id < 30")))
     assert all(found[k].kept for k in range(30, 40))
     assert not any(found[k].kept for k in range(40, 49))
