@@ -68,8 +68,8 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
 def page_lines(html: str) -> list[tuple[str, int]]:
     """The blocks of a page in order, each with its text and its weight.
 
-    The weight is the length of the text outside links, or 0 for a list of links.
-    Furniture leaves a window of blank lines.  Inside the page's article every
+    The weight is the length of the text outside links.
+    Furniture, and outside articles a list of links, leaves a window of blank lines.  Inside the page's article every
     line weighs enough to be text on its own, and what lies outside is blank.
     """
     lines: list[tuple[str, int, bool]] = []
@@ -137,7 +137,9 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     if any(inside and text for text, _, inside in lines):
         return [(text, len(text) + SURGE) if inside and text else ("", 0)
                 for text, _, inside in lines]
-    return [(text, weight) for text, weight, _ in lines]
+    blank = [("", 0)] * WINDOW
+    return [line for text, weight, _ in lines
+            for line in (blank if text and not weight else [(text, weight)])]
 
 
 def main_text(html: str | None) -> str:

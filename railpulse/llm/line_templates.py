@@ -1,7 +1,7 @@
 """Removal of lines whose template recurs across documents.
 
 A line is parsed like a log message by a tree of fixed depth: its number of
-tokens, then its leading tokens.  Tokens with a digit are variable fields, and in
+tokens (parted by spaces), then its leading tokens.  Tokens with a digit are variable fields, and in
 longer lines so is any one quarter of the line.  A template that occurs in
 several documents is boilerplate: the first document keeps its lines, all others
 lose them.  Everything is DataFrame work, without Python code on the executors.
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.session import work_root
+
 LEADING = 2
 PARTS = 4
 LONG_LINE = 12
@@ -21,8 +23,7 @@ _WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 def _templates(line: Column, least_tokens: int) -> Column:
     """Hashes of the templates that a line fits; none for a line of too few tokens."""
-    fields = F.regexp_replace(F.trim(line), _WITH_DIGIT, "<*>")
-    tokens = F.filter(F.split(fields, r"\s+"), lambda token: token != "")
+    fields = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _WITH_DIGIT, "<*>")).otherwise(line)
 
     def hashes(tokens: Column) -> Column:
         size = F.size(tokens)
@@ -37,7 +38,7 @@ def _templates(line: Column, least_tokens: int) -> Column:
                 .otherwise(F.array(*open_part)))
 
     # A one-element transform gives the token array a name, so it is built once.
-    return F.flatten(F.transform(F.array(tokens), hashes))
+    return F.flatten(F.transform(F.array(F.split(fields, " ")), hashes))
 
 
 def recurring_templates(documents: DataFrame, least_documents: int = 3, least_tokens: int = 3,
@@ -45,7 +46,9 @@ def recurring_templates(documents: DataFrame, least_documents: int = 3, least_to
     """``(id, templates)``: for each document the recurring templates that an earlier id has."""
     found = F.array_distinct(F.flatten(F.transform(
         F.array_distinct(F.split(F.col(text), "\n")), lambda line: _templates(line, least_tokens))))
-    seen = documents.select(F.col(id_col).alias("id"), F.explode(found).alias("template"))
+    work_root(documents.sparkSession)
+    # Checkpointed, since parsing all lines costs more than storing their hashes.
+    seen = documents.select(F.col(id_col).alias("id"), F.explode(found).alias("template")).checkpoint()
     spread = (seen.groupBy("template").agg(F.count("*").alias("n"), F.min("id").alias("first"))
               .where(F.col("n") >= least_documents))
     return (seen.join(spread, "template").where("id > first")
@@ -64,18 +67,18 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 3, least_t
     may become empty.  With ``dropped``, a column of that name counts the lines
     taken out.
     """
-    there = set(documents.columns)
-    mark = next(name for name in ("_templates", *(f"_templates{k}" for k in range(99)))
-                if name not in there)
     drops = recurring_templates(documents, least_documents, least_tokens, id_col, text)
+    # The joined columns get names that the documents do not have.
+    free = [name for name in (f"_{k}" for k in range(len(documents.columns) + 2))
+            if name not in documents.columns]
+    mark, kept = free[:2]
     joined = documents.join(drops.withColumnRenamed("templates", mark), id_col, "left")
-    lines = F.split(F.col(text), "\n")
-    kept = F.array_join(F.filter(lines, lambda line: ~F.arrays_overlap(
-        _templates(line, least_tokens), F.col(mark))), "\n")
-    cleaned = F.when(F.col(mark).isNull(), F.col(text)).otherwise(kept)
-    columns = [cleaned.alias(name) if name == text else F.col(name) for name in documents.columns]
+    recurs = F.when(F.col(mark).isNotNull(), F.filter(
+        F.split(F.col(text), "\n"),
+        lambda line: ~F.arrays_overlap(_templates(line, least_tokens), F.col(mark))))
+    columns = [F.when(F.col(kept).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+               .alias(name) if name == text else F.col(name) for name in documents.columns]
     if dropped:
-        removed = F.size(lines) - F.size(F.filter(lines, lambda line: ~F.arrays_overlap(
-            _templates(line, least_tokens), F.col(mark))))
-        columns.append(F.when(F.col(mark).isNull(), 0).otherwise(removed).alias(dropped))
-    return joined.select(*columns)
+        before = F.size(F.split(F.col(text), "\n"))
+        columns.append(F.coalesce(before - F.size(kept), F.lit(0)).alias(dropped))
+    return joined.withColumn(kept, recurs).select(*columns)

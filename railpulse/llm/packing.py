@@ -9,6 +9,7 @@ possible cuts.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections import deque
@@ -29,6 +30,8 @@ SENTENCE_CUT = 8.0
 FORCED_CUT = 64.0
 # Longest stretch without a possible cut.
 LONGEST_STEP = 256
+# Windows of a full, a half and a quarter length are never padded.
+EXACT_LENGTHS = 3
 STREAM_TOKENS = 1 << 20
 
 # Byte-level BPE always begins a new piece at a space before one of these bytes (control
@@ -51,6 +54,8 @@ REMEMBERED = 500_000
 @lru_cache(maxsize=1)
 def load_tokenizer(path: str) -> tuple[Tokenizer, dict[int, bytes]]:
     """The tokenizer and the ids of pieces it has encoded, by the pieces' hashes."""
+    # A task has one core; threads of its own would only wait for it.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Tokenizer.from_file(path), {}
 
 
@@ -102,13 +107,13 @@ def choose_cuts(ends: np.ndarray, penalties: np.ndarray, window: int = WINDOW) -
     """The cheapest increasing choice among the possible cuts ``ends``, the last included.
 
     ``ends`` are positions in the stream, at most ``window`` apart.  A window
-    costs its padding, none if its length is a power of two, plus the penalty of
-    the cut at its end.
+    costs its padding, none if it is full, half or a quarter full, plus the penalty
+    of the cut at its end.
     """
     positions = [0, *ends.tolist()]
     weight = [0.0, *penalties.tolist()]
     place = {position: k for k, position in enumerate(positions)}
-    exact = [1 << k for k in range(window.bit_length()) if 1 << k <= window]
+    exact = [window >> k for k in range(EXACT_LENGTHS)]
     cost, start = [0.0], [0]
     queue = deque([(0.0, 0)])  # cost + position of possible starts, increasing
     for k in range(1, len(positions)):
@@ -171,6 +176,13 @@ class _Stream:
             stops[stops > done] + (end - len(ids))
             for (_, ids, stops, done), end in zip(self.rows, ends, strict=True)])
         cuts = choose_cuts(*_possible_cuts(ends, sentences, self.window), self.window)
+        if last:
+            # What is left is cut into lengths of powers of two, which need no padding.
+            at = cuts[-2] if len(cuts) > 1 else 0
+            rest = cuts.pop() - at
+            for size in (1 << k for k in reversed(range(rest.bit_length())) if rest >> k & 1):
+                at += size
+                cuts.append(at)
         row, at = 0, 0
         for cut in cuts if last else cuts[:-1]:
             pieces = []
@@ -229,7 +241,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1,
         id_type = None
         for batch in batches:
             id_type = batch.column(0).type
-            for chunk in tb.chunks(batch.column(1), 8 * tb.CHUNK_BYTES):
+            for chunk in tb.chunks(batch.column(1), 4 * tb.CHUNK_BYTES):
                 ids, offsets, sentences = encode(chunk, tokenizer, known)
                 bounds = np.searchsorted(sentences, offsets, side="right")
                 for k in range(chunk.rows):

@@ -63,8 +63,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     def places(spans: str) -> Column:
         return F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
 
-    counts = [F.size(F.filter("known", lambda s, kind=kind: s.kind == kind)).cast("long")
-              .alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    kinds = F.transform("known", lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, _joined_sha256(places("known")).alias("base_sha256"),
                         F.array_join(places("spans"), ",").alias("spans"))
 
