@@ -26,12 +26,10 @@ from railpulse.llm import textbytes as tb
 
 WINDOW = 2048
 # What a cut costs, in tokens of padding.
-SENTENCE_CUT = 8.0
-FORCED_CUT = 64.0
+SENTENCE_CUT = 2.0
+FORCED_CUT = 16.0
 # Longest stretch without a possible cut.
 LONGEST_STEP = 256
-# Windows of a full, a half and a quarter length are never padded.
-EXACT_LENGTHS = 3
 STREAM_TOKENS = 1 << 20
 
 # Byte-level BPE always begins a new piece at a space before one of these bytes (control
@@ -48,7 +46,7 @@ for _low, _high in ((48, 58), (65, 91), (97, 123)):
 
 
 # Encoded pieces that a worker remembers between batches.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 
 
 @lru_cache(maxsize=1)
@@ -107,26 +105,18 @@ def choose_cuts(ends: np.ndarray, penalties: np.ndarray, window: int = WINDOW) -
     """The cheapest increasing choice among the possible cuts ``ends``, the last included.
 
     ``ends`` are positions in the stream, at most ``window`` apart.  A window
-    costs its padding, none if it is full, half or a quarter full, plus the penalty
-    of the cut at its end.
+    costs its padding plus the penalty of the cut at its end.
     """
     positions = [0, *ends.tolist()]
     weight = [0.0, *penalties.tolist()]
-    place = {position: k for k, position in enumerate(positions)}
-    exact = [window >> k for k in range(EXACT_LENGTHS)]
-    cost, start = [0.0], [0]
+    start = [0]
     queue = deque([(0.0, 0)])  # cost + position of possible starts, increasing
     for k in range(1, len(positions)):
         here = positions[k]
         while positions[queue[0][1]] < here - window:
             queue.popleft()
         best, chosen = queue[0][0] + window - here, queue[0][1]
-        for length in exact:
-            j = place.get(here - length)
-            if j is not None and cost[j] < best:
-                best, chosen = cost[j], j
         best += weight[k]
-        cost.append(best)
         start.append(chosen)
         while queue and queue[-1][0] >= best + here:
             queue.pop()

@@ -119,7 +119,7 @@ def _cheapest(ends, penalties, window):
         for j in range(k):
             size = points[k] - points[j]
             if size <= window:
-                costs.append(best[j] + (0 if size in (8, 16, 32) else window - size))
+                costs.append(best[j] + window - size)
         best.append(min(costs) + penalties[k - 1])
     return best[-1]
 
@@ -134,7 +134,7 @@ def test_cuts_are_the_cheapest():
         for start, end in zip([0, *cuts], cuts, strict=False):
             size = end - start
             assert size <= 32
-            cost += (0 if size in (8, 16, 32) else 32 - size) + penalties[list(ends).index(end)]
+            cost += 32 - size + penalties[list(ends).index(end)]
         assert np.isclose(cost, _cheapest(ends.tolist(), penalties, 32))
 
 
