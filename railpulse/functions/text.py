@@ -27,8 +27,12 @@ def count_substring(text: Column | str, needle: Column | str) -> Column:
 
 
 def title_case(c: Column | str) -> Column:
-    """First letter of each space-separated word upper case, the rest lower case."""
-    return F.initcap(_col(c))
+    """First letter of each word upper case, the rest lower case.
+
+    Words are parted by white space of any kind, which is kept.
+    """
+    parts = F.regexp_extract_all(_col(c), F.lit(r"(?U)\s+|\S+"), F.lit(0))
+    return F.array_join(F.transform(parts, F.initcap), "")
 
 
 def fill_spaces_with_rarest(c: Column | str) -> Column:

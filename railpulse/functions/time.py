@@ -31,8 +31,13 @@ def _drop_first_word(text: Column) -> Column:
 
 
 def parse_iso_instant(text: Column | str) -> Column:
-    """ISO-8601 text with an offset (``...+03:00`` or ``...Z``) as an instant."""
-    return F.try_to_timestamp(_col(text), F.lit(ISO_OFFSET_PATTERN))
+    """ISO-8601 text with an offset (``...+03:00``, ``...+03`` or ``...Z``) as an instant.
+
+    Digits beyond microseconds are cut off.
+    """
+    fine = F.regexp_replace(_col(text), r"(\.[0-9]{6})[0-9]+", "$1")
+    full = F.regexp_replace(fine, r"(T.*[+-][0-9]{2})$", "$1:00")
+    return F.try_to_timestamp(full, F.lit(ISO_OFFSET_PATTERN))
 
 
 def parse_weekday_time(text: Column | str, source_offset: str = "+03:00") -> Column:

@@ -14,40 +14,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.text import count_substring
-from railpulse.operators.sizing import DEFAULT_BROADCAST_ROWS, fits_broadcast, spread_input
+from railpulse.functions.time import SECONDS_PER_DAY
+from railpulse.operators.sizing import MAX_BROADCAST_ROWS, require_small
 
-
-def _match_by_grams(df: DataFrame, text: str, catalog: DataFrame, keyword: str) -> DataFrame:
-    """Exact substring join for a catalog too large to broadcast.
-
-    Every keyword is indexed by its first ``q`` characters, ``q`` being the
-    shortest keyword length; every text contributes its distinct ``q``-grams.
-    An equi-join on the gram finds all candidate pairs, and the literal
-    ``contains`` test keeps the true ones.  A keyword occurring in a text
-    always brings its leading gram along, so no match is missed.
-    """
-    q = catalog.agg(F.min(F.length(keyword)).alias("q")).first()["q"]
-    keyed = catalog.withColumn("_gram", F.substring(F.col(keyword), 1, q))
-    grams = F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(F.col(text)) - F.lit(q - 1), F.lit(1))),
-        lambda i: F.substring(F.col(text), i, q)))
-    exploded = df.where(F.length(text) >= q).withColumn("_gram", F.explode(grams))
-    return (exploded.join(keyed, "_gram")
-            .where(F.col(text).contains(F.col(keyword))).drop("_gram"))
+# Stands for the day of a null time in joins.
+NO_DAY = -(1 << 40)
 
 
 def match_keywords(df: DataFrame, text: str, catalog: DataFrame, keyword: str,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """One row per (row of ``df``, catalog row) whose keyword occurs in the text.
 
-    Matching is literal and case-sensitive.  A catalog proven small is
-    broadcast, so the text table is never shuffled for the match; a larger one
-    goes through an exact gram equi-join instead.
+    Matching is literal and case-sensitive.  The catalog is broadcast, so the text
+    table is never shuffled for the match; one of more than ``max_rows`` rows is
+    refused, since every text is tested against every keyword.
     """
     catalog = catalog.where(F.length(keyword) > 0)
-    if fits_broadcast(catalog, max_broadcast_rows):
-        return df.join(F.broadcast(catalog), F.col(text).contains(F.col(keyword)))
-    return _match_by_grams(df, text, catalog, keyword)
+    require_small(catalog, max_rows)
+    return df.join(F.broadcast(catalog), F.col(text).contains(F.col(keyword)))
 
 
 def match_issues(logs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -55,70 +39,44 @@ def match_issues(logs: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``num_occurrence`` counts non-overlapping occurrences of the issue's full
     signature (``issue_affiliate``) and can be 0 when only the name appears.
-    Matching is the CPU-heavy step, so a narrow input is spread over all
-    cores first.
     """
-    matched = match_keywords(spread_input(logs), "logs", catalog, "issue_name")
+    matched = match_keywords(logs, "logs", catalog, "issue_name")
     return matched.select(
         "user_id", "logs", "dt", "issue_name",
         count_substring("logs", "issue_affiliate").alias("num_occurrence"),
     )
 
 
-# A key with more rows than this is spread over several join tasks.
-HOT_KEY_ROWS = 2_000_000
-# Hot keys are listed for a broadcast; there are at most rows / HOT_KEY_ROWS of them.
-MAX_HOT_KEYS = 100_000
-
-
 def group_min(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
     """Earliest ``col`` per group of ``keys``, combined map-side before the shuffle."""
     return df.groupBy(*keys).agg(F.min(col).alias(out))
 
 
-def attach_group_min(df: DataFrame, keys: Sequence[str], col: str, out: str,
-                     hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Joins each row to its group's earliest ``col``; rows with a null key drop out.
+def attach_group_min(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
+    """Joins each row to its group's earliest time ``col``; rows with a null key drop out.
 
-    The minimum and the row count of each group are an aggregation (a hot
-    group collapses before the shuffle), checkpointed because both the join
-    and the hot-key list read it.  Groups with more than ``hot_rows`` rows
-    are hot: their rows get a salt from a hash of the row, ``ceil(n /
-    hot_rows)`` ways, and their minimum is repeated once per salt, so a hot
-    group is joined by several tasks.  Cold groups join on the key alone.
-    The hot list has at most ``rows / hot_rows`` entries and is broadcast
-    only after that is checked; otherwise the plain join is left to adaptive
-    execution.
+    Every group is split by day: minima are taken per key and day, which combines
+    rows map-side, and each key's minimum over its few days is joined back by key
+    and day.  So no task holds more of a hot key than one day of it.
     """
-    kept = df.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
-    stats = (kept.groupBy(*keys).agg(F.min(col).alias(out), F.count(F.lit(1)).alias("_n"))
-             .checkpoint(eager=True))
-    minima = stats.drop("_n")
-    hot = stats.where(F.col("_n") > hot_rows).select(
-        *keys, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_splits"))
-    hot_count = hot.limit(MAX_HOT_KEYS + 1).count()
-    if hot_count == 0 or hot_count > MAX_HOT_KEYS:
-        return kept.join(minima, list(keys))
-    listed = F.broadcast(hot)
-    splits = F.coalesce(F.col("_splits"), F.lit(1))
-    salted = (kept.join(listed, list(keys), "left")
-              .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in kept.columns]), splits))
-              .drop("_splits"))
-    spread = (minima.join(listed, list(keys), "left")
-              .withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-              .drop("_splits"))
-    return salted.join(spread, [*keys, "_salt"]).drop("_salt")
+    kept = (df.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
+            .withColumn("_day", F.coalesce(F.floor(F.unix_seconds(col) / SECONDS_PER_DAY),
+                                           F.lit(NO_DAY))))
+    daily = kept.groupBy(*keys, "_day").agg(F.min(col).alias("_first"))
+    minima = (daily.groupBy(*keys).agg(F.min("_first").alias(out), F.collect_list("_day").alias("_d"))
+              .select(*keys, out, F.explode("_d").alias("_day")))
+    return kept.join(minima, [*keys, "_day"]).drop("_day")
 
 
 def anchored_buckets(df: DataFrame, keys: Sequence[str], ts: str, seconds: int = 300,
-                     out: str = "group_no", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                     out: str = "group_no") -> DataFrame:
     """Whole ``seconds`` intervals since the key's first event, as ``out``.
 
     Intervals are ``[t0 + s*k, t0 + s*(k+1))`` in whole epoch seconds, where
     ``t0`` is the key's earliest time over the whole input; they do not
     restart at midnight or after a gap.  A null time gives a null bucket.
     """
-    with_t0 = attach_group_min(df, keys, ts, "_t0", hot_rows)
+    with_t0 = attach_group_min(df, keys, ts, "_t0")
     bucket = F.floor((F.unix_seconds(ts) - F.unix_seconds("_t0")) / F.lit(seconds)).cast("int")
     return with_t0.withColumn(out, bucket).drop("_t0")
 
@@ -138,10 +96,9 @@ def keep_first_per_bucket(df: DataFrame, keys: Sequence[str], bucket: str,
 
 
 def throttle_events(df: DataFrame, keys: Sequence[str], ts: str, seconds: int = 300,
-                    tie: Sequence[str] = (), carry: Sequence[str] = (),
-                    hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                    tie: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """At most one event per key and anchored interval: the earliest, then ``tie``."""
-    bucketed = anchored_buckets(df, keys, ts, seconds, "_bucket", hot_rows)
+    bucketed = anchored_buckets(df, keys, ts, seconds, "_bucket")
     return keep_first_per_bucket(bucketed, keys, "_bucket", [ts, *tie], carry)
 
 

@@ -1,30 +1,13 @@
-"""Size checks that guard every broadcast."""
+"""The size check that guards broadcasts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# A side is broadcast only when a count proves it has at most this many rows.
-DEFAULT_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 100_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Only ``max_rows + 1`` rows are ever counted, so the check stays cheap on a
-    side that turns out to be large.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Round-robins a batch input that has fewer partitions than the session's
-    parallelism (a scan of a few large row groups), so a CPU-heavy step after
-    it uses every core.  Wide inputs and streams are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def require_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> None:
+    """Raises ``ValueError`` if ``df`` has more than ``max_rows`` rows; counts no further."""
+    if df.limit(max_rows + 1).count() > max_rows:
+        raise ValueError(f"the table has more than {max_rows} rows, too many to broadcast")

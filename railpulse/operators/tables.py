@@ -4,6 +4,8 @@ operations, date series and reproducible ids."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,9 +19,8 @@ def select_columns(df: DataFrame, cols: Sequence[Column | str]) -> DataFrame:
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Renames old-to-new in order; names not present in ``df`` are ignored."""
-    present = {old: new for old, new in mapping.items() if old in df.columns}
-    return df.withColumnsRenamed(present) if present else df
+    """Renames old to new in order, in any letter case; names not present are ignored."""
+    return df.withColumnsRenamed(dict(mapping))
 
 
 def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
@@ -27,8 +28,8 @@ def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
 
 
 def drop_null_rows(df: DataFrame, subset: Sequence[str]) -> DataFrame:
-    """Drops rows that are null in any of the named columns only."""
-    return df.dropna(how="any", subset=list(subset))
+    """Drops rows that are null in any of the named columns; NaN is a value and stays."""
+    return df.where(reduce(and_, [F.col(c).isNotNull() for c in subset], F.lit(True)))
 
 
 def case_column(df: DataFrame, name: str, branches: Sequence[tuple[Column, Column]],
@@ -67,13 +68,6 @@ def row_ids(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
-def surrogate_key(df: DataFrame, name: str, cols: Sequence[str]) -> DataFrame:
-    """A stable string id: md5 of the fields plus a copy number among equal rows."""
-    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]
-    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(*cols))
-    return df.withColumn(name, F.md5(F.concat_ws("|", *fields, copy_no.cast("string"))))
-
-
 # -- date series -------------------------------------------------------------
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.time import utc_day
 from railpulse.operators.events import (
-    HOT_KEY_ROWS,
     anchored_buckets,
     day_streaks,
     group_min,
@@ -52,16 +51,14 @@ def first_issue_times(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     return group_min(matched, ACCOUNT_ISSUE, "dt", "min_dt")
 
 
-def issue_bucket_numbers(logs: DataFrame, catalog: DataFrame, seconds: int = THROTTLE_SECONDS,
-                         hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def issue_bucket_numbers(logs: DataFrame, catalog: DataFrame, seconds: int = THROTTLE_SECONDS) -> DataFrame:
     """Each match numbered by its interval since the account's first hit of the issue."""
     matched = issue_matches(logs, catalog)
-    return anchored_buckets(matched, ACCOUNT_ISSUE, "dt", seconds, hot_rows=hot_rows).select(
+    return anchored_buckets(matched, ACCOUNT_ISSUE, "dt", seconds).select(
         "user_id", "issue_name", "logs", "dt", "num_occurrence", "group_no")
 
 
-def throttled_issue_events(logs: DataFrame, catalog: DataFrame, seconds: int = THROTTLE_SECONDS,
-                           hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def throttled_issue_events(logs: DataFrame, catalog: DataFrame, seconds: int = THROTTLE_SECONDS) -> DataFrame:
     """At most one match per account, issue and interval: the earliest, then the
     smallest message text.
 
@@ -69,7 +66,7 @@ def throttled_issue_events(logs: DataFrame, catalog: DataFrame, seconds: int = T
     the input needs no separate deduplication.
     """
     matched = match_issues(logs, catalog)
-    bucketed = anchored_buckets(matched, ACCOUNT_ISSUE, "dt", seconds, "_bucket", hot_rows)
+    bucketed = anchored_buckets(matched, ACCOUNT_ISSUE, "dt", seconds, "_bucket")
     kept = keep_first_per_bucket(bucketed, ACCOUNT_ISSUE, "_bucket", ["dt", "logs"],
                                  ["num_occurrence"])
     return kept.select("user_id", "issue_name", "logs", "dt", "num_occurrence")
@@ -81,10 +78,9 @@ def daily_counts_of(kept: DataFrame) -> DataFrame:
             .agg(F.sum("num_occurrence").cast("bigint").alias("sum")))
 
 
-def daily_issue_counts(logs: DataFrame, catalog: DataFrame, seconds: int = THROTTLE_SECONDS,
-                       hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def daily_issue_counts(logs: DataFrame, catalog: DataFrame, seconds: int = THROTTLE_SECONDS) -> DataFrame:
     """``(issue_name, dt_trunc, sum)``: daily signature counts after throttling."""
-    return daily_counts_of(throttled_issue_events(logs, catalog, seconds, hot_rows))
+    return daily_counts_of(throttled_issue_events(logs, catalog, seconds))
 
 
 def issue_accounts_daily(kept: DataFrame) -> DataFrame:

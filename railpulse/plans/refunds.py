@@ -183,6 +183,12 @@ def station_weekday_metrics(pairs: DataFrame, classes: Sequence[str] = CLASSES)
         (F.sum("_price") - F.sum("_refund")).alias("total_income"))
 
 
+def distinct_calls(trips: DataFrame) -> DataFrame:
+    """One row for each train call, however often its record was sent."""
+    fields = [c for c in trips.columns if c != "trip_id"]
+    return trips.groupBy(*fields).agg(F.min("trip_id").alias("trip_id")).select(*trips.columns)
+
+
 def station_punctuality(trips: DataFrame) -> DataFrame:
     """Arrival punctuality per station and weekday over all dated trip calls.
 
@@ -378,6 +384,9 @@ FROM (""" + PRICED_PAIRS_SQL + """) GROUP BY station, dayweek_name
 REFUND_REPORT_RANGE_SQL = PASSENGER_REFUND_REPORT_SQL.replace(
     "DATE '2024-03-01' AND DATE '2024-07-31'", "DATE '2024-04-01' AND DATE '2024-04-14'")
 
+DISTINCT_CALLS_SQL = ("SELECT min(trip_id) AS trip_id, * EXCLUDE (trip_id) FROM ("
+                      + TRIP_RECORDS_SQL + ") GROUP BY ALL")
+
 STATION_PUNCTUALITY_SQL = """
 SELECT station, strftime(date, '%A') AS dayweek_name, count(*) AS calls,
        count(delta_arr_min) AS known_arrivals,
@@ -386,7 +395,7 @@ SELECT station, strftime(date, '%A') AS dayweek_name, count(*) AS calls,
        sum(CASE WHEN delta_arr_min < 60 THEN 1 ELSE 0 END) / nullif(count(delta_arr_min), 0) AS under_60_min,
        avg(delta_arr_min) AS avg_arr_delay_min
 FROM (SELECT r.date, r.station, d.delta_arr_min
-      FROM (""" + TRIP_RECORDS_SQL + """) r JOIN (""" + TRIP_DELAYS_SQL + """) d USING (trip_id)
+      FROM (""" + DISTINCT_CALLS_SQL + """) r JOIN (""" + TRIP_DELAYS_SQL + """) d USING (trip_id)
       WHERE r.date IS NOT NULL)
 GROUP BY ALL
 """
@@ -396,7 +405,7 @@ SELECT r.train_no, CAST(date_trunc('month', p.date) AS DATE) AS month, count(*)
        count(DISTINCT p.user_id) AS passengers, sum(p.price) AS total_price,
        sum(p.reimbursement_for_delay) AS total_refund,
        sum(p.reimbursement_for_delay) / nullif(sum(p.price), 0) AS refund_share
-FROM (""" + PRICED_PAIRS_SQL + """) p JOIN (""" + TRIP_RECORDS_SQL + """) r USING (trip_id)
+FROM (""" + PRICED_PAIRS_SQL + """) p JOIN (""" + DISTINCT_CALLS_SQL + """) r USING (trip_id)
 GROUP BY ALL
 """
 

@@ -55,7 +55,8 @@ def quantile_summary(df: DataFrame, col: str, probs: Sequence[float] = QUARTILES
     """
     if error == 0:
         return exact_quantiles(df, col, probs)
-    accuracy = int(round(1 / error))
+    # The sketch's own error can exceed 1 / accuracy on few values, so it gets a hundredth.
+    accuracy = int(round(100 / error))
     values = F.percentile_approx(F.col(col), F.array(*[F.lit(float(p)) for p in probs]), accuracy)
     probs_col = F.array(*[F.lit(float(p)) for p in probs])
     return (df.where(F.col(col).isNotNull())

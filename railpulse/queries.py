@@ -187,12 +187,12 @@ def station_weekday_report_discovered(spark: SparkSession, tables_dir: str) -> D
 
 
 def station_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refunds.station_punctuality(_trips(spark, tables_dir))
+    return refunds.station_punctuality(refunds.distinct_calls(_trips(spark, tables_dir)))
 
 
 def refund_by_train(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pairs = refunds.priced_pairs(_trips(spark, tables_dir), _tickets(spark, tables_dir),
-                                 trip_columns=["train_no"])
+    trips = refunds.distinct_calls(_trips(spark, tables_dir))
+    pairs = refunds.priced_pairs(trips, _tickets(spark, tables_dir), trip_columns=["train_no"])
     return refunds.refund_by_train(pairs)
 
 

@@ -81,13 +81,21 @@ def test_count_substring_is_literal_and_non_overlapping(spark):
 
 
 def test_fill_spaces_with_rarest(spark):
-    df = spark.createDataFrame([("dbc deb abed gade",), ("Олена Ко",), ("   ",), ("",), (None,),
+    df = spark.createDataFrame([("noon on a moon",), ("Олена Ко",), ("   ",), ("",), (None,),
                                 ("ab",), ("aab b",)], "s string")
     got = [r[0] for r in df.select(fill_spaces_with_rarest("s")).collect()]
-    assert got == ["dbccdebcabedcgade", "ОленаОКо", "   ", "", None, "ab", "aabab"]
+    assert got == ["noonaonaaamoon", "ОленаОКо", "   ", "", None, "ab", "aabab"]
 
 
-def test_title_case_follows_space_separated_words(spark):
-    df = spark.createDataFrame([("rusko o'Donnel",), ("ELODIE  de la",), (None,)], "s string")
+def test_title_case_parts_words_at_any_white_space(spark):
+    df = spark.createDataFrame([("mia d'Arc",), ("UNA  von\tder\nau ",), ("",), (None,)], "s string")
     assert [r[0] for r in df.select(title_case("s")).collect()] == [
-        "Rusko O'donnel", "Elodie  De La", None]
+        "Mia D'arc", "Una  Von\tDer\nAu ", "", None]
+
+
+def test_iso_offsets_of_hours_and_fine_fractions(spark):
+    df = spark.createDataFrame([("2024-05-01T14:03:09+03",), ("2024-05-01T11:03:09.1234567Z",)],
+                               "dt string")
+    base = int(dt.datetime(2024, 5, 1, 11, 3, 9, tzinfo=UTC).timestamp()) * 1_000_000
+    assert [r[0] for r in df.select(F.unix_micros(parse_iso_instant("dt"))).collect()] == [
+        base, base + 123_456]

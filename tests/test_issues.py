@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 import frames
 from railpulse import queries
+from railpulse.operators.events import attach_group_min, match_keywords
 from railpulse.plans import issues
 
 UTC = dt.timezone.utc
-# Signatures modelled on a known-issue catalog; the messages below are made up for the tests.
-DB = "Database connection failure: Error 505. Restarting..."
-UA = "Security breach: Unauthorized access"
-CATALOG = [("Database connection failure", DB), ("Unauthorized access", UA),
+# Made-up issues and messages.
+DB = "Ticket printer offline: code P-17 (paper?)..."
+UA = "Gate alarm: Forced entry"
+CATALOG = [("Ticket printer offline", DB), ("Forced entry", UA),
            ("Replica lag", "Replica lag: 30s behind primary"),
            ("Replica lag spike", "Replica lag spike: [shard 7] behind by 120s?")]
 LOG_SCHEMA = "user_id bigint, logs string, dt timestamp"
@@ -32,24 +33,21 @@ def daily(spark, rows, catalog):
                   key=lambda r: (r[0], r[1] is not None, r[1] or dt.date.min))
 
 
-def test_golden_case_two_issues_two_dates(spark, catalog):
-    rows = [(1, DB, ts(2023, 7, 15, 0, 0)),
-            *[(2, "Some other log message", ts(2023, 7, 15, 1, 0))] * 3,
-            (3, UA, ts(2023, 7, 15, 2, 0)),
-            (4, "Non-relevant log", ts(2023, 7, 15, 3, 0)),
-            (10, DB + UA, ts(2024, 7, 15, 1, 0)),
-            (10, DB + UA, ts(2024, 7, 15, 1, 3))]
+def test_each_account_counts_once_per_interval_and_day(spark, catalog):
+    lag = CATALOG[2][1]
+    rows = [(21, f"{lag} / {lag}", ts(2024, 2, 28, 6, 30)), (21, lag, ts(2024, 2, 28, 6, 34)),
+            (22, lag, ts(2024, 2, 28, 6, 31)), (22, lag, ts(2024, 2, 29, 6, 31)),
+            (23, f"{lag}; {UA}", ts(2024, 2, 29, 7, 0)), (23, "all well", ts(2024, 2, 29, 7, 9))]
+    # Account 21 repeats within five minutes; its first line names the signature twice.
     assert daily(spark, rows, catalog) == [
-        ("Database connection failure", dt.date(2023, 7, 15), 1),
-        ("Database connection failure", dt.date(2024, 7, 15), 1),
-        ("Unauthorized access", dt.date(2023, 7, 15), 1),
-        ("Unauthorized access", dt.date(2024, 7, 15), 1)]
+        ("Forced entry", dt.date(2024, 2, 29), 1),
+        ("Replica lag", dt.date(2024, 2, 28), 3), ("Replica lag", dt.date(2024, 2, 29), 2)]
 
 
 def test_name_without_signature_counts_zero_and_can_take_the_slot(spark, catalog):
-    rows = [(1, "Database connection failure mentioned in passing", ts(2024, 1, 1, 10, 0, 0)),
+    rows = [(1, "Ticket printer offline mentioned in passing", ts(2024, 1, 1, 10, 0, 0)),
             (1, DB + " " + DB, ts(2024, 1, 1, 10, 1, 0))]
-    assert daily(spark, rows, catalog) == [("Database connection failure", dt.date(2024, 1, 1), 0)]
+    assert daily(spark, rows, catalog) == [("Ticket printer offline", dt.date(2024, 1, 1), 0)]
 
 
 def test_buckets_are_anchored_at_the_first_hit_and_ignore_midnight(spark, catalog):
@@ -63,8 +61,8 @@ def test_buckets_are_anchored_at_the_first_hit_and_ignore_midnight(spark, catalo
     kept = sorted(r.dt for r in issues.throttled_issue_events(logs, catalog).collect())
     assert [k.astimezone(UTC) for k in kept] == [t0, t0 + dt.timedelta(seconds=300),
                                                   t0 + dt.timedelta(seconds=1000)]
-    assert daily(spark, rows, catalog) == [("Database connection failure", dt.date(2024, 1, 1), 1),
-                                           ("Database connection failure", dt.date(2024, 1, 2), 2)]
+    assert daily(spark, rows, catalog) == [("Ticket printer offline", dt.date(2024, 1, 1), 1),
+                                           ("Ticket printer offline", dt.date(2024, 1, 2), 2)]
 
 
 def test_a_late_line_moves_the_anchor(spark, catalog):
@@ -89,8 +87,8 @@ def test_ties_keep_the_smallest_text_and_repeats_change_nothing(spark, catalog):
 def test_null_users_drop_out_and_null_times_form_their_own_day(spark, catalog):
     rows = [(None, DB, ts(2024, 1, 1, 1, 0)), (7, DB, None), (7, "b " + DB, None),
             (7, DB, ts(2024, 1, 1, 1, 0)), (None, None, None), (8, "", ts(2024, 1, 1))]
-    assert daily(spark, rows, catalog) == [("Database connection failure", None, 1),
-                                           ("Database connection failure", dt.date(2024, 1, 1), 1)]
+    assert daily(spark, rows, catalog) == [("Ticket printer offline", None, 1),
+                                           ("Ticket printer offline", dt.date(2024, 1, 1), 1)]
 
 
 def test_prefix_names_both_match_and_regex_characters_are_literal(spark, catalog):
@@ -160,29 +158,10 @@ def test_matches_duckdb(spark, data_root, folder, name):
     assert frames.same_rows(got, expected), frames.diff(got, expected)
 
 
-@pytest.mark.parametrize("hot_rows", [3, 40])
-def test_hot_accounts_split_over_tasks_give_the_same_counts(spark, small_tables, hot_rows):
-    logs = queries.log_ingest(spark, small_tables)
-    catalog = queries._catalog(spark, small_tables)
-    base = frames.spark_rows(issues.daily_issue_counts(logs, catalog))
-    split = issues.daily_issue_counts(logs, catalog, hot_rows=hot_rows)
-    assert frames.same_rows(frames.spark_rows(split), base)
-    kept = frames.spark_rows(issues.throttled_issue_events(logs, catalog, hot_rows=hot_rows))
-    assert frames.same_rows(kept, frames.spark_rows(issues.throttled_issue_events(logs, catalog)))
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_gram_join_for_a_large_catalog_finds_the_same_matches(spark, data_root, folder):
-    from railpulse.operators.events import match_keywords
-
-    tables = f"{data_root}/{folder}"
-    logs = queries.log_ingest(spark, tables)
-    catalog = queries._catalog(spark, tables)
-    broadcast = frames.spark_rows(match_keywords(logs, "logs", catalog, "issue_name"))
-    by_grams = frames.spark_rows(
-        match_keywords(logs, "logs", catalog, "issue_name", max_broadcast_rows=0)
-        .select("user_id", "logs", "dt", "issue_name", "issue_affiliate"))
-    assert frames.same_rows(by_grams, broadcast)
+def test_too_large_a_catalog_is_refused(spark, catalog):
+    logs = spark.createDataFrame([(1, DB, None)], LOG_SCHEMA)
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        match_keywords(logs, "logs", catalog, "issue_name", max_rows=3)
 
 
 def test_daily_counts_do_not_depend_on_the_session_zone(spark, small_tables):
@@ -193,3 +172,13 @@ def test_daily_counts_do_not_depend_on_the_session_zone(spark, small_tables):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     expected = frames.duck_rows(frames.duck(small_tables), issues.DAILY_ISSUE_COUNTS_SQL)
     assert frames.same_rows(got, expected), frames.diff(got, expected)
+
+
+def test_long_lived_keys_share_one_first_time(spark):
+    """A key with rows on many days, null times and a null key part."""
+    rows = [("a", ts(2024, 1, d, 5, d)) for d in range(1, 20)] + [("a", None), ("b", None), (None, ts(2024, 1, 1))]
+    df = spark.createDataFrame(rows, "k string, t timestamp")
+    found = attach_group_min(df, ["k"], "t", "first").collect()
+    assert len(found) == 21
+    assert {(r.k, r["first"] and r["first"].astimezone(UTC)) for r in found} == {
+        ("a", ts(2024, 1, 1, 5, 1)), ("b", None)}

@@ -19,7 +19,6 @@ from railpulse.operators.tables import (
     random_column,
     row_ids,
     sum_once,
-    surrogate_key,
     union_all,
 )
 from railpulse.plans import issues, model, refunds
@@ -78,10 +77,6 @@ def test_case_column_keys_and_ids(spark, tickets):
                         F.lit("other"))
     assert [r.tier for r in cased.orderBy("user", "price").collect()] == [
         "other", "high", "high", "vip", "other", "other"]
-    keyed = surrogate_key(union_all(tickets, tickets), "key", ["user", "class", "grp", "price"])
-    assert keyed.select("key").distinct().count() == 2 * len(ROWS)
-    again = surrogate_key(union_all(tickets, tickets).repartition(3), "key", ["user", "class", "grp", "price"])
-    assert sorted(r.key for r in keyed.collect()) == sorted(r.key for r in again.collect())
     ids = row_ids(tickets, "rid").collect()
     assert len({r.rid for r in ids}) == len(ROWS)
     seeded = random_column(tickets, "u", seed=7, key=["user", "price"])
@@ -149,11 +144,11 @@ def test_refund_job_from_multiline_json(spark, tmp_path):
         f"{base}/stations", feeds_format="json")
     got = {(r.user_id, r.trip_id.split("|")[0]): round(r.reimbursement_for_delay_total, 6)
            for r in written.collect()}
-    assert got[("5358", "123")] == 601.0 and len(got) == 5
+    assert got[("71", "R9")] == 310.0 and len(got) == 4
     nested = scan_json_nested(spark, str(tmp_path / "trips"), "date string, trips array<struct<station:string>>")
     assert nested.count() == len(SAMPLE_TRIPS)
     station_rows = scan_json_lines(spark, f"{base}/stations").collect()
-    assert {r.station for r in station_rows} == {"Lviv", "Kyiv", "Dnipro"}
+    assert {r.station for r in station_rows} == {"Elm Halt", "Oak Park"}
 
 
 def test_partitioned_and_json_writers(spark, tickets):

@@ -71,14 +71,3 @@ def test_date_range_predicates_cover_every_row_once(spark, small_tables):
             union = union.unionAll(piece)
         assert union.count() == total
         assert union.distinct().count() == keys.distinct().count()
-
-
-def test_hot_keys_are_salted_behind_a_broadcast_hot_list(spark, small_tables, capsys):
-    from railpulse.plans import issues
-
-    logs = queries.log_ingest(spark, small_tables)
-    catalog = queries._catalog(spark, small_tables)
-    plan = plan_of(issues.daily_issue_counts(logs, catalog, hot_rows=3), capsys)
-    assert "xxhash64" in plan and "sequence" in plan
-    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
-    assert "_salt" in plan

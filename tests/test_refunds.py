@@ -39,26 +39,23 @@ def ticket(user, name, station, platform, dep_local, cls, price):
     return (user, name, station, platform, utc, cls, price)
 
 
-D11, D12, D14 = dt.date(2024, 7, 11), dt.date(2024, 7, 12), dt.date(2024, 7, 14)
-LVIV = dt.datetime(2024, 7, 11, 15, 52, 18)
-KYIV = dt.datetime(2024, 7, 12, 9, 0, 0)
-DNIPRO = dt.datetime(2024, 7, 14, 18, 30, 0)
-# Names and ids are made up for the tests.
+# Made-up stations, passengers and fares: a prompt train, one an hour late, one cancelled
+# ticket class, and days without records.
+MON, TUE = dt.date(2024, 6, 3), dt.date(2024, 6, 4)
+EARLY, NOON = dt.datetime(2024, 6, 3, 6, 5), dt.datetime(2024, 6, 4, 12, 0)
 SAMPLE_TRIPS = [
-    (day_text(D11), [trip("Lviv", 1, "1234", LVIV, 8, 13),
-                     trip("Lviv", 2, "444", LVIV, 5, 5)]),
-    (day_text(D12, "Thu"), [trip("Kyiv", 3, "123", KYIV, 60, 60)]),   # wrong weekday word
-    (day_text(D14), [trip("Dnipro", 1, "888", DNIPRO, 0, 0)]),
-    (day_text(D14), []),
+    (day_text(MON, "Sun"), [trip("Elm Halt", 4, "R7", EARLY, 2, 10)]),   # wrong weekday word
+    (day_text(TUE), [trip("Oak Park", 2, "R9", NOON, 60, 90)]),
+    (day_text(TUE), []),
     (None, None),
 ]
 SAMPLE_TICKETS = [
-    (day_text(D11), [ticket("5356", "Ann Lee", "Lviv", 1, LVIV, "VIP", 123.8),
-                     ticket("5357", "Bo Kim", "Lviv", 1, LVIV, "STANDART", 76.8)]),
-    (day_text(D12), [ticket("5358", "Cy Orr", "Kyiv", 3, KYIV, "VIP", 200.5),
-                     ticket("5358", "Cy Orr", "Kyiv", 3, KYIV, "VIP", 200.5),
-                     ticket("5359", "Di Fox", "Kyiv", 3, KYIV, "STANDART", 100.5)]),
-    (day_text(D14), [ticket("123", "Ed Ash", "Dnipro", 1, DNIPRO, "VIP", 200.5)]),
+    (day_text(MON), [ticket("71", "Pia Moss", "Elm Halt", 4, EARLY, "ECONOM", 40.0),
+                     ticket("72", "Max Reed", "Elm Halt", 4, EARLY, "VIP", 90.0),
+                     ticket("73", "Jo Dale", "Elm Halt", 5, EARLY, "VIP", 90.0)]),   # no such platform
+    (day_text(TUE), [ticket("71", "Pia Moss", "Oak Park", 2, NOON, "VIP", 50.0),
+                     ticket("71", "Pia Moss", "Oak Park", 2, NOON, "VIP", 60.0),
+                     ticket("74", "Lea Ford", "Oak Park", 2, NOON, "STANDART", 30.0)]),
 ]
 
 
@@ -73,9 +70,9 @@ def test_sample_passenger_report(spark):
     pairs = refunds.priced_pairs(trips, tickets)
     got = {(r.user_id, r.trip_id.split("|")[0]): (r.price, round(r.reimbursement_for_delay_total, 6))
            for r in refunds.passenger_refund_report(pairs).collect()}
-    assert got == {("5356", "1234"): (123.8, 16.094), ("5357", "1234"): (76.8, 9.984),
-                   ("5358", "123"): (200.5, 601.0), ("5359", "123"): (100.5, 100.5),
-                   ("123", "888"): (200.5, 0.0)}
+    # A tenth of the fare for ten minutes; from an hour on the whole fare, and 100 more for VIP.
+    assert got == {("71", "R7"): (40.0, 4.0), ("72", "R7"): (90.0, 9.0),
+                   ("71", "R9"): (50.0, 310.0), ("74", "R9"): (30.0, 30.0)}
 
 
 def test_sample_station_report(spark):
@@ -84,17 +81,27 @@ def test_sample_station_report(spark):
     got = {(r.station, r.dayweek_name): (r.trips_cnt, r.user_cnt, r.vip_cnt, r.standart_cnt,
                                          r.econom_cnt, round(r.total_price, 6),
                                          round(r.total_income, 6)) for r in metrics.collect()}
-    assert got == {("Lviv", "Thursday"): (2, 2, 1, 1, 0, 200.6, 174.522),
-                   ("Kyiv", "Friday"): (3, 2, 1, 1, 0, 501.5, -200.0),
-                   ("Dnipro", "Sunday"): (1, 1, 1, 0, 0, 200.5, 200.5)}
+    assert got == {("Elm Halt", "Monday"): (2, 2, 1, 0, 1, 130.0, 117.0),
+                   ("Oak Park", "Tuesday"): (3, 2, 1, 1, 0, 140.0, -200.0)}
     report = refunds.station_weekday_report(metrics)
     assert report.columns == ["station", *refunds.WEEKDAYS]
-    lviv = report.where("station = 'Lviv'").first()
-    assert lviv.Monday.asDict() == {"trips_cnt": 0, "user_cnt": 0, "vip_cnt": 0, "standart_cnt": 0,
-                                    "econom_cnt": 0, "total_price": None, "total_income": None}
-    assert lviv.Thursday.trips_cnt == 2
+    elm = report.where("station = 'Elm Halt'").first()
+    assert elm.Sunday.asDict() == {"trips_cnt": 0, "user_cnt": 0, "vip_cnt": 0, "standart_cnt": 0,
+                                   "econom_cnt": 0, "total_price": None, "total_income": None}
+    assert elm.Monday.trips_cnt == 2
     discovered = refunds.station_weekday_report(metrics, days=None)
-    assert discovered.columns == ["station", "Friday", "Sunday", "Thursday"]
+    assert discovered.columns == ["station", "Monday", "Tuesday"]
+
+
+def test_a_call_sent_again_counts_once_in_train_and_punctuality_reports(spark):
+    results = []
+    for docs in (SAMPLE_TRIPS, SAMPLE_TRIPS + SAMPLE_TRIPS[:2]):
+        trips, tickets = frames_of(spark, docs, SAMPLE_TICKETS)
+        calls = refunds.distinct_calls(trips)
+        pairs = refunds.priced_pairs(calls, tickets, trip_columns=["train_no"])
+        results.append((sorted(map(tuple, refunds.refund_by_train(pairs).collect())),
+                        sorted(map(tuple, refunds.station_punctuality(calls).collect()))))
+    assert results[0] == results[1]
 
 
 def test_refund_edge_cases(spark):
