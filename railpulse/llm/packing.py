@@ -46,7 +46,7 @@ for _low, _high in ((48, 58), (65, 91), (97, 123)):
 
 
 # Encoded pieces that a worker remembers between batches.
-REMEMBERED = 1_500_000
+REMEMBERED = 700_000
 
 
 @lru_cache(maxsize=1)
