@@ -69,7 +69,7 @@ def _write_archive(folder: str, records: Iterator[bytes]) -> dict:
     with system.open_output_stream(f"{path}/{name}") as out, zipfile.ZipFile(out, "w") as archive:
         with archive.open(zipfile.ZipInfo(RECORDS), "w", force_zip64=True) as member:
             for record in records:
-                packed = gzip.compress(record, 4, mtime=0)
+                packed = gzip.compress(record, 1, mtime=0)
                 member.write(packed)
                 index.append(f"{size},{len(packed)}\n")
                 size += len(packed)
