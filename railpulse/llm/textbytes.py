@@ -141,7 +141,9 @@ def within_row(rows: np.ndarray, size: int) -> np.ndarray:
 
 def row_sums(rows: np.ndarray, size: int, weights: np.ndarray | None = None) -> np.ndarray:
     """Number of entries, or sum of their weights, per row."""
-    return np.bincount(rows, weights=weights, minlength=size)
+    sums = np.bincount(rows, weights=weights, minlength=size)
+    # Without entries bincount returns integers whatever the weights are.
+    return sums if weights is None else sums.astype(float)
 
 
 def share_package(df: DataFrame) -> None:
