@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.time import utc_day
@@ -22,8 +22,11 @@ from railpulse.operators.events import (
     group_min,
     keep_first_per_bucket,
     match_issues,
+    match_keywords,
     top_ranks,
 )
+from railpulse.operators.sizing import require_small
+from railpulse.session import work_root
 from railpulse.sources.logs import logs_on_days, read_catalog, read_logs
 from railpulse.sources.readers import scan_parquet
 from railpulse.sources.sinks import overwrite_partitions, write_parquet
@@ -32,6 +35,8 @@ ACCOUNT_ISSUE = ["user_id", "issue_name"]
 THROTTLE_SECONDS = 300
 TOP_K = 3
 MIN_STREAK_DAYS = 5
+# Bound on the numbers broadcast to find log lines of tied times.
+TIE_SLOTS = 1 << 18
 DAILY_SCHEMA = "issue_name string, sum bigint, dt_trunc date"
 CRITICAL_SCHEMA = "issue_name string"
 
@@ -72,6 +77,54 @@ def throttled_issue_events(logs: DataFrame, catalog: DataFrame, seconds: int = T
     return kept.select("user_id", "issue_name", "logs", "dt", "num_occurrence")
 
 
+def matched_instants(logs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per account, issue and time, without text: the lowest and highest
+    signature count (``low``, ``high``) among the messages of that time."""
+    return (match_issues(logs, catalog).where(F.col("user_id").isNotNull())
+            .groupBy(*ACCOUNT_ISSUE, "dt")
+            .agg(F.min("num_occurrence").alias("low"), F.max("num_occurrence").alias("high")))
+
+
+def throttled_instants(logs: DataFrame, catalog: DataFrame,
+                       seconds: int = THROTTLE_SECONDS) -> DataFrame:
+    """The kept match of every account, issue and interval, as ``matched_instants`` rows.
+
+    The log is matched once.  Its narrow result is checkpointed, since both the
+    anchors and the intervals read it, so no message text is shuffled.
+    """
+    work_root(logs.sparkSession)
+    instants = matched_instants(logs, catalog).checkpoint(eager=True)
+    bucketed = anchored_buckets(instants, ACCOUNT_ISSUE, "dt", seconds, "_bucket")
+    return keep_first_per_bucket(bucketed, ACCOUNT_ISSUE, "_bucket", ["dt"], ["low", "high"])
+
+
+def settle_ties(kept: DataFrame, logs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Adds ``num_occurrence`` to kept instants: that of the instant's smallest text.
+
+    Text matters only where messages of one time differ in their counts.  Log
+    lines of such accounts and times are picked by a hash of both, sent to every
+    task as at most ``TIE_SLOTS`` numbers, so only they are matched again and
+    shuffled with their text.
+    """
+    def slot() -> Column:
+        return F.pmod(F.xxhash64("user_id", "dt"), F.lit(TIE_SLOTS)).alias("_slot")
+
+    ties = kept.where(F.col("low") < F.col("high"))
+    slots = ties.select(slot()).distinct()
+    lines = (logs.where(F.col("user_id").isNotNull()).withColumn("_slot", slot())
+             .join(F.broadcast(slots), "_slot", "left_semi"))
+    tied = ties.select(*[F.col(c).alias(f"_{c}") for c in (*ACCOUNT_ISSUE, "dt")])
+    same_instant = ((F.col("user_id") == F.col("_user_id"))
+                    & (F.col("issue_name") == F.col("_issue_name"))
+                    & F.col("dt").eqNullSafe(F.col("_dt")))
+    settled = (match_issues(lines, catalog).join(tied, same_instant, "left_semi")
+               .groupBy(*ACCOUNT_ISSUE, "dt")
+               .agg(F.min(F.struct("logs", "num_occurrence")).alias("_first"))
+               .select(*ACCOUNT_ISSUE, "dt", "_first.num_occurrence"))
+    clear = kept.where(F.col("low") == F.col("high"))
+    return clear.select(*ACCOUNT_ISSUE, "dt", F.col("low").alias("num_occurrence")).unionByName(settled)
+
+
 def daily_counts_of(kept: DataFrame) -> DataFrame:
     """Total ``num_occurrence`` of kept matches per issue and UTC day (null day included)."""
     return (kept.groupBy("issue_name", utc_day("dt").alias("dt_trunc"))
@@ -80,7 +133,8 @@ def daily_counts_of(kept: DataFrame) -> DataFrame:
 
 def daily_issue_counts(logs: DataFrame, catalog: DataFrame, seconds: int = THROTTLE_SECONDS) -> DataFrame:
     """``(issue_name, dt_trunc, sum)``: daily signature counts after throttling."""
-    return daily_counts_of(throttled_issue_events(logs, catalog, seconds))
+    kept = throttled_instants(logs, catalog, seconds).checkpoint(eager=True)
+    return daily_counts_of(settle_ties(kept, logs, catalog))
 
 
 def issue_accounts_daily(kept: DataFrame) -> DataFrame:
@@ -90,6 +144,64 @@ def issue_accounts_daily(kept: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("kept_matches"))
 
 
+def account_incidents(logs: DataFrame, catalog: DataFrame,
+                      quiet_seconds: int = THROTTLE_SECONDS) -> DataFrame:
+    """Each account's issue lines joined into incidents parted by quiet time.
+
+    An incident ends when the account's next line naming any known issue comes
+    ``quiet_seconds`` or more later.  Lines count once however many issues they
+    name and however often they were delivered; lines without an account or a
+    time are left out.
+
+    Lines are first gathered in fixed cells of ``quiet_seconds``: two lines of a
+    cell are always closer than that.  So an account has one row per cell when
+    its cells are put in order, not one per line, however busy it is.  Texts are
+    told apart by digest, which keeps messages out of the shuffles.
+    """
+    hits = (match_keywords(logs.where(F.col("user_id").isNotNull() & F.col("dt").isNotNull()),
+                           "logs", catalog, "issue_name")
+            .select("user_id", "dt", "issue_name", F.unhex(F.sha2("logs", 256)).alias("_text"),
+                    F.floor(F.unix_seconds("dt") / F.lit(quiet_seconds)).alias("_cell")))
+    cells = hits.groupBy("user_id", "_cell").agg(
+        F.min("dt").alias("_from"), F.max("dt").alias("_to"),
+        F.count_distinct("dt", "_text").alias("_lines"),
+        F.collect_set("issue_name").alias("_issues"))
+    in_order = Window.partitionBy("user_id").orderBy("_cell")
+    gap = F.unix_seconds("_from") - F.unix_seconds(F.lag("_to").over(in_order))
+    starts = F.when(gap < quiet_seconds, 0).otherwise(1)
+    return (cells.withColumn("_starts", starts)
+            .withColumn("_incident", F.sum("_starts").over(in_order))
+            .groupBy("user_id", "_incident")
+            .agg(F.min("_from").alias("start_dt"), F.max("_to").alias("end_dt"),
+                 F.sum("_lines").alias("lines"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("_issues")))).alias("issues"))
+            .drop("_incident"))
+
+
+def unknown_issue_patterns(logs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Patterns of the log lines that name no known issue, to find what the catalog lacks.
+
+    A pattern is the message's first line with every run of digits written as
+    ``#``.  Per pattern: its distinct log lines, the accounts they concern and
+    their earliest and latest times.  Figures are taken per pattern and account
+    first, so that a pattern with a large share of all lines is spread.
+    """
+    known = catalog.where(F.length("issue_name") > 0).select("issue_name")
+    require_small(known)
+    unknown = logs.where(F.length("logs") > 0).join(
+        F.broadcast(known), F.col("logs").contains(F.col("issue_name")), "left_anti")
+    first_line = F.substring_index("logs", "\n", 1)
+    lines = unknown.select(
+        F.regexp_replace(first_line, "[0-9]+", "#").alias("pattern"), "user_id", "dt",
+        F.struct("dt", F.unhex(F.sha2("logs", 256)).alias("text")).alias("_line"))
+    per_account = lines.groupBy("pattern", "user_id").agg(
+        F.count_distinct("_line").alias("_lines"), F.min("dt").alias("_first"),
+        F.max("dt").alias("_last"))
+    return per_account.groupBy("pattern").agg(
+        F.sum("_lines").alias("lines"), F.count("user_id").alias("accounts"),
+        F.min("_first").alias("first_dt"), F.max("_last").alias("last_dt"))
+
+
 def daily_top_issues(daily: DataFrame, k: int = TOP_K) -> DataFrame:
     """Issues in the top ``k`` distinct daily sums of their day, ties included."""
     return top_ranks(daily.select("issue_name", "dt_trunc", "sum"), ["dt_trunc"], "sum", k)
@@ -243,3 +355,39 @@ SELECT issue_name, CAST(timezone('UTC', dt) AS DATE) AS dt_trunc,
        count(DISTINCT user_id) AS accounts, count(*) AS kept_matches
 FROM (""" + THROTTLED_ISSUE_EVENTS_SQL + """) GROUP BY ALL
 """
+
+ACCOUNT_INCIDENTS_SQL = """
+WITH hits AS (
+  SELECT DISTINCT l.user_id, l.logs, epoch_us(TRY_CAST(l.dt AS TIMESTAMPTZ)) AS us
+  FROM app_logs l WHERE l.user_id IS NOT NULL AND TRY_CAST(l.dt AS TIMESTAMPTZ) IS NOT NULL
+    AND EXISTS (SELECT 1 FROM issue_catalog c WHERE contains(l.logs, c.issue_name))
+), marked AS (
+  SELECT *, CASE WHEN us // 1000000 - lag(us) OVER w // 1000000 < 300 THEN 0 ELSE 1 END AS starts
+  FROM hits WINDOW w AS (PARTITION BY user_id ORDER BY us)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY us, logs
+                              ROWS UNBOUNDED PRECEDING) AS incident
+  FROM (SELECT user_id, logs, us, max(starts) OVER (PARTITION BY user_id, us) *
+               CASE WHEN row_number() OVER (PARTITION BY user_id, us ORDER BY logs) = 1
+                    THEN 1 ELSE 0 END AS starts FROM marked)
+), named AS (
+  SELECT n.user_id, n.incident, list_sort(list(DISTINCT c.issue_name)) AS issues
+  FROM numbered n JOIN issue_catalog c ON contains(n.logs, c.issue_name)
+  GROUP BY n.user_id, n.incident
+)
+SELECT user_id, make_timestamptz(min(us)) AS start_dt, make_timestamptz(max(us)) AS end_dt,
+       count(*) AS lines, any_value(issues) AS issues
+FROM numbered JOIN named USING (user_id, incident) GROUP BY user_id, incident
+"""
+
+UNKNOWN_ISSUE_PATTERNS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT user_id, logs, TRY_CAST(dt AS TIMESTAMPTZ) AS dt FROM app_logs
+  WHERE logs <> ''
+)
+SELECT regexp_replace(split_part(logs, chr(10), 1), '[0-9]+', '#', 'g') AS pattern,
+       count(*) AS lines, count(DISTINCT user_id) AS accounts,
+       min(dt) AS first_dt, max(dt) AS last_dt
+FROM rows WHERE NOT EXISTS (SELECT 1 FROM issue_catalog c WHERE contains(logs, c.issue_name))
+GROUP BY 1
+"""

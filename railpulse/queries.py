@@ -94,7 +94,16 @@ def persistent_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def issue_accounts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return issues.issue_accounts_daily(throttled_issue_events(spark, tables_dir))
+    return issues.issue_accounts_daily(
+        issues.throttled_instants(_logs(spark, tables_dir), _catalog(spark, tables_dir)))
+
+
+def account_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return issues.account_incidents(_logs(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+def unknown_issue_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return issues.unknown_issue_patterns(_logs(spark, tables_dir), _catalog(spark, tables_dir))
 
 
 def _log_job_paths(spark: SparkSession) -> tuple[str, str]:

@@ -84,6 +84,33 @@ def test_ties_keep_the_smallest_text_and_repeats_change_nothing(spark, catalog):
     assert issues.throttled_issue_events(doubled, catalog).collect() == kept
 
 
+def test_messages_of_one_time_count_by_their_smallest_text(spark, catalog):
+    t = ts(2024, 3, 3, 8, 0, 0)
+    rows = [(5, "b " + DB + DB, t), (5, "a " + DB, t), (6, "x " + DB, None), (6, "w " + DB + DB, None)]
+    assert daily(spark, rows, catalog) == [("Ticket printer offline", None, 2),
+                                           ("Ticket printer offline", t.date(), 1)]
+
+
+def test_incidents_end_after_quiet_time_and_may_mix_issues(spark, catalog):
+    t0 = ts(2024, 1, 1, 23, 57, 30)
+    at = [t0 + dt.timedelta(seconds=s) for s in (0, 299, 598, 898)]
+    rows = [(1, DB, at[0]), (1, UA + DB, at[1]), (1, UA + DB, at[1]), (1, DB, at[2]), (1, UA, at[3]),
+            (2, "all well", at[0]), (None, DB, at[0]), (3, DB, None)]
+    got = issues.account_incidents(spark.createDataFrame(rows, LOG_SCHEMA), catalog).collect()
+    assert sorted((r.user_id, r.start_dt.astimezone(UTC), r.end_dt.astimezone(UTC), r.lines, r.issues)
+                  for r in got) == [
+        (1, at[0], at[2], 3, ["Forced entry", "Ticket printer offline"]), (1, at[3], at[3], 1, ["Forced entry"])]
+
+
+def test_unknown_patterns_hide_digits_and_later_lines(spark, catalog):
+    t = ts(2024, 1, 1)
+    rows = [(1, "door 12 stuck\nat 7", t), (1, "door 12 stuck\nat 8", t), (2, "door 7 stuck", None),
+            (2, "door 7 stuck", None), (None, "door x stuck", t), (1, DB, t), (1, "", t), (1, None, t)]
+    got = issues.unknown_issue_patterns(spark.createDataFrame(rows, LOG_SCHEMA), catalog).collect()
+    assert sorted((r.pattern, r.lines, r.accounts) for r in got) == [
+        ("door # stuck", 3, 2), ("door x stuck", 1, 0)]
+
+
 def test_null_users_drop_out_and_null_times_form_their_own_day(spark, catalog):
     rows = [(None, DB, ts(2024, 1, 1, 1, 0)), (7, DB, None), (7, "b " + DB, None),
             (7, DB, ts(2024, 1, 1, 1, 0)), (None, None, None), (8, "", ts(2024, 1, 1))]
@@ -146,6 +173,8 @@ ORACLES = {
     "persistent_issue_streaks": issues.PERSISTENT_ISSUE_STREAKS_SQL,
     "persistent_issues": issues.PERSISTENT_ISSUES_SQL,
     "issue_accounts_daily": issues.ISSUE_ACCOUNTS_DAILY_SQL,
+    "account_incidents": issues.ACCOUNT_INCIDENTS_SQL,
+    "unknown_issue_patterns": issues.UNKNOWN_ISSUE_PATTERNS_SQL,
 }
 
 
