@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.operators.ranking import frequency_index
@@ -161,6 +161,48 @@ def refund_model_summary(spark: SparkSession, report: DataFrame) -> DataFrame:
                           "rmse", "r2")
 
 
+HOLDOUT_SCHEMA = ("fit_rows bigint, fit_rmse double, fit_r2 double, "
+                  "holdout_rows bigint, holdout_rmse double, holdout_r2 double")
+
+
+def held_out(passenger: str = "user_id") -> Column:
+    """Whether a passenger is kept out of the fit: three of sixteen, by a hash of the id."""
+    return F.substring(F.md5(passenger), 1, 1).isin("0", "1", "2")
+
+
+def refund_model_holdout(report: DataFrame) -> DataFrame:
+    """Error of the refund model on held-out passengers, beside that on the fitted ones.
+
+    Indexes and coefficients come from the fitted passengers alone.  Passengers
+    and trips the fit has not met share the next free index.  One row; a part
+    without rows has null errors, and so have both parts if nothing can be fitted.
+    """
+    spark = report.sparkSession
+    work_root(spark)
+
+    def finite(c: str) -> Column:
+        return F.abs(F.col(c)) < F.lit(float("inf"))
+
+    rows = (report.where(F.col("user_id").isNotNull() & finite("price") & finite(LABEL))
+            .select("user_id", "trip_id", "price", LABEL, held_out().alias("_held"))
+            .checkpoint(eager=True))
+    fit = rows.where(~F.col("_held"))
+    sizes = {r._held: r["count"] for r in rows.groupBy("_held").count().collect()}
+    if not sizes.get(False):
+        return spark.createDataFrame([(0, None, None, sizes.get(True, 0), None, None)], HOLDOUT_SCHEMA)
+    features = rows
+    for c in ("user_id", "trip_id"):
+        index = frequency_index(fit, c, f"{c}_index")
+        features = features.join(index, c, "left").fillna(float(index.count()), [f"{c}_index"])
+    features = features.checkpoint(eager=True)
+    predictions = predict(fit_linear(features.where(~F.col("_held"))), features)
+    figures = []
+    for part in (False, True):
+        error = regression_metrics(predictions.where(F.col("_held") == part)).first()
+        figures += [sizes.get(part, 0), error.rmse, error.r2]
+    return spark.createDataFrame([tuple(figures)], HOLDOUT_SCHEMA)
+
+
 # -- DuckDB statements of the same results, used as test oracles ---------------
 
 PASSENGER_INDEX_SQL = """

@@ -19,13 +19,14 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.money import pack_struct, prorate
-from railpulse.functions.time import minutes_between, weekday_name
+from railpulse.functions.time import minutes_between, utc_day, weekday_name
+from railpulse.session import work_root
 from railpulse.sources.feeds import (
+    documents_between,
     filter_date_range,
     read_ticket_feeds,
     read_trip_feeds,
@@ -90,6 +91,73 @@ def ticket_trip_matches(trips: DataFrame, tickets: DataFrame,
         F.col("u.date").alias("ticket_date"), *[F.col(f"t.{c}") for c in extra])
 
 
+def _nearest_call_gap(calls: DataFrame, tickets: DataFrame) -> DataFrame:
+    """``tickets`` with ``gap_min``: minutes to the nearest call of their station and platform.
+
+    The nearest call of a ticket is one of the same UTC day, the last one before
+    that day or the first one after it.  So calls are gathered per station,
+    platform and day, and only days are put in order, never calls or tickets.
+    """
+    place = ["station", "platform"]
+    by_day = calls.groupBy(*place, utc_day("sked_dep_time").alias("_day")).agg(
+        F.collect_set(F.unix_seconds("sked_dep_time")).alias("_times"))
+    wanted = tickets.select(*place, utc_day("sked_dep_time").alias("_day")).dropna().distinct()
+    days = by_day.join(wanted, [*place, "_day"], "full")
+    in_order = Window.partitionBy(*place).orderBy("_day")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    after = in_order.rowsBetween(1, Window.unboundedFollowing)
+    near = days.select(
+        *[F.col(c).alias(f"_{c}") for c in place], "_day", "_times",
+        F.last(F.array_max("_times"), ignorenulls=True).over(before).alias("_before"),
+        F.first(F.array_min("_times"), ignorenulls=True).over(after).alias("_after"))
+    at = F.unix_seconds("sked_dep_time")
+    gap = F.least(F.array_min(F.transform("_times", lambda t: F.abs(t - at))),
+                  at - F.col("_before"), F.col("_after") - at)
+    same_day = ((F.col("station") == F.col("_station")) & (F.col("platform") == F.col("_platform"))
+                & (utc_day("sked_dep_time") == F.col("_day")))
+    return tickets.join(near, same_day, "left").select(
+        *tickets.columns, (gap / F.lit(60.0)).alias("gap_min"))
+
+
+def unmatched_ticket_audit(calls: DataFrame, tickets: DataFrame, start: _dt.date = SERVICE_START,
+                           end: _dt.date = SERVICE_END) -> DataFrame:
+    """Tickets that meet no train call, so earn no refund, each with the likely reason.
+
+    ``reason`` is the first that applies: ``out of period``, ``incomplete`` (no
+    station, platform or departure), ``station text`` (a call differs only in the
+    case of its station or in spaces around it), ``platform`` (a call differs only
+    in its platform) and ``no call``.  ``gap_min`` is the distance in minutes to
+    the nearest call of the same station and platform, if the ticket is complete
+    and in the period.  Repeated tickets all stay; repeated calls change nothing.
+    """
+    def plain(station: str) -> Column:
+        return F.lower(F.trim(F.col(station)))
+
+    key = ["station", "platform", "sked_dep_time"]
+    known = filter_date_range(calls, "date", start, end).select(*key).dropna().distinct()
+    named = known.select(*[F.col(c).alias(f"_{c}") for c in key])
+    in_period = F.coalesce(F.col("date").between(F.lit(start), F.lit(end)), F.lit(False))
+    complete = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in key))
+    same_time = F.col("sked_dep_time") == F.col("_sked_dep_time")
+    same_platform = F.col("platform") == F.col("_platform")
+    same_station = F.col("station") == F.col("_station")
+
+    missed = tickets.join(named, same_station & same_platform & same_time & in_period, "left_anti")
+    other_text = named.select(plain("_station").alias("_plain"), "_platform", "_sked_dep_time",
+                              F.lit(True).alias("_text")).distinct()
+    other_platform = named.select("_station", "_sked_dep_time", F.lit(True).alias("_moved")).distinct()
+    reason = (F.when(~in_period, "out of period").when(~complete, "incomplete")
+              .when(F.col("_text"), "station text").when(F.col("_moved"), "platform")
+              .otherwise("no call"))
+    explained = (
+        missed.join(other_text, (plain("station") == F.col("_plain")) & same_platform & same_time, "left")
+        .select(*tickets.columns, "_text")
+        .join(other_platform, same_station & same_time, "left")
+        .select(*tickets.columns, reason.alias("reason")))
+    return _nearest_call_gap(known, explained).withColumn(
+        "gap_min", F.when(~F.col("reason").isin("out of period", "incomplete"), F.col("gap_min")))
+
+
 def refund_columns(policy: RefundPolicy = DEFAULT_POLICY) -> dict[str, Column]:
     """The refund parts as expressions over ``class``, ``price`` and the delays."""
     dep = F.when(
@@ -268,20 +336,19 @@ def run_refund_report_job(spark: SparkSession, trip_feeds_path: str, ticket_feed
     """The refund job for the service days ``[start, end]``.
 
     Writes the passenger refund report and the station weekday cross-tab as
-    JSON lines, both from the same matched pairs, which are persisted so the
-    feeds are read and joined once.  A re-run replaces both reports.
-    ``feeds_format`` is ``parquet`` or ``json``.  Returns the passenger report
-    as written.
+    JSON lines, both from the same matched pairs, which are checkpointed so the
+    feeds are read and joined once.  Documents of other days are skipped before
+    they are flattened.  A re-run replaces both reports.  ``feeds_format`` is
+    ``parquet`` or ``json``.  Returns the passenger report as written.
     """
-    trips = trip_records(read_trip_feeds(spark, trip_feeds_path, feeds_format))
-    tickets = ticket_records(read_ticket_feeds(spark, ticket_feeds_path, feeds_format))
-    pairs = priced_pairs(trips, tickets, start, end, policy).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_json(passenger_refund_report(pairs), passenger_out)
-        write_json(station_weekday_report(station_weekday_metrics(pairs)), station_out)
-    finally:
-        pairs.unpersist()
+    work_root(spark)
+    trip_docs = read_trip_feeds(spark, trip_feeds_path, feeds_format)
+    ticket_docs = read_ticket_feeds(spark, ticket_feeds_path, feeds_format)
+    trips = trip_records(documents_between(trip_docs, start, end))
+    tickets = ticket_records(documents_between(ticket_docs, start, end))
+    pairs = priced_pairs(trips, tickets, start, end, policy).checkpoint(eager=True)
+    write_json(passenger_refund_report(pairs), passenger_out)
+    write_json(station_weekday_report(station_weekday_metrics(pairs)), station_out)
     return read_passenger_report(spark, passenger_out)
 
 
@@ -421,3 +488,26 @@ def _report_cell_sql(day: str) -> str:
 STATION_WEEKDAY_REPORT_SQL = (
     "SELECT station, " + ", ".join(_report_cell_sql(d) for d in WEEKDAYS)
     + " FROM (" + STATION_WEEKDAY_METRICS_SQL + ") GROUP BY station")
+
+UNMATCHED_TICKET_AUDIT_SQL = """
+WITH c AS (SELECT DISTINCT station, platform, sked_dep_time FROM (""" + TRIP_RECORDS_SQL + """)
+           WHERE date BETWEEN DATE '2024-03-01' AND DATE '2024-07-31'),
+     u AS (SELECT *, coalesce(date BETWEEN DATE '2024-03-01' AND DATE '2024-07-31', false) AS due,
+                  station IS NULL OR platform IS NULL OR sked_dep_time IS NULL AS partial
+           FROM (""" + TICKET_RECORDS_SQL + """))
+SELECT date, user_id, full_name, station, platform, sked_dep_time, class, price,
+  CASE WHEN NOT due THEN 'out of period' WHEN partial THEN 'incomplete'
+       WHEN EXISTS (SELECT 1 FROM c WHERE lower(trim(c.station, ' ')) = lower(trim(u.station, ' '))
+                    AND c.platform = u.platform AND c.sked_dep_time = u.sked_dep_time)
+       THEN 'station text'
+       WHEN EXISTS (SELECT 1 FROM c WHERE c.station = u.station
+                    AND c.sked_dep_time = u.sked_dep_time) THEN 'platform'
+       ELSE 'no call' END AS reason,
+  CASE WHEN due AND NOT partial THEN
+    (SELECT min(abs(epoch(c.sked_dep_time) - epoch(u.sked_dep_time))) / 60.0 FROM c
+     WHERE c.station = u.station AND c.platform = u.platform) END AS gap_min
+FROM u
+WHERE NOT (due AND NOT partial AND EXISTS (
+  SELECT 1 FROM c WHERE c.station = u.station AND c.platform = u.platform
+  AND c.sked_dep_time = u.sked_dep_time))
+"""

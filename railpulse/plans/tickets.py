@@ -109,13 +109,13 @@ def lump_rare_stations(tickets: DataFrame, n: int = 5) -> DataFrame:
     return lump_rare_values(kept, "station", n)
 
 
-def service_day_spine(trips: DataFrame, seed: int = 42) -> DataFrame:
-    """One row per calendar day from the first to the last trip date.
+def service_day_spine(dates: DataFrame, seed: int = 42) -> DataFrame:
+    """One row per calendar day from the first to the last ``date``.
 
     ``rnd`` is a keyed hash of the day, so it is the same on every run and
     partitioning; ``row_id`` is the day number, unique and increasing.
     """
-    bounds = trips.agg(F.min("date").alias("start"), F.max("date").alias("end")).where(
+    bounds = dates.agg(F.min("date").alias("start"), F.max("date").alias("end")).where(
         F.col("start").isNotNull())
     days = date_spine(bounds, "start", "end")
     return days.select(

@@ -9,21 +9,23 @@ folder and return what they wrote.
 * Log issues: ``log_ingest``, ``distinct_log_rows``, ``issue_matches``,
   ``first_issue_times``, ``issue_bucket_numbers``, ``throttled_issue_events``,
   ``daily_issue_counts``, ``issue_accounts_daily``, ``daily_top_issues``,
-  ``persistent_issue_streaks``, ``persistent_issues``; jobs ``log_issue_job``,
+  ``persistent_issue_streaks``, ``persistent_issues``, ``account_incidents``,
+  ``unknown_issue_patterns``; jobs ``log_issue_job``,
   ``log_issue_job_rerun`` and ``log_issue_backfill``.
 * Delay refunds: ``trip_records``, ``ticket_records``, ``trip_delays``,
   ``ticket_trip_matches``, ``ticket_refunds``, ``passenger_refund_report``,
   ``refund_report_range``, ``report_column_rename``, ``station_weekday_metrics``,
   ``station_weekday_report``, ``station_weekday_report_discovered``,
-  ``station_punctuality``, ``refund_by_train``; job ``refund_report_job``.
+  ``station_punctuality``, ``refund_by_train``, ``unmatched_ticket_audit``; job
+  ``refund_report_job``.
 * Ticket and trip helpers: ``passenger_difference``,
   ``passenger_symmetric_difference``, ``ticket_price_quantiles``,
   ``ticket_price_quantiles_exact``, ``ticket_price_buckets``, ``top_stations``,
   ``lump_rare_stations``, ``service_day_spine``, ``priced_tickets``,
   ``class_revenue_pivot``, ``name_space_fill``.
 * Refund model: ``passenger_index``, ``trip_index``, ``refund_features``,
-  ``refund_model_fit``, ``refund_predictions``, ``refund_model_metrics``; job
-  ``refund_model_job``.
+  ``refund_model_fit``, ``refund_predictions``, ``refund_model_metrics``,
+  ``refund_model_holdout``; job ``refund_model_job``.
 
 Some functions run small jobs while they build their plan (size checks,
 checkpoints of statistics that the plan reads twice).
@@ -145,18 +147,24 @@ def log_issue_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- delay refunds -------------------------------------------------------------
 
 
+def _trip_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.read_trip_feeds(spark, table_path(tables_dir, "trip_feeds"))
+
+
+def _ticket_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.read_ticket_feeds(spark, table_path(tables_dir, "ticket_feeds"))
+
+
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.trip_records(feeds.read_trip_feeds(spark, table_path(tables_dir, "trip_feeds")))
+    return feeds.trip_records(_trip_docs(spark, tables_dir))
 
 
 def _tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.ticket_records(
-        feeds.read_ticket_feeds(spark, table_path(tables_dir, "ticket_feeds")))
+    return feeds.ticket_records(_ticket_docs(spark, tables_dir))
 
 
-def _pairs(spark: SparkSession, tables_dir: str, start=refunds.SERVICE_START,
-           end=refunds.SERVICE_END) -> DataFrame:
-    return refunds.priced_pairs(_trips(spark, tables_dir), _tickets(spark, tables_dir), start, end)
+def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refunds.priced_pairs(_trips(spark, tables_dir), _tickets(spark, tables_dir))
 
 
 def trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +204,12 @@ def station_weekday_report_discovered(spark: SparkSession, tables_dir: str) -> D
 
 
 def station_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refunds.station_punctuality(refunds.distinct_calls(_trips(spark, tables_dir)))
+    return refunds.station_punctuality(feeds.trip_calls(_trip_docs(spark, tables_dir)).distinct())
+
+
+def unmatched_ticket_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refunds.unmatched_ticket_audit(
+        feeds.trip_calls(_trip_docs(spark, tables_dir)), _tickets(spark, tables_dir))
 
 
 def refund_by_train(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +222,11 @@ REPORT_RANGE = (_dt.date(2024, 4, 1), _dt.date(2024, 4, 14))
 
 
 def refund_report_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refunds.passenger_refund_report(_pairs(spark, tables_dir, *REPORT_RANGE))
+    """The passenger report over the documents of two weeks alone."""
+    trip_docs = feeds.documents_between(_trip_docs(spark, tables_dir), *REPORT_RANGE)
+    ticket_docs = feeds.documents_between(_ticket_docs(spark, tables_dir), *REPORT_RANGE)
+    return refunds.passenger_refund_report(refunds.priced_pairs(
+        feeds.trip_records(trip_docs), feeds.ticket_records(ticket_docs), *REPORT_RANGE))
 
 
 def refund_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,7 +277,7 @@ def lump_rare_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def service_day_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tickets.service_day_spine(_trips(spark, tables_dir))
+    return tickets.service_day_spine(feeds.service_dates(_trip_docs(spark, tables_dir)))
 
 
 def priced_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,6 +320,10 @@ def refund_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.refund_model_metrics(passenger_refund_report(spark, tables_dir))
 
 
+def refund_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.refund_model_holdout(passenger_refund_report(spark, tables_dir))
+
+
 def refund_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The refund job, then the model fitted on the passenger report read back."""
     base = fresh_path(spark, "refund-model")

@@ -16,11 +16,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution with skew splitting even
 # where it adds a shuffle, UTC as the session zone, dynamic partition overwrite.
+# Spark itself removes a checkpoint once no DataFrame refers to it any more.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.mergeSchema": "false",

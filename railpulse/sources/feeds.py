@@ -85,6 +85,31 @@ def flatten_records(docs: DataFrame, array_col: str, keep: list[str]) -> DataFra
     return docs.select(*keep, F.explode(array_col).alias("_el")).select(*keep, "_el.*")
 
 
+def documents_between(docs: DataFrame, start, end) -> DataFrame:
+    """Feed documents whose day lies in ``[start, end]``; unreadable days drop out."""
+    return docs.where(parse_weekday_date("date").between(F.lit(start), F.lit(end)))
+
+
+def service_dates(docs: DataFrame) -> DataFrame:
+    """The ``date`` of every trip document that holds at least one call."""
+    return docs.where(F.size("trips") > 0).select(parse_weekday_date("date").alias("date"))
+
+
+def _typed_calls(docs: DataFrame, source_offset: str) -> DataFrame:
+    """Trip calls with typed fields, beside the texts they were read from."""
+    flat = flatten_records(docs, "trips", ["date"]).withColumnRenamed("date", "date_text")
+    times = [c for c in TRIP_FIELDS if c.endswith("_time")]
+    return flat.select(
+        "date_text", *[F.col(c).alias(f"_{c}_text") for c in times],
+        parse_weekday_date("date_text").alias("date"), "station", "platform", "train_no",
+        *[parse_weekday_time(c, source_offset).alias(c) for c in times])
+
+
+def trip_calls(docs: DataFrame, source_offset: str = TRIP_SOURCE_OFFSET) -> DataFrame:
+    """One typed row per trip call without an id, which needs no shuffle."""
+    return _typed_calls(docs, source_offset).select("date", *TRIP_FIELDS)
+
+
 def trip_records(docs: DataFrame, source_offset: str = TRIP_SOURCE_OFFSET) -> DataFrame:
     """One typed row per trip call with a stable trip id.
 
@@ -94,20 +119,7 @@ def trip_records(docs: DataFrame, source_offset: str = TRIP_SOURCE_OFFSET) -> Da
     document's date text and then the element's field texts, so identical
     calls get distinct ids that are the same on every run.
     """
-    flat = flatten_records(docs, "trips", ["date"]).withColumnRenamed("date", "date_text")
-    sked_dep = parse_weekday_time("sked_dep_time", source_offset)
-    typed = flat.select(
-        "date_text",
-        *[F.col(c).alias(f"_{c}_text") for c in TRIP_FIELDS if c.endswith("_time")],
-        parse_weekday_date("date_text").alias("date"),
-        "station",
-        "platform",
-        "train_no",
-        sked_dep.alias("sked_dep_time"),
-        parse_weekday_time("sked_arr_time", source_offset).alias("sked_arr_time"),
-        parse_weekday_time("act_dep_time", source_offset).alias("act_dep_time"),
-        parse_weekday_time("act_arr_time", source_offset).alias("act_arr_time"),
-    ).withColumn("_dep_utc", utc_text("sked_dep_time"))
+    typed = _typed_calls(docs, source_offset).withColumn("_dep_utc", utc_text("sked_dep_time"))
     # Hash-partitioning by the ticket join keys serves both the copy numbering
     # (its group holds those keys) and a later join with tickets on them, so
     # the calls are shuffled once.  The departure text is a function of the

@@ -1,3 +1,5 @@
+import hashlib
+
 import numpy as np
 import pytest
 
@@ -60,3 +62,28 @@ def test_indexes_match_duckdb(spark, small_tables, name):
     got = frames.spark_rows(getattr(queries, name)(spark, small_tables))
     expected = frames.duck_rows(frames.duck(small_tables), sql)
     assert frames.same_rows(got, expected), frames.diff(got, expected)
+
+
+def test_holdout_errors_match_closed_form(spark, small_tables):
+    report = queries.passenger_refund_report(spark, small_tables).toPandas().dropna()
+    held = report.user_id.map(lambda u: hashlib.md5(u.encode()).hexdigest()[0] in "012")
+    x, fit = [report.price, np.ones(len(report))], report[~held]
+    for c in ("trip_id", "user_id"):
+        counts = fit.groupby(c).size().reset_index(name="n").sort_values(["n", c], ascending=[False, True])
+        index = {v: float(i) for i, v in enumerate(counts[c])}
+        x.insert(0, report[c].map(lambda v: index.get(v, float(len(index)))))
+    x, y = np.column_stack(x), report[model.LABEL].to_numpy()
+    beta, *_ = np.linalg.lstsq(x[~held], y[~held], rcond=None)
+    expected = []
+    for part in (~held, held):
+        error = y[part] - x[part] @ beta
+        expected += [part.sum(), np.sqrt(np.mean(error ** 2)),
+                     1 - np.sum(error ** 2) / np.sum((y[part] - y[part].mean()) ** 2)]
+    got = queries.refund_model_holdout(spark, small_tables).first()
+    assert np.allclose(list(got), expected, rtol=1e-6)
+
+
+def test_holdout_without_fitted_passengers_has_no_errors(spark):
+    report = spark.createDataFrame([(None, "t", 1.0, 2.0), ("a", "t", float("nan"), 2.0)],
+                                   refunds.PASSENGER_REPORT_SCHEMA)
+    assert tuple(model.refund_model_holdout(report).first()) == (0, None, None, 0, None, None)

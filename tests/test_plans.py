@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from railpulse import queries
+from railpulse.plans import issues
 from railpulse.sources.readers import date_range_predicates, scan_parquet
 from railpulse.session import table_path
 
@@ -17,6 +18,7 @@ LAZY_QUERIES = [
     "service_day_spine", "priced_tickets", "class_revenue_pivot", "name_space_fill",
     "passenger_index", "trip_index", "refund_features", "ticket_price_quantiles_exact",
     "issue_accounts_daily", "station_punctuality", "refund_by_train",
+    "account_incidents", "unknown_issue_patterns", "unmatched_ticket_audit",
 ]
 
 
@@ -71,3 +73,16 @@ def test_date_range_predicates_cover_every_row_once(spark, small_tables):
             union = union.unionAll(piece)
         assert union.count() == total
         assert union.distinct().count() == keys.distinct().count()
+
+
+def test_service_days_need_no_trip_calls(spark, small_tables, capsys):
+    plan = plan_of(queries.service_day_spine(spark, small_tables), capsys)
+    assert "Generate explode(trips" not in plan and "REPARTITION" not in plan
+
+
+def test_matched_instants_shuffle_no_text(spark, small_tables, capsys):
+    logs = queries.log_ingest(spark, small_tables)
+    catalog = scan_parquet(spark, table_path(small_tables, "issue_catalog"))
+    plan = plan_of(issues.matched_instants(logs, catalog), capsys)
+    shuffled = plan.split(") Exchange\n")[-1].split("\n")[0]
+    assert "user_id" in shuffled and "logs" not in shuffled

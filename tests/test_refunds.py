@@ -149,6 +149,20 @@ def test_identical_calls_get_distinct_stable_ids_and_both_pair(spark):
     assert refunds.ticket_refunds(t, u).count() == 3
 
 
+def test_unmatched_tickets_name_their_reason_and_nearest_call(spark):
+    dep = dt.datetime(2024, 5, 6, 7, 0)
+    later = dep + dt.timedelta(days=3, minutes=30)
+    trips = [(day_text(dep.date()), [trip("Quay", 1, "9", dep, 0, 3), trip("Quay", 1, "9", later, 0, 3)])] * 2
+    cases = [("1", "Quay", 1, dep), ("2", " qUAY", 1, dep), ("3", "Quay", 2, dep), ("4", None, 1, dep),
+             ("5", "Quay", 1, dep + dt.timedelta(days=2)), ("6", "Quay", 1, dep + dt.timedelta(minutes=4))]
+    tickets = [(day_text(dep.date()), [ticket(u, "x", s, p, t, "ECONOM", 1.0) for u, s, p, t in cases]),
+               (day_text(dt.date(2023, 5, 6)), [ticket("7", "x", "Quay", 1, dep, "ECONOM", 1.0)])]
+    got = refunds.unmatched_ticket_audit(*frames_of(spark, trips, tickets)).collect()
+    assert sorted((r.user_id, r.reason, r.gap_min) for r in got) == [
+        ("2", "station text", None), ("3", "platform", None), ("4", "incomplete", None),
+        ("5", "no call", 24 * 60 + 30.0), ("6", "no call", 4.0), ("7", "out of period", None)]
+
+
 def test_documents_outside_the_period_are_skipped(spark):
     dep = dt.datetime(2024, 8, 2, 8, 0, 0)
     trips = [(day_text(dep.date()), [trip("C", 1, "5", dep, 0, 0)])]
@@ -169,6 +183,7 @@ ORACLES = {
     "refund_report_range": refunds.REFUND_REPORT_RANGE_SQL,
     "station_weekday_report": refunds.STATION_WEEKDAY_REPORT_SQL,
     "station_punctuality": refunds.STATION_PUNCTUALITY_SQL,
+    "unmatched_ticket_audit": refunds.UNMATCHED_TICKET_AUDIT_SQL,
     "refund_by_train": refunds.REFUND_BY_TRAIN_SQL,
 }
 
