@@ -11,7 +11,7 @@ folder and return what they wrote.
   ``daily_issue_counts``, ``issue_accounts_daily``, ``daily_top_issues``,
   ``persistent_issue_streaks``, ``persistent_issues``, ``account_incidents``,
   ``unknown_issue_patterns``; jobs ``log_issue_job``,
-  ``log_issue_job_rerun`` and ``log_issue_backfill``.
+  ``log_issue_job_rerun``, ``log_issue_backfill`` and ``log_issue_daily_incremental``.
 * Delay refunds: ``trip_records``, ``ticket_records``, ``trip_delays``,
   ``ticket_trip_matches``, ``ticket_refunds``, ``passenger_refund_report``,
   ``refund_report_range``, ``report_column_rename``, ``station_weekday_metrics``,
@@ -36,12 +36,15 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from railpulse.functions.time import utc_day
 from railpulse.operators.tables import rename_columns
 from railpulse.plans import issues, model, refunds, tickets
 from railpulse.session import fresh_path, table_path
 from railpulse.sources import feeds
 from railpulse.sources.logs import distinct_logs, read_catalog, read_logs
+from railpulse.streaming.issues import run_log_delivery
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,6 +147,23 @@ def log_issue_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return issues.read_daily_dataset(spark, daily_path)
 
 
+LATE_DAY = _dt.date(2024, 4, 10)
+NEW_FROM = _dt.date(2024, 6, 28)
+
+
+def log_issue_daily_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log job over two deliveries: most of the log, then its last days together
+    with a day that arrived late; returns the daily dataset."""
+    base = fresh_path(spark, "log-deliveries")
+    logs, catalog = _logs(spark, tables_dir), _catalog(spark, tables_dir)
+    second = F.coalesce((utc_day("dt") == F.lit(LATE_DAY)) | (utc_day("dt") >= F.lit(NEW_FROM)),
+                        F.lit(False))
+    for delivery, lines in enumerate([logs.where(~second), logs.where(second)]):
+        daily = run_log_delivery(spark, lines, catalog, f"{base}/state", f"{base}/daily",
+                                 f"{base}/critical", delivery)
+    return daily
+
+
 # -- delay refunds -------------------------------------------------------------
 
 

@@ -28,12 +28,12 @@ def write_partitioned(df: DataFrame, path: str, by: str, files: int | None = Non
      .partitionBy(by).parquet(path))
 
 
-def overwrite_partitions(df: DataFrame, path: str, by: str) -> None:
-    """Replaces only the ``by`` values present in ``df``; other folders stay.
+def overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
+    """Replaces only the partitions (values of ``by``) present in ``df``; other folders stay.
 
     Rows whose ``by`` is null go to Spark's default-partition folder, which is
     replaced in the same way when the new rows contain nulls.
     """
-    (df.repartition(by).write.mode("overwrite")
+    (df.repartition(*by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(by).parquet(path))
+     .partitionBy(*by).parquet(path))

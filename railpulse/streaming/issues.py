@@ -8,13 +8,16 @@ The stream keeps its state in tables below ``state_dir``:
 * ``matches/part=<k>/batch_id=<n>``: every match, collapsed to one row per
   account, issue and instant (only the smallest text of an instant can
   ever be kept), split into parts by a hash of (account, issue);
-* ``anchors/batch_id=<n>``: each (account, issue) with its anchor ``t0``
-  after batch ``n``, one row per key;
-* ``kept/dt_trunc=<day>``: the kept match of every interval, by UTC day.
+* ``anchors/batch_id=<n>``: the (account, issue) pairs that batch ``n`` met
+  first or moved, with their anchor ``t0``.  Anchors only move earlier, so a
+  key's anchor is its least ``t0`` over all batches;
+* ``kept/dt_trunc=<day>/part=<k>``: the kept match of every interval, by UTC
+  day and part.  An account keeps at most one match per issue and interval, so
+  no account can fill a folder.
 
 The daily counts are written as one small snapshot per batch,
 ``<daily_dir>/batch_id=<n>``: the touched days recounted, the other days
-carried over from the snapshot before.
+carried over from the snapshot before.  Readers take the newest finished one.
 
 Each micro-batch sorts its keys into three kinds.  For keys whose anchor
 does not move, the new lines fall into the existing intervals and each
@@ -22,9 +25,9 @@ touched interval keeps the smaller of its old kept match and the new
 candidates.  Keys whose anchor moves earlier are recounted from their own
 history, read from the parts that hold them, skipping files older than
 the earliest new anchor.  New keys are counted from the
-batch.  Only the days these intervals touch are rewritten (by dynamic
-partition overwrite) and recounted, so the work of a
-batch follows the days and keys it touches rather than the whole history.
+batch.  Only the days and parts these intervals touch are rewritten (by
+dynamic partition overwrite), so the work of a batch follows the days and
+keys it touches rather than the whole history.
 Lines are late by days at most, so the touched days are recent.  Replaying
 a batch reads the anchors of the batch before it and takes minima again, so
 nothing is lost or counted twice.
@@ -41,23 +44,27 @@ from railpulse.operators.events import match_issues
 from railpulse.plans.issues import THROTTLE_SECONDS, persistent_issues
 from railpulse.session import partition_values, path_exists, work_root
 from railpulse.sources.logs import RAW_LOG_SCHEMA, parse_log_times
-from railpulse.sources.sinks import overwrite_partitions
+from railpulse.sources.sinks import overwrite_partitions, write_parquet
 
 KEY = ["user_id", "issue_name"]
-STATE_PARTS = 64
+STATE_PARTS = 16
 STORE_SCHEMA = ("user_id bigint, issue_name string, dt timestamp, logs string, "
                 "num_occurrence int, part int, batch_id bigint")
-ANCHOR_SCHEMA = "user_id bigint, issue_name string, part int, t0 timestamp"
+ANCHOR_SCHEMA = "user_id bigint, issue_name string, t0 timestamp, batch_id bigint"
 KEPT_SCHEMA = ("user_id bigint, issue_name string, bucket int, dt timestamp, logs string, "
-               "num_occurrence int, dt_trunc date")
+               "num_occurrence int, dt_trunc date, part int")
 DAILY_SNAPSHOT_SCHEMA = "issue_name string, dt_trunc date, sum bigint"
 KEPT_COLUMNS = ["user_id", "issue_name", "bucket", "dt", "logs", "num_occurrence"]
 
 
-def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw log files as a stream under the declared schema, oldest files first."""
+def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1,
+                    names: str = "*") -> DataFrame:
+    """Raw log files as a stream under the declared schema, oldest files first.
+
+    Only files whose name fits the glob ``names`` are taken.
+    """
     return (spark.readStream.schema(RAW_LOG_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", names)
             .parquet(source_dir))
 
 
@@ -135,13 +142,13 @@ class IssueStreamState:
     def kept_dir(self) -> str:
         return f"{self.state_dir}/kept"
 
-    def _previous_anchors(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        earlier = [int(v) for v in partition_values(spark, self.anchors_dir, "batch_id")
-                   if int(v) < batch_id]
-        if not earlier:
-            return spark.createDataFrame([], ANCHOR_SCHEMA)
-        return spark.read.schema(ANCHOR_SCHEMA).parquet(
-            f"{self.anchors_dir}/batch_id={max(earlier)}")
+    def _anchors_before(self, spark: SparkSession, batch_id: int, keys: DataFrame) -> DataFrame:
+        """The anchors that ``keys`` had before the batch; a key not yet met has no row."""
+        if not path_exists(spark, self.anchors_dir):
+            return spark.createDataFrame([], ANCHOR_SCHEMA).drop("batch_id")
+        stored = spark.read.schema(ANCHOR_SCHEMA).parquet(self.anchors_dir)
+        return (stored.where(F.col("batch_id") < batch_id).join(keys, KEY, "left_semi")
+                .groupBy(*KEY).agg(F.min("t0").alias("t0")))
 
     def _kept_on(self, spark: SparkSession, days: list) -> DataFrame:
         if not path_exists(spark, self.kept_dir):
@@ -157,24 +164,24 @@ class IssueStreamState:
                 .checkpoint(eager=True))
         if rows.isEmpty():
             return
-        # Dynamic overwrite replaces exactly this batch's folders on a replay.
-        (rows.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("dt")
+        # Dynamic overwrite replaces exactly this batch's folders on a replay.  Ranges
+        # give each part few files and split the part of a busy key by time.
+        (rows.withColumn("batch_id", F.lit(batch_id))
+         .repartitionByRange("part", "dt").sortWithinPartitions("part", "dt")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("part", "batch_id").parquet(self.matches_dir))
 
-        # Classify the batch's keys against the anchors of the previous batch.
-        previous = self._previous_anchors(spark, batch_id).withColumn("_seen", F.lit(True))
-        firsts = rows.groupBy(*KEY, "part").agg(F.min("dt").alias("_bmin"))
-        keys = firsts.join(previous.drop("part"), KEY, "left")
-        moved = (F.col("_seen").isNotNull() & F.col("_bmin").isNotNull()
+        # Classify the batch's keys against their anchors before it.
+        firsts = rows.groupBy(*KEY, "part").agg(F.min("dt").alias("_bmin")).checkpoint(eager=True)
+        previous = self._anchors_before(spark, batch_id, firsts).withColumn("_seen", F.lit(True))
+        moved = (F.col("_bmin").isNotNull()
                  & (F.col("t0").isNull() | (F.col("_bmin") < F.col("t0"))))
-        keys = keys.withColumn("_kind", F.when(F.col("_seen").isNull(), "new")
-                               .when(moved, "moved").otherwise("same")) \
-                   .withColumn("_t0", F.least("t0", "_bmin")).checkpoint(eager=True)
-        anchors = (previous.drop("_seen").unionByName(
-            firsts.select(*KEY, "part", F.col("_bmin").alias("t0")))
-            .groupBy(*KEY, "part").agg(F.min("t0").alias("t0")))
-        anchors.write.mode("overwrite").parquet(f"{self.anchors_dir}/batch_id={batch_id}")
+        keys = (firsts.join(previous, KEY, "left")
+                .withColumn("_kind", F.when(F.col("_seen").isNull(), "new")
+                            .when(moved, "moved").otherwise("same"))
+                .withColumn("_t0", F.least("t0", "_bmin")).checkpoint(eager=True))
+        (keys.where(F.col("_kind") != "same").select(*KEY, F.col("_t0").alias("t0"))
+         .write.mode("overwrite").parquet(f"{self.anchors_dir}/batch_id={batch_id}"))
 
         # Keys whose anchor stays: candidates for the touched intervals.
         same = keys.where(F.col("_kind") == "same").select(*KEY, "t0")
@@ -182,21 +189,23 @@ class IssueStreamState:
         touched = (candidates.join(same, KEY).select(
             *KEY, "bucket",
             (F.unix_seconds("t0") + F.col("bucket") * F.lit(seconds)).alias("_start")))
-        touched_days = touched.select(_day_of_second(F.col("_start")).alias("d")).unionByName(
-            touched.select(_day_of_second(F.col("_start") + F.lit(seconds - 1)).alias("d")))
+        part = key_part(self.parts).alias("part")
+        touched_cells = touched.select(_day_of_second(F.col("_start")).alias("d"), part).unionByName(
+            touched.select(_day_of_second(F.col("_start") + F.lit(seconds - 1)).alias("d"), part))
 
         # Keys whose anchor moves: recount from their whole history.
         moved_keys = (keys.where(F.col("_kind") == "moved")
                       .select(*KEY, "part", F.col("_t0").alias("t0")))
-        moved_parts = moved_keys.groupBy("part").agg(F.min("t0").alias("t0")).collect()
+        moved_parts = moved_keys.groupBy("part").agg(
+            F.min(F.unix_micros("t0")).alias("since")).collect()
         if moved_parts:
             # Every row of a key lies at or after its anchor (or has no time), so only
             # the moved keys' parts are listed, and the time filter reaches the Parquet
             # reader, whose min/max statistics skip files older than the earliest anchor.
-            since = min((r.t0 for r in moved_parts if r.t0 is not None), default=None)
+            since = min((r.since for r in moved_parts if r.since is not None), default=None)
             recent = F.col("dt").isNull()
             if since is not None:
-                recent = recent | (F.col("dt") >= F.lit(since))
+                recent = recent | (F.col("dt") >= F.timestamp_micros(F.lit(since)))
             history = (spark.read.option("basePath", self.matches_dir).schema(STORE_SCHEMA)
                        .parquet(*[f"{self.matches_dir}/part={r.part}" for r in moved_parts])
                        .where(recent).drop("batch_id", "part")
@@ -205,18 +214,23 @@ class IssueStreamState:
             history = spark.createDataFrame([], "user_id bigint, issue_name string, dt timestamp, "
                                                 "logs string, num_occurrence int, t0 timestamp")
         recounted = _kept_from(history, seconds)
-        history_days = history.select(utc_day("dt").alias("d"))
+        history_cells = history.select(utc_day("dt").alias("d"), part)
 
         # New keys: counted from the batch alone.
         new_keys = keys.where(F.col("_kind") == "new").select(*KEY, F.col("_t0").alias("t0"))
         fresh = _kept_from(rows.join(new_keys, KEY), seconds)
-        fresh_days = fresh.select(utc_day("dt").alias("d"))
+        fresh_cells = fresh.select(utc_day("dt").alias("d"), part)
 
-        days = [r.d for r in touched_days.unionByName(history_days).unionByName(fresh_days)
-                .distinct().collect()]
-        if not days:
+        cells = [(r.d, r.part) for r in touched_cells.unionByName(history_cells)
+                 .unionByName(fresh_cells).distinct().collect()]
+        if not cells:
             return
-        old = self._kept_on(spark, days)
+        days = list({d for d, _ in cells})
+        # One row per touched day and part: a bounded broadcast.
+        cell = spark.createDataFrame(cells, "_day date, _part int")
+        old = self._kept_on(spark, days).join(
+            F.broadcast(cell), F.col("dt_trunc").eqNullSafe(F.col("_day"))
+            & (F.col("part") == F.col("_part")), "left_semi")
         replaced_keys = keys.where(F.col("_kind") != "same").select(*KEY)
         kept_old = old.join(replaced_keys, KEY, "left_anti")
         in_touched = _null_safe(kept_old, touched, [*KEY, "bucket"])
@@ -225,34 +239,31 @@ class IssueStreamState:
             kept_old.join(touched, in_touched, "left_semi").select(*KEPT_COLUMNS)
             .unionByName(candidates))
         content = (unchanged.select(*KEPT_COLUMNS).unionByName(merged).unionByName(recounted)
-                   .unionByName(fresh).withColumn("dt_trunc", utc_day("dt")))
-        # One empty marker row per touched day, so a day left without rows is rewritten too.
-        markers = spark.createDataFrame([(d,) for d in days], "dt_trunc date")
-        for c, t in [("user_id", "bigint"), ("issue_name", "string"), ("bucket", "int"),
-                     ("dt", "timestamp"), ("logs", "string"), ("num_occurrence", "int")]:
-            markers = markers.withColumn(c, F.lit(None).cast(t))
-        content = content.unionByName(markers).checkpoint(eager=True)
-        overwrite_partitions(content, self.kept_dir, "dt_trunc")
-
-        touched_daily = (content.where(F.col("user_id").isNotNull())
-                         .groupBy("issue_name", "dt_trunc")
+                   .unionByName(fresh).withColumn("dt_trunc", utc_day("dt"))
+                   .withColumn("part", part))
+        # One empty marker row per touched folder, so one left without rows is rewritten too.
+        markers = cell.select(F.col("_day").alias("dt_trunc"), F.col("_part").alias("part"))
+        # The content is read from the folders it replaces, so it is stored first.
+        content = content.unionByName(markers, allowMissingColumns=True).checkpoint(eager=True)
+        overwrite_partitions(content, self.kept_dir, "dt_trunc", "part")
+
+        touched_daily = (self._kept_on(spark, days).groupBy("issue_name", "dt_trunc")
                          .agg(F.sum("num_occurrence").cast("bigint").alias("sum")))
-        untouched = self._previous_daily(spark, batch_id).where(~_in_days("dt_trunc", days))
+        untouched = latest_daily(spark, self.daily_dir, before=batch_id).where(
+            ~_in_days("dt_trunc", days))
         (untouched.unionByName(touched_daily).coalesce(1).write.mode("overwrite")
          .parquet(f"{self.daily_dir}/batch_id={batch_id}"))
 
-    def _previous_daily(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return latest_daily(spark, self.daily_dir, before=batch_id)
-
 
 def latest_daily(spark: SparkSession, daily_dir: str, before: int | None = None) -> DataFrame:
-    """The newest daily snapshot (of a batch before ``before``, if given)."""
-    versions = [int(v) for v in partition_values(spark, daily_dir, "batch_id")
-                if before is None or int(v) < before]
-    if not versions:
-        return spark.createDataFrame([], DAILY_SNAPSHOT_SCHEMA)
-    return spark.read.schema(DAILY_SNAPSHOT_SCHEMA).parquet(
-        f"{daily_dir}/batch_id={max(versions)}")
+    """The newest finished daily snapshot (of a batch before ``before``, if given)."""
+    versions = sorted((int(v) for v in partition_values(spark, daily_dir, "batch_id")
+                       if before is None or int(v) < before), reverse=True)
+    for version in versions:
+        path = f"{daily_dir}/batch_id={version}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return spark.read.schema(DAILY_SNAPSHOT_SCHEMA).parquet(path)
+    return spark.createDataFrame([], DAILY_SNAPSHOT_SCHEMA)
 
 
 def start_issue_count_stream(spark: SparkSession, raw_logs: DataFrame, catalog: DataFrame,
@@ -262,8 +273,8 @@ def start_issue_count_stream(spark: SparkSession, raw_logs: DataFrame, catalog:
     """Starts the stream: match each micro-batch against the static catalog
     (broadcast after its size check) and fold it into the state tables.
 
-    Only small lists reach the driver: the touched days and the state parts
-    of keys whose anchor moved (at most ``parts``).
+    Only small lists reach the driver: the touched days by part, and the state
+    parts of keys whose anchor moved.
     """
     state = IssueStreamState(state_dir, daily_dir, parts, seconds)
     matches = match_issues(parse_log_times(raw_logs), catalog)
@@ -281,3 +292,17 @@ def current_issue_counts(spark: SparkSession, daily_dir: str) -> DataFrame:
 def current_persistent_issues(spark: SparkSession, daily_dir: str) -> DataFrame:
     """Issues persisting in the daily top three, from the current daily dataset."""
     return persistent_issues(current_issue_counts(spark, daily_dir))
+
+
+def run_log_delivery(spark: SparkSession, logs: DataFrame, catalog: DataFrame, state_dir: str,
+                     daily_dir: str, critical_path: str, delivery: int) -> DataFrame:
+    """Folds one delivery of typed log lines into the stored state, as the daily log job.
+
+    ``delivery`` numbers the deliveries upwards; running one again changes nothing.
+    Only accounts with new lines are recounted and only the days they can change
+    rewritten.  The issues persisting over the whole daily dataset then replace
+    ``critical_path``.  Returns the daily dataset.
+    """
+    IssueStreamState(state_dir, daily_dir).process(match_issues(logs, catalog), delivery)
+    write_parquet(current_persistent_issues(spark, daily_dir), critical_path)
+    return current_issue_counts(spark, daily_dir)

@@ -93,3 +93,20 @@ def test_replayed_station_batch_is_not_counted_twice(spark, small_tables):
     store(second, 1)
     got = frames.spark_rows(refund_stream.current_station_metrics(spark, f"{base}/partials"))
     assert frames.same_rows(got, frames.spark_rows(queries.station_weekday_metrics(spark, small_tables)))
+
+
+def test_readers_skip_an_unfinished_snapshot(spark):
+    base = fresh_path(spark, "test-snapshots")
+    day = dt.date(2024, 1, 1)
+    for batch, total in [(0, 1), (1, 2)]:
+        spark.createDataFrame([("X", day, total)], issue_stream.DAILY_SNAPSHOT_SCHEMA).write.option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", str(batch == 0).lower()).parquet(
+            f"{base}/batch_id={batch}")
+    assert [r["sum"] for r in issue_stream.current_issue_counts(spark, base).collect()] == [1]
+
+
+def test_deliveries_in_any_division_equal_a_full_count(spark, data_root):
+    tables = f"{data_root}/odd"
+    expected = frames.spark_rows(queries.daily_issue_counts(spark, tables))
+    got = frames.spark_rows(queries.log_issue_daily_incremental(spark, tables))
+    assert frames.same_rows(got, expected), frames.diff(got, expected)
