@@ -47,7 +47,8 @@ from railpulse.sources.logs import RAW_LOG_SCHEMA, parse_log_times
 from railpulse.sources.sinks import overwrite_partitions, write_parquet
 
 KEY = ["user_id", "issue_name"]
-STATE_PARTS = 16
+# A day of kept matches is split into so many folders; raise it with the size of a day.
+STATE_PARTS = 4
 STORE_SCHEMA = ("user_id bigint, issue_name string, dt timestamp, logs string, "
                 "num_occurrence int, part int, batch_id bigint")
 ANCHOR_SCHEMA = "user_id bigint, issue_name string, t0 timestamp, batch_id bigint"

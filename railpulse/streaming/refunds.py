@@ -30,11 +30,14 @@ from railpulse.sources.readers import scan_parquet
 from railpulse.sources.sinks import write_parquet
 
 
-def read_ticket_stream(spark: SparkSession, source_dir: str,
-                       files_per_batch: int = 1) -> DataFrame:
-    """Ticket feed documents as a stream under the declared nested schema."""
+def read_ticket_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1,
+                       names: str = "*") -> DataFrame:
+    """Ticket feed documents as a stream under the declared nested schema.
+
+    Only files whose name fits the glob ``names`` are taken.
+    """
     return (spark.readStream.schema(TICKET_FEED_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", names)
             .parquet(source_dir))
 
 
