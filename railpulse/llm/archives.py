@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import itertools
 import struct
 import uuid
 import zipfile
@@ -60,7 +61,7 @@ def _record(page: str, url: str | None, payload: bytes, original: str | None, da
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def _write_archive(folder: str, records: Iterator[bytes]) -> dict:
+def _write_archive(folder: str, records: Iterator[bytes], archive_bytes: int) -> dict:
     """Writes records until the archive is full or they end; returns its name and count."""
     system, path = arrow_fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
@@ -73,7 +74,7 @@ def _write_archive(folder: str, records: Iterator[bytes]) -> dict:
                 member.write(packed)
                 index.append(f"{size},{len(packed)}\n")
                 size += len(packed)
-                if size >= ARCHIVE_BYTES:
+                if size >= archive_bytes:
                     break
         archive.writestr(zipfile.ZipInfo(INDEX), "".join(index))
     return {"archive": [f"{folder}/{name}"], "records": [len(index)]}
@@ -94,10 +95,11 @@ def find_revisits(pages: DataFrame, least_bytes: int = 1000, id_col: str = "page
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url: str = "url",
-                   payload: str = "html") -> DataFrame:
+                   payload: str = "html", archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Writes one record per page below ``folder``; returns ``(archive, records)`` per file.
 
-    A null payload is empty.  The result is checkpointed, and only files it names
+    An archive is full once its records take ``archive_bytes``; the next page starts
+    another.  A null payload is empty.  The result is checkpointed, and only files it names
     count: what a lost or repeated task left behind is never read.
     """
     work_root(pages.sparkSession)
@@ -112,10 +114,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url:
         records = (_record(*(value.as_py() for value in row), date)
                    for batch in batches for row in zip(*batch.columns, strict=True))
         for first in records:
-            def rest(first: bytes = first) -> Iterator[bytes]:
-                yield first
-                yield from records
-            yield pa.RecordBatch.from_pydict(_write_archive(folder, rest()))
+            # A chain leaves the records open for the next archive; a generator would close them.
+            rest = itertools.chain([first], records)
+            yield pa.RecordBatch.from_pydict(_write_archive(folder, rest, archive_bytes))
 
     tb.share_package(pages)
     return rows.mapInArrow(write, "archive string, records long").checkpoint()

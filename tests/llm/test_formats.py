@@ -49,14 +49,14 @@ def test_contexts_reveal_unknown_identifiers(texts):
     assert found[12].known == [] and found[13].spans == []
 
 
-def test_archives_round_trip(spark, monkeypatch):
-    monkeypatch.setattr(archives, "ARCHIVE_BYTES", 2000)
+def test_archives_round_trip(spark):
     big, other = "<p>é</p>" * 200, "<b>\r\n\r\n</b>" * 150
     rows = [(1, "http://a/\n", big), (2, None, big), (3, "u", "small"), (4, "u", "small"),
             (5, "u", None), (6, "u", other), (7, "u", big), (8, "u", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
-    written = archives.write_archives(pages, fresh_path(spark, "archives"))
-    assert sum(r.records for r in written.collect()) == len(rows)
+    written = archives.write_archives(pages, fresh_path(spark, "archives"), archive_bytes=800)
+    counts = [r.records for r in written.collect()]
+    assert sum(counts) == len(rows) and len(counts) > 2 and max(counts) > 1
     found = {int(r.page): r for r in archives.read_archives(written).collect()}
     for page, _, html in rows:
         record, payload = found[page], (html or "").encode()
