@@ -4,6 +4,11 @@ The model is a trie of byte contexts with the counts of what followed them in
 the training texts.  A byte is predicted from its longest known context.  If it
 never followed that context, the context's escape probability is paid and the
 next shorter one is asked, without the bytes that the longer one had ruled out.
+
+Every string of the training texts counts, however rare.  The trie grows with
+them, so it is cut by the three bytes before the predicted one: what a string's
+probability depends on lies in its own part or is shorter, and the strings of up
+to three bytes are few enough for every task.
 """
 
 from __future__ import annotations
@@ -19,8 +24,11 @@ from railpulse.llm import textbytes as tb
 from railpulse.session import work_root
 
 ORDER = 4
-# A string of bytes or a word is in the broadcast part if it is at least this share of all
-# counted, so that part has at most the inverse number of entries per length.
+# Strings of so many bytes are at most 2**24, whatever the texts: every part of the trie has all.
+SHORT = 3
+PART_STRINGS = 1 << 20
+# A string of bytes or a word is broadcast if it is at least this share of all counted, so
+# at most the inverse number of them are.  All others are joined.
 LEAST_SHARE = 1 / (1 << 20)
 LEAST_WORD_SHARE = 1 / (1 << 17)
 
@@ -76,21 +84,8 @@ class PartialMatchModel:
                 self.ruled_out.append(np.bincount(group, shorter, len(contexts)))
             else:
                 self.ruled_out.append(np.zeros(len(contexts)))
-        self._fill_table()
-
-    def _fill_table(self) -> None:
-        """Hash table of the longest strings; what a clash leaves out is looked up in full."""
-        known = self.strings[-1]
-        bits = max(10, int(4 * len(known)).bit_length())
-        self.shift = np.uint64(64 - bits)
-        self.keys = np.full(1 << bits, _NONE)
-        self.values = np.zeros(1 << bits, np.float32)
-        place = (known * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
-        by_count = np.argsort(self.counts[-1], kind="stable")
-        self.keys[place[by_count]] = known[by_count]
-        self.values[place[by_count]] = self._look_up(known)[by_count]
 
-    def _look_up(self, strings: np.ndarray) -> np.ndarray:
+    def log10_probabilities(self, strings: np.ndarray) -> np.ndarray:
         """log10 probability of each string's last byte after the others."""
         result = np.zeros(len(strings))
         open_ = np.arange(len(strings))
@@ -117,14 +112,35 @@ class PartialMatchModel:
         result[open_] -= np.log10(256 - seen) if seen < 256 else 0
         return result
 
-    def log10_probabilities(self, strings: np.ndarray) -> np.ndarray:
-        place = (strings * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
-        result = self.values[place].astype(float)
-        missed = np.flatnonzero(self.keys[place] != strings)
-        if len(missed):
-            different, which = np.unique(strings[missed], return_inverse=True)
-            result[missed] = self._look_up(different)[which]
-        return result
+
+class StringTable:
+    """Values of some strings in a hash table; what a clash leaves out is searched for."""
+
+    def __init__(self, strings: np.ndarray, values: np.ndarray, counts: np.ndarray) -> None:
+        order = np.argsort(strings)
+        self.known, self.known_values = strings[order], values[order]
+        bits = max(10, int(4 * len(strings)).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.keys = np.full(1 << bits, _NONE)
+        self.values = np.zeros(1 << bits, np.float32)
+        by_count = np.argsort(counts, kind="stable")
+        place = self._places(strings[by_count])
+        self.keys[place], self.values[place] = strings[by_count], values[by_count]
+
+    def _places(self, strings: np.ndarray) -> np.ndarray:
+        return (strings * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def find(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each string, 0 if missing, and whether it is there."""
+        place = self._places(strings)
+        found = self.keys[place] == strings
+        result = np.where(found, self.values[place], 0).astype(float)
+        missed = np.flatnonzero(~found)
+        if len(missed) and len(self.known):
+            at = _find(self.known, strings[missed])
+            result[missed] = np.where(at >= 0, self.known_values[at], 0)
+            found[missed] = at >= 0
+        return result, found
 
 
 def _total(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -156,19 +172,78 @@ def count_strings(texts: DataFrame, text: str = "text", order: int = ORDER) -> D
             .groupBy("kind", "value").agg(F.sum("n").alias("n")))
 
 
-def fit_partial_matches(counts: DataFrame, order: int = ORDER,
-                        least_share: float = LEAST_SHARE) -> PartialMatchModel:
-    """The trie from counts of ``order + 1`` byte strings; rare strings are left to escapes."""
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    shorter = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("k"), F.col("value").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1))
-                 .alias("string")) for k in range(order + 1)]))
-    kept = (counts.select(shorter.alias("s"), "n").groupBy("s.k", "s.string")
-            .agg(F.sum("n").alias("n")).where(F.col("n") >= least_share * total)
-            .toPandas().sort_values("string"))
-    levels = [kept[kept.k == k] for k in range(order + 1)]
-    return PartialMatchModel([level.string.to_numpy(np.uint64) for level in levels],
-                             [level.n.to_numpy(float) for level in levels])
+def find_strings(texts: DataFrame, text: str = "text", order: int = ORDER) -> DataFrame:
+    """``(value)``: the byte strings of the texts, each at least once."""
+
+    def find(batch: pa.RecordBatch) -> Iterator[dict]:
+        parts = [np.unique(_byte_strings(chunk, order)[0]) for chunk in tb.chunks(batch.column(0))]
+        if parts:
+            yield {"value": np.unique(np.concatenate(parts)).view(np.int64)}
+
+    return tb.map_batches(texts.select(text), "value long", find)
+
+
+def _shorter(strings: np.ndarray, counts: np.ndarray, sizes: range) -> list[tuple]:
+    """Counts of the last bytes of strings, for each number of bytes."""
+    return [_total([(_low_bytes(strings, size), counts)]) for size in sizes]
+
+
+def _parts(batches: Iterator[pa.RecordBatch], group_bits: np.uint64) -> Iterator[np.ndarray]:
+    """Joins sorted ``(value, n)`` batches to parts that end where a context's strings end."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        size += batch.num_rows
+        if size >= PART_STRINGS:
+            rows = np.concatenate(held, axis=1)
+            groups = rows[0].view(np.uint64) & group_bits
+            end = int(np.flatnonzero(groups != groups[-1]).max(initial=-1)) + 1
+            if end:
+                yield rows[:, :end]
+            held, size = [rows[:, end:]], rows.shape[1] - end
+    if size:
+        yield np.concatenate(held, axis=1)
+
+
+def string_probabilities(counts: DataFrame, asked: DataFrame, order: int = ORDER) -> DataFrame:
+    """``(value, n, log)`` of every string that is counted or asked for.
+
+    ``counts`` holds ``(value, n)`` of the training texts' strings of ``order + 1``
+    bytes, ``asked`` further values.  ``log`` is the log10 probability of a string's
+    last byte after the others; ``n`` is 0 if training never had it.
+    """
+    size = min(SHORT, order + 1)
+    short = (counts.groupBy(F.col("value").bitwiseAND(F.lit((1 << 8 * size) - 1)).alias("value"))
+             .agg(F.sum("n").alias("n")).toPandas())
+    known = _shorter(short.value.to_numpy(np.int64).view(np.uint64), short.n.to_numpy(np.int64),
+                     range(1, size + 1))
+    shared = counts.sparkSession.sparkContext.broadcast(known)
+    group_bits = ((1 << 8 * SHORT) - 1) << 8
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for values, n in _parts(batches, np.uint64(group_bits)):
+            strings = values.view(np.uint64)
+            levels = shared.value + _shorter(strings[n > 0], n[n > 0], range(SHORT + 1, order + 2))
+            model = PartialMatchModel([level[0] for level in levels],
+                                      [level[1].astype(float) for level in levels])
+            yield pa.RecordBatch.from_pydict(
+                {"value": values, "n": n, "log": model.log10_probabilities(strings)})
+
+    tb.share_package(counts)
+    group = F.col("value").bitwiseAND(F.lit(group_bits))
+    return (counts.select("value", "n")
+            .unionByName(asked.select("value", F.lit(0).cast("long").alias("n")))
+            .groupBy("value").agg(F.sum("n").alias("n"))
+            .repartition(group).sortWithinPartitions(group)
+            .mapInArrow(look_up, "value long, n long, log double"))
+
+
+def _per_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's different values: the row, the value and how often the row has it."""
+    different, which = np.unique(values, return_inverse=True)
+    size = max(1, len(different))
+    pairs, n = np.unique(rows * size + which, return_counts=True)
+    return pairs // size, different[pairs % size], n
 
 
 def score_documents(documents: DataFrame, training: DataFrame, id_col: str = "doc_id",
@@ -179,12 +254,17 @@ def score_documents(documents: DataFrame, training: DataFrame, id_col: str = "do
     ``train_tokens`` all training tokens.  ``base_score`` is the log10 probability
     by word counts plus one; ``score`` is that of the partial-match model for the
     text's bytes, ASCII letters lower-cased, and its end.  Null is an empty text.
-    Words are counted in the whole corpus: frequent ones are broadcast, which
-    their share of all tokens bounds, and all others are joined.
+    Words and byte strings are counted in the whole corpus: frequent ones are
+    broadcast, which their share of all bounds, and all others are joined.
     """
     work_root(documents.sparkSession)
     counts = count_strings(training, text, order).checkpoint()
-    model = fit_partial_matches(counts.where("kind = 0"), order)
+    strings = string_probabilities(counts.where("kind = 0"), find_strings(documents, text, order),
+                                   order).checkpoint()
+    positions = strings.agg(F.sum("n")).first()[0] or 0
+    often = strings.where((F.col("n") > 0) & (F.col("n") >= LEAST_SHARE * positions)).toPandas()
+    table = StringTable(often.value.to_numpy(np.int64).view(np.uint64), often.log.to_numpy(float),
+                        often.n.to_numpy(np.int64))
     words = counts.where("kind = 1").select(F.col("value").alias("word"), F.col("n").alias("c"))
     total, different = (x or 0 for x in words.agg(F.sum("c"), F.count("*")).first())
     frequent = F.col("c") >= LEAST_WORD_SHARE * total
@@ -192,14 +272,16 @@ def score_documents(documents: DataFrame, training: DataFrame, id_col: str = "do
     common_words = common.word.to_numpy(np.int64).view(np.uint64)
     by_word = np.argsort(common_words)
     shared = documents.sparkSession.sparkContext.broadcast(
-        (model, common_words[by_word], common.c.to_numpy(float)[by_word]))
+        (table, common_words[by_word], common.c.to_numpy(float)[by_word]))
     divisor = float(np.log10(total + different + 1))
 
     def score(batch: pa.RecordBatch) -> Iterator[dict]:
-        model, common, common_counts = shared.value
+        table, common, common_counts = shared.value
         for chunk in tb.chunks(batch.column(1)):
             strings, rows = _byte_strings(chunk, order)
-            fine = tb.row_sums(rows, chunk.rows, model.log10_probabilities(strings))
+            logs, found = table.find(strings)
+            fine = tb.row_sums(rows, chunk.rows, logs)
+            string_rows, rare_strings, string_n = _per_row(rows[~found], strings[~found])
             found = tb.find_words(chunk, tb.SPACED_WORDS, tb.LOWER)
             tokens = np.concatenate([found.hashes, np.zeros(chunk.rows, np.uint64)])
             rows = np.concatenate([found.rows, np.arange(chunk.rows)])
@@ -207,16 +289,16 @@ def score_documents(documents: DataFrame, training: DataFrame, id_col: str = "do
             at = _find(common, different)
             known = (at >= 0)[which]
             logs = np.log10(common_counts[at] + 1)[which] if len(common) else np.zeros(len(which))
-            pairs, n = np.unique(rows[~known] * len(different) + which[~known], return_counts=True)
-            held = np.concatenate([np.arange(chunk.rows), pairs // len(different)])
-            rare = different[pairs % len(different)]
-            zeros = np.zeros(len(pairs), np.int64)
-            # One row for the document, on a key of its own, and one for each rare word.
-            yield {"row": batch.column(2).take(pa.array(chunk.first + held)),
-                   "id": batch.column(0).take(pa.array(chunk.first + held)),
-                   "word": np.concatenate([tb.mix(tokens[-chunk.rows:] + np.arange(
-                       chunk.rows, dtype=np.uint64)), rare]).view(np.int64),
-                   "n": np.concatenate([np.zeros(chunk.rows, np.int64), n]),
+            word_rows, rare_words, word_n = _per_row(rows[~known], tokens[~known])
+            own = np.arange(chunk.rows)
+            held = pa.array(chunk.first + np.concatenate([own, word_rows, string_rows]))
+            zeros = np.zeros(len(word_rows) + len(string_rows), np.int64)
+            # One row for the document, on a key of its own, and one for each rare word and string.
+            yield {"row": batch.column(2).take(held), "id": batch.column(0).take(held),
+                   "kind": np.repeat([1, 0], [chunk.rows + len(word_rows), len(string_rows)]),
+                   "value": np.concatenate([tb.mix(tokens[-chunk.rows:] + own.astype(np.uint64)),
+                                            rare_words, rare_strings]).view(np.int64),
+                   "n": np.concatenate([np.zeros(chunk.rows, np.int64), word_n, string_n]),
                    "n_tokens": np.concatenate([tb.row_sums(rows, chunk.rows), zeros]),
                    "n_known": np.concatenate([tb.row_sums(rows[known], chunk.rows), zeros]),
                    "logs": np.concatenate([tb.row_sums(rows[known], chunk.rows, logs[known]),
@@ -226,14 +308,20 @@ def score_documents(documents: DataFrame, training: DataFrame, id_col: str = "do
     kind = documents.schema[id_col].dataType.simpleString()
     parts = tb.map_batches(
         documents.select(id_col, text, F.monotonically_increasing_id()),
-        f"row long, id {kind}, word long, n long, n_tokens long, n_known long, logs double, "
-        "score double", score)
-    c = F.coalesce("c", F.lit(0))
-    return (parts.join(words.where(~frequent), "word", "left").groupBy("row", "id").agg(
+        f"row long, id {kind}, kind long, value long, n long, n_tokens long, "
+        "n_known long, logs double, score double", score)
+    rare = (words.where(~frequent).select(F.lit(1).cast("long").alias("kind"),
+                                          F.col("word").alias("value"), F.log10(F.col("c") + 1)
+                                          .alias("log"))
+            .unionByName(strings.select(F.lit(0).cast("long").alias("kind"), "value", "log")))
+    part = F.col("n") * F.coalesce("log", F.lit(0.0))
+    is_word = F.col("kind") == 1
+    return (parts.join(rare, ["kind", "value"], "left").groupBy("row", "id").agg(
         F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(c > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("logs") + F.col("n") * F.log10(c + 1)).alias("logs"),
-        F.sum("score").alias("score"))
+        F.sum(F.col("n_known") + F.when(is_word & F.col("log").isNotNull(), F.col("n"))
+              .otherwise(0)).alias("n_known"),
+        F.sum(F.col("logs") + F.when(is_word, part).otherwise(0)).alias("logs"),
+        F.sum(F.col("score") + F.when(is_word, 0).otherwise(part)).alias("score"))
         .select(F.col("id").alias(id_col), "n_tokens", "n_known",
                 F.lit(total).cast("long").alias("train_tokens"),
                 (F.col("logs") - F.col("n_tokens") * F.lit(divisor)).alias("base_score"), "score"))

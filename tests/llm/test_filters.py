@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from railpulse.llm import compression_model as cm
@@ -95,21 +96,38 @@ def test_word_scores_match_a_plain_count(texts):
         assert abs(row.base_score - base) < 1e-9
 
 
-def test_rare_words_are_joined(texts, monkeypatch):
+def test_rare_words_and_strings_are_joined(texts, monkeypatch):
     docs = texts([PROSE, PROSE + " gull", "gull port"])
     expected = {k: tuple(row) for k, row in _rows(cm.score_documents(docs, docs)).items()}
     monkeypatch.setattr(cm, "LEAST_WORD_SHARE", 0.08)
+    monkeypatch.setattr(cm, "LEAST_SHARE", 0.02)
     for k, row in _rows(cm.score_documents(docs, docs)).items():
-        assert all(math.isclose(a, b) for a, b in zip(row, expected[k], strict=True))
+        assert all(math.isclose(a, b, rel_tol=1e-6) for a, b in zip(row, expected[k], strict=True))
 
 
-def test_next_bytes_sum_to_one(texts):
+def test_rare_strings_count_in_long_texts(texts):
+    docs = texts(["the " * 700_000, "gull", "llug"])
+    found = _rows(cm.score_documents(docs, docs.where("doc_id < 2")))
+    assert found[1].score > found[2].score + 1
+
+
+def test_parts_end_where_a_context_ends(monkeypatch):
+    monkeypatch.setattr(cm, "PART_STRINGS", 8)
+    values = np.repeat(np.arange(12), 3) << 8
+    batches = [pa.RecordBatch.from_pydict({"value": values[k:k + 5], "n": values[k:k + 5]})
+               for k in range(0, len(values), 5)]
+    parts = [part[0] for part in cm._parts(iter(batches), np.uint64(0xFFFFFF00))]
+    assert np.array_equal(np.concatenate(parts), values) and len(parts) > 2
+    assert all(len(part) % 3 == 0 for part in parts)
+
+
+def test_next_bytes_sum_to_one(texts, spark):
     counts = cm.count_strings(texts([PROSE] * 3 + ["a port", "zebra"]), order=3).where("kind = 0")
-    model = cm.fit_partial_matches(counts, order=3, least_share=0)
-    for context in (b"\0\0\0", b"the", b"por", b"zzz", b"qxe"):
-        start = int.from_bytes(context, "big") << 8
-        strings = np.arange(start, start + 256, dtype=np.uint64)
-        assert math.isclose((10 ** model.log10_probabilities(strings)).sum(), 1, rel_tol=1e-5)
+    starts = [int.from_bytes(c, "big") << 8 for c in (b"\0\0\0", b"the", b"por", b"zzz", b"qxe")]
+    asked = spark.createDataFrame([(s + k,) for s in starts for k in range(256)], "value long")
+    found = {r.value: r.log for r in cm.string_probabilities(counts, asked, order=3).collect()}
+    for start in starts:
+        assert math.isclose(sum(10 ** found[start + k] for k in range(256)), 1, rel_tol=1e-5)
 
 
 def test_likelier_texts_score_higher(texts):
