@@ -93,6 +93,14 @@ def test_recurring_lines_stay_in_the_first_document_only(texts):
     assert [found[k].gone for k in range(9)] == [0, 2, 2, 2, 0, 0, 0, 0, 0]
 
 
+def test_a_passage_in_two_documents_stays_in_the_first_only(texts):
+    passage, shorter = (" ".join(f"word{chr(97 + k % 26)}{'x' * (k // 26)}" for k in range(n))
+                        for n in (50, 49))
+    docs = texts([f"Own text one\n{passage}\n{shorter}", f"{passage}\n{shorter}\nOwn text two"])
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert found == {0: f"Own text one\n{passage}\n{shorter}", 1: f"{shorter}\nOwn text two"}
+
+
 def _plain_hits(text, items):
     def words(value):
         lower = re.sub("[A-Z]+", lambda m: m[0].lower(), value or "")
