@@ -46,7 +46,36 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)", re.IGNORECASE)
 _LABEL_WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+def _around_article(html: str) -> set[int]:
+    """Where the page's longest article and main elements start, and all elements around them."""
+    open_: list[tuple[str, int]] = []
+    longest: dict[str, tuple[int, set[int]]] = {}
+
+    def leave(name: str | None, at: int) -> None:
+        while open_:
+            last, start = open_.pop()
+            if last in ("article", "main") and at - start > longest.get(last, (0,))[0]:
+                longest[last] = at - start, {start, *(place for _, place in open_)}
+            if last == name:
+                return
+
+    for tag in _TAG.finditer(html):
+        name = (tag["name"] or "").lower()
+        if not name or name in _VOID or name in _INLINE:
+            continue
+        if tag["end"]:
+            if any(name == last for last, _ in open_):
+                leave(name, tag.start())
+            continue
+        if name in _CLOSES_ITSELF and open_ and open_[-1][0] == name:
+            open_.pop()
+        open_.append((name, tag.start()))
+    leave(None, len(html))
+    return set().union(*(places for _, places in longest.values()))
+
+
+def _is_furniture(name: str, attributes: str, in_article: bool, holds_text: bool) -> bool:
+    """Whether an element is furniture; one that ``holds_text`` is not for its class or id."""
     if name in _FURNITURE or name == "header" and not in_article:
         return True
     if not attributes or name in ("html", "body", "main"):
@@ -57,6 +86,8 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
             found = value == "true"
         elif kind == "role":
             found = value.lower() in _ROLES
+        elif holds_text:
+            continue
         else:
             labels = {word.lower() for word in _LABEL_WORDS.findall(value)}
             found = bool(labels & _LABELS) or "header" in labels and not in_article
@@ -77,6 +108,7 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     linked = 0
     stack: list[tuple[str, bool]] = []  # open elements, and whether each is furniture
     hidden = article = links = 0
+    around = _around_article(html)
     last_end = {m["name"].lower(): m.start() for m in _TAG.finditer(html) if m["end"]}
 
     def close_line() -> None:
@@ -122,7 +154,10 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             leave(name)
         elif name not in _INLINE and stack and stack[-1][0] == "p":
             leave("p")
-        furniture = (_is_furniture(name, tag["attributes"], article > 0)
+        # Articles within an article are its comments or cards, and keep their labels.
+        holds_text = tag.start() in around or name == "article" and not any(
+            open_ == "article" for open_, _ in stack)
+        furniture = (_is_furniture(name, tag["attributes"], article > 0, holds_text)
                      and (name in _CLOSES_ITSELF or last_end.get(name, -1) > at))
         if furniture:
             close_line()

@@ -103,6 +103,17 @@ def test_page_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p>") == ""
 
 
+def test_labels_of_wrappers_do_not_hide_the_article():
+    body = "Running text of the story. " * 8
+    comments = "<div class=comments><article class=comment><p>Nice post!</article></div>"
+    for start, end in (("<div class='with-sidebar'><article>", "</article></div>"),
+                       ("<article class='post category-social'>", "</article>")):
+        page = f"<body><div class=sidebar>More</div>{start}<p>{body}</p>{comments}{end}{comments}"
+        assert html_text.main_text(page) == body.strip()
+    page = f"<body><div id=social-page><main><p>{body}</p></main></div>"
+    assert html_text.main_text(page) == body.strip()
+
+
 def test_page_without_an_article_element():
     body = "<p>" + "Running text of the story. " * 8
     page = (f"<body><div>Site <a href=x>home</a></div><ul><li><a>One</a><li><a>Two</a></ul>"
