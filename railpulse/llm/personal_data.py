@@ -113,7 +113,7 @@ def _patterns() -> Column:
     return F.explode(F.array_compact(F.array(*sides))).alias("pattern")
 
 
-def discover(located: DataFrame, documents: DataFrame, text: str = "text", rounds: int = 3,
+def discover(located: DataFrame, documents: DataFrame, text: str = "text",
              least_support: int = 5, least_precision: float = 0.5,
              least_score: float = 0.8) -> DataFrame:
     """``(value, found_kind)`` of unknown identifiers that trusted contexts mark as personal.
@@ -121,7 +121,8 @@ def discover(located: DataFrame, documents: DataFrame, text: str = "text", round
     A pattern needs ``least_support`` different known values and, of all places
     of its word in the corpus, a share of at least ``least_precision`` next to
     known values.  An identifier's score is the chance that at least one of its
-    patterns is right; it takes the kind of its best pattern.
+    patterns is right; it takes the kind of its best pattern.  The search ends
+    when a round finds no more identifiers than the one before.
     """
     edges = (located.where("kind IS NOT NULL").select("kind", "value", _patterns())
              .select("kind", "value", "pattern.*")
@@ -134,7 +135,8 @@ def discover(located: DataFrame, documents: DataFrame, text: str = "text", round
     graph = edges.join(shared.join(words, "word"), ["side", "word"]).checkpoint()
     unknown = graph.where("kind = 'other'")
     accepted = unknown.select("value", F.col("kind").alias("found_kind")).limit(0)
-    for _ in range(rounds):
+    n_accepted = 0
+    while True:
         known = (graph.join(accepted, "value", "left")
                  .withColumn("as_kind", F.when(F.col("kind") == "other", F.col("found_kind"))
                              .otherwise(F.col("kind"))).where("as_kind IS NOT NULL"))
@@ -150,10 +152,10 @@ def discover(located: DataFrame, documents: DataFrame, text: str = "text", round
                  .agg((1 - F.exp(F.sum(F.log(miss)))).alias("score"),
                       F.max_by("as_kind", F.struct("precision", "as_kind")).alias("found_kind"))
                  .where(F.col("score") >= least_score).select("value", "found_kind").checkpoint())
-        if found.count() == accepted.count():
-            break
-        accepted = found
-    return accepted
+        n_found = found.count()
+        if n_found <= n_accepted:
+            return accepted
+        accepted, n_accepted = found, n_found
 
 
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id",

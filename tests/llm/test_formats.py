@@ -49,6 +49,17 @@ def test_contexts_reveal_unknown_identifiers(texts):
     assert found[12].known == [] and found[13].spans == []
 
 
+def test_long_chains_of_contexts_are_followed(texts):
+    # Made-up addresses and identifiers; each group shares a context with the one before.
+    values = [f"froma user{k}@mail.example.com toa" for k in range(12)]
+    for before, after in zip("abcde", "bcdef", strict=True):
+        for k in range(5):
+            name = f"{after}x-{k}"
+            values += [f"from{before} {name} to{before}"] + [f"from{after} {name} to{after}"] * 3
+    found = pd.find_personal_data(texts(values)).collect()
+    assert all(len(row.spans) == 1 for row in found)
+
+
 def test_archives_round_trip(spark):
     big, other = "<p>é</p>" * 200, "<b>\r\n\r\n</b>" * 150
     rows = [(1, "http://a/\n", big), (2, None, big), (3, "u", "small"), (4, "u", "small"),
