@@ -1,8 +1,8 @@
 """The corpus operators over a folder of tables, each a function of ``(spark, tables_dir)``.
 
 ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html) are Parquet tables there.
-Every query covers its whole table and returns one row per document, page or piece.
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
+embedding) are Parquet tables there.  Every query covers its whole table.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from railpulse.llm.line_templates import drop_recurring_lines
 from railpulse.llm.packing import pack_documents
 from railpulse.llm.personal_data import find_personal_data
 from railpulse.llm.quality import judge_quality
+from railpulse.llm.whitening import whiten
 from railpulse.session import fresh_path, table_path
 
 # Labelled documents taken as examples of good text, chosen by a hash of their id.
@@ -128,3 +129,9 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         _joined_sha256(F.col("items")).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the first four principal components, scaled to unit variance."""
+    return whiten(_table(spark, tables_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))
