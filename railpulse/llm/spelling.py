@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from railpulse.llm import textbytes as tb
 from railpulse.session import work_root
 
+# Different words a task counts before it hands their counts on.
+MOST_WORDS_HELD = 200_000
+
 # In Latin-1 the letters A-Z, a-z and U+00C0 to U+00FF are single bytes; all else parts words.
 _LETTERS = bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(192, 256))
 _FOLD = bytes(b + 32 if 65 <= b < 91 else b if b in _LETTERS else 32 for b in range(256))
@@ -33,13 +36,19 @@ def latin_words(text: str) -> list[bytes]:
 def count_words(documents: DataFrame, text: str = "text") -> DataFrame:
     """``(word, n)``: how often each word occurs in all texts; null texts have none."""
 
+    def counts(found: Counter[bytes]) -> dict:
+        del found[b""]
+        return {"word": [w.decode("latin-1") for w in found], "n": list(found.values())}
+
     def count(batch: pa.RecordBatch) -> Iterator[dict]:
         found: Counter[bytes] = Counter()
         for value in batch.column(0):
             if value.is_valid:
                 found.update(latin_words(value.as_py()))
-        del found[b""]
-        yield {"word": [w.decode("latin-1") for w in found], "n": list(found.values())}
+            if len(found) > MOST_WORDS_HELD:
+                yield counts(found)
+                found.clear()
+        yield counts(found)
 
     counted = tb.map_batches(documents.select(text), "word string, n long", count)
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
