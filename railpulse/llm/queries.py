@@ -20,6 +20,7 @@ from railpulse.llm.line_templates import drop_recurring_lines
 from railpulse.llm.packing import pack_documents
 from railpulse.llm.personal_data import find_personal_data
 from railpulse.llm.quality import judge_quality
+from railpulse.llm.shingle_join import similar_documents
 from railpulse.llm.whitening import whiten
 from railpulse.session import fresh_path, table_path
 
@@ -135,3 +136,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding along the first four principal components, scaled to unit variance."""
     return whiten(_table(spark, tables_dir, "embeddings")).withColumn(
         "deviation", F.col("deviation").try_cast("long"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document's set of word 4-grams, and its group of similar documents."""
+    return similar_documents(_table(spark, tables_dir, "documents"))
