@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.llm import textbytes as tb
@@ -77,6 +77,17 @@ def _ordered_sets(chunk: tb.Chunk, words: int, classes: np.ndarray) -> Iterator[
         yield np.unique(keys[low:high])
 
 
+def _needed(size: int) -> int:
+    """How many n-grams similar sets of about this size share among the first of each, at least."""
+    return 1 + size // 20
+
+
+def _first_grams(keys: np.ndarray, percent: int) -> np.ndarray:
+    """Enough n-grams that two similar sets share ``_needed`` of the lesser's size among them."""
+    size = len(keys)
+    return keys[:size - -(-percent * size // 100) + _needed(size)]
+
+
 def _set_name(keys: np.ndarray) -> int:
     """A 64-bit hash of a set, taken for the set itself."""
     return int(tb.mix(keys.view(np.uint64)).sum().view(np.int64))
@@ -232,6 +243,24 @@ def _link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         _join_groups(every.select(columns).unionAll(visits.select(columns)).distinct(), sets, percent))
 
 
+def _promising(shared: DataFrame, percent: int) -> DataFrame:
+    """``(pivot, set, n, slot)``: where each set has to look for similar ones.
+
+    ``shared`` has the first n-grams of each set that others share, with a pivot for each n-gram.
+    A similar set has at least ``percent`` hundredths of the size, which bounds from below how many of
+    these a pair has in common.  Both may pass over the pivots of fewer than half as many.
+    """
+    least = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / 20)
+    of_set = Window.partitionBy("set")
+    met = (shared.groupBy("pivot", "set", "n", "slot").agg(F.count("*").alias("grams"))
+           .withColumn("total", F.sum("grams").over(of_set))
+           .withColumn("passed", F.sum("grams").over(of_set.orderBy("grams", "pivot")))
+           .where((F.col("total") >= least) & (2 * F.col("passed") >= least))
+           .select("pivot", "set", "n", "slot").checkpoint())
+    several = met.groupBy("pivot").count().where("count > 1").select("pivot")
+    return met.join(several, "pivot").checkpoint()
+
+
 def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85,
                       id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id)``: groups of documents joined by similar n-gram sets.
@@ -252,8 +281,8 @@ def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85,
             yield {"id": batch.column(0).slice(chunk.first, chunk.rows), "n": sizes,
                    "set": pa.array([_set_name(keys) if len(keys) else None for keys in found],
                                    pa.int64()),
-                   "start": pa.array([keys[:n - -(-percent * n // 100) + 1] for keys, n in
-                                      zip(found, sizes, strict=True)], pa.list_(pa.int64()))}
+                   "start": pa.array([_first_grams(keys, percent) for keys in found],
+                                     pa.list_(pa.int64()))}
 
     kind = documents.schema[id_col].dataType.simpleString()
     read = tb.map_batches(documents.select(id_col, text),
@@ -265,9 +294,7 @@ def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85,
     starts = different.select("set", "n", _slot("id"), F.explode("start").alias("key"))
     pivots = (starts.groupBy("key").agg(F.min("set").alias("pivot"), F.max("set").alias("last"))
               .where("pivot != last").select("key", "pivot"))
-    members = (starts.join(pivots, "key").select("pivot", "set", "n", "slot").distinct()
-               .checkpoint())
-
+    members = _promising(starts.join(pivots, "key"), percent)
     wanted = np.zeros(_FILTER_BITS, bool)
     wanted[members.select("slot").distinct().toPandas().slot.to_numpy(int)] = True
     wanted = spark.sparkContext.broadcast(wanted)
