@@ -45,16 +45,16 @@ for _low, _high in ((48, 58), (65, 91), (97, 123)):
     _ALNUM[_low:_high] = True
 
 
-# Encoded pieces that a worker remembers between batches.
+# Encoded pieces that a task remembers between batches.
 REMEMBERED = 700_000
 
 
 @lru_cache(maxsize=1)
-def load_tokenizer(path: str) -> tuple[Tokenizer, dict[int, bytes]]:
-    """The tokenizer and the ids of pieces it has encoded, by the pieces' hashes."""
+def load_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of a vocabulary file, read once per worker."""
     # A task has one core; threads of its own would only wait for it.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path), {}
+    return Tokenizer.from_file(path)
 
 
 def _piece_ids(hashes: list[int], pieces: Callable[[int], bytes], tokenizer: Tokenizer,
@@ -213,7 +213,9 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1,
             offset += len(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (tokenizer, known), stream = load_tokenizer(tokenizer_path), _Stream(window)
+        tokenizer, stream = load_tokenizer(tokenizer_path), _Stream(window)
+        # Ids by the hashes of pieces.  They go with the task, as its worker may stay idle for long.
+        known: dict[int, bytes] = {}
         sequence = TaskContext.get().partitionId() << 33
         names = [field.split()[0] for field in schema.split(", ")]
 

@@ -90,13 +90,18 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers[0]) < size:
-        size = max(size, CHUNK_BYTES * 5 // 4)
-        for k, base in enumerate((_BASE, _BASE_INVERSE)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.cumprod(steps)
-    return _powers[0], _powers[1]
+    """Powers of the base and of its inverse; those for longer data than a chunk are not kept."""
+    if len(_powers[0]) >= size:
+        return _powers[0], _powers[1]
+    usual = CHUNK_BYTES * 5 // 4
+    tables = []
+    for base in (_BASE, _BASE_INVERSE):
+        steps = np.full(max(size, usual), base, np.uint64)
+        steps[0] = 1
+        tables.append(np.cumprod(steps))
+    if size <= usual:
+        _powers[:] = tables
+    return tables[0], tables[1]
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
