@@ -85,10 +85,13 @@ def fit_language_model(labelled: DataFrame, text: str = "text", language: str =
 
 def identify_language(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                       text: str = "text") -> DataFrame:
-    """``(id, lang_pred, score)``: the likeliest language and its posterior probability.
+    """``(id, lang_pred, score, fit)``: the likeliest language and its posterior probability.
 
+    The score compares the learned languages only.  ``fit`` tells how well the text suits the
+    likeliest: the mean log probability of its n-grams above that of evenly spread ones.  It is
+    positive for running text in a learned language and negative in most others.
     A text that is null or has no letter is ``und`` with score 0, and so is every
-    text if the model has no language.  Further columns are not read.
+    text if the model has no language; their fit is 0.  Further columns are not read.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -96,22 +99,27 @@ def identify_language(documents: DataFrame, model: LanguageModel, id_col: str =
         model = shared.value
         for chunk in tb.chunks(batch.column(1)):
             scores = np.tile(model.log_priors, (chunk.rows, 1))
+            grams = np.zeros(chunk.rows)
             for found, rows in _gram_buckets(chunk, len(model.log_probs)):
+                grams += tb.row_sums(rows, chunk.rows)
                 for k in range(len(model.languages)):
                     scores[:, k] += tb.row_sums(rows, chunk.rows, model.log_probs[found, k])
             ids = batch.column(0).slice(chunk.first, chunk.rows)
             if not model.languages:
-                yield {"id": ids, "lang_pred": [UNKNOWN] * chunk.rows, "score": [0.0] * chunk.rows}
+                yield {"id": ids, "lang_pred": [UNKNOWN] * chunk.rows,
+                       "score": [0.0] * chunk.rows, "fit": [0.0] * chunk.rows}
                 continue
             best = scores.argmax(axis=1)
             odds = np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+            mean = (scores.max(axis=1) - model.log_priors[best]) / np.maximum(grams, 1)
             known = np.diff(chunk.offsets) > 0
             names = np.array(model.languages, object)[best]
             names[~known] = UNKNOWN
             yield {"id": ids, "lang_pred": pa.array(names, pa.string()),
-                   "score": np.where(known, 1 / odds, 0.0)}
+                   "score": np.where(known, 1 / odds, 0.0),
+                   "fit": np.where(known, mean + np.log(len(model.log_probs)), 0.0)}
 
     kind = documents.schema[id_col].dataType.simpleString()
     return tb.map_batches(documents.select(id_col, _letters(text)),
-                          f"id {kind}, lang_pred string, score double",
+                          f"id {kind}, lang_pred string, score double, fit double",
                           predict).withColumnRenamed("id", id_col)
