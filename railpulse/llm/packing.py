@@ -47,6 +47,7 @@ for _low, _high in ((48, 58), (65, 91), (97, 123)):
 
 # Encoded pieces that a task remembers between batches.
 REMEMBERED = 700_000
+ENCODED_AT_ONCE = 1000
 
 
 @lru_cache(maxsize=1)
@@ -63,10 +64,13 @@ def _piece_ids(hashes: list[int], pieces: Callable[[int], bytes], tokenizer: Tok
     if len(known) > REMEMBERED:
         known.clear()
     missing = [k for k, value in enumerate(hashes) if value not in known]
-    encoded = tokenizer.encode_batch_fast([pieces(k).decode() for k in missing],
-                                          add_special_tokens=False)
-    for k, found in zip(missing, encoded, strict=True):
-        known[hashes[k]] = array("I", found.ids).tobytes()
+    # The tokenizer returns far more than the ids, so it gets few pieces at a time.
+    for at in range(0, len(missing), ENCODED_AT_ONCE):
+        part = missing[at:at + ENCODED_AT_ONCE]
+        encoded = tokenizer.encode_batch_fast([pieces(k).decode() for k in part],
+                                              add_special_tokens=False)
+        for k, found in zip(part, encoded, strict=True):
+            known[hashes[k]] = array("I", found.ids).tobytes()
     return [known[value] for value in hashes]
 
 
@@ -233,7 +237,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1,
         id_type = None
         for batch in batches:
             id_type = batch.column(0).type
-            for chunk in tb.chunks(batch.column(1), 4 * tb.CHUNK_BYTES):
+            for chunk in tb.chunks(batch.column(1)):
                 ids, offsets, sentences = encode(chunk, tokenizer, known)
                 bounds = np.searchsorted(sentences, offsets, side="right")
                 for k in range(chunk.rows):
