@@ -248,6 +248,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1,
                 if stream.size >= STREAM_TOKENS:
                     yield from packed(last=False)
         yield from packed(last=True)
+        known.clear()
+        tb.release_memory()
 
     tb.share_package(documents)
     return documents.select(id_col, text).mapInArrow(run, schema).withColumnRenamed("id", id_col)

@@ -156,6 +156,11 @@ def share_package(df: DataFrame) -> None:
     df.sparkSession.sparkContext.environment["PYTHONPATH"] = str(Path(__file__).parents[2])
 
 
+def release_memory() -> None:
+    """Gives memory that Arrow keeps for reuse back to the system, as the worker may now stay idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(df: DataFrame, schema: str,
                 function: Callable[[pa.RecordBatch], Iterable[dict]]) -> DataFrame:
     """Applies ``function`` to every Arrow batch; it yields the output's columns by name."""
@@ -165,5 +170,6 @@ def map_batches(df: DataFrame, schema: str,
         for batch in batches:
             for columns in function(batch):
                 yield pa.RecordBatch.from_pydict(columns)
+        release_memory()
 
     return df.mapInArrow(run, schema)
