@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.time import utc_day
 from railpulse.operators.tables import rename_columns
-from railpulse.plans import issues, model, refunds, tickets
+from railpulse.plans import issues, journeys, model, refunds, stations, tickets, trends
 from railpulse.session import fresh_path, table_path
 from railpulse.sources import feeds
 from railpulse.sources.logs import distinct_logs, read_catalog, read_logs
@@ -111,6 +111,25 @@ def unknown_issue_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return issues.unknown_issue_patterns(_logs(spark, tables_dir), _catalog(spark, tables_dir))
 
 
+def issue_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.issue_change_points(daily_issue_counts(spark, tables_dir))
+
+
+def issue_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.issue_sequences(account_incidents(spark, tables_dir))
+
+
+def issue_return_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.issue_return_times(issue_matches(spark, tables_dir), _logs(spark, tables_dir))
+
+
+def accounts_affected_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores a sketch per issue and day, then answers all ranges from what is stored."""
+    stored = fresh_path(spark, "issue-accounts")
+    trends.daily_account_sketches(issue_matches(spark, tables_dir)).write.parquet(stored)
+    return trends.accounts_in_ranges(spark.read.parquet(stored))
+
+
 def _log_job_paths(spark: SparkSession) -> tuple[str, str]:
     base = fresh_path(spark, "log-job")
     return f"{base}/daily_issues", f"{base}/critical_issues"
@@ -238,6 +257,16 @@ def refund_by_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refunds.refund_by_train(pairs)
 
 
+def overlapping_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.overlapping_journeys(refunds.priced_pairs(
+        _trips(spark, tables_dir), _tickets(spark, tables_dir), trip_columns=["sked_arr_time"]))
+
+
+def station_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.station_spellings(
+        feeds.trip_calls(_trip_docs(spark, tables_dir)), _tickets(spark, tables_dir))
+
+
 REPORT_RANGE = (_dt.date(2024, 4, 1), _dt.date(2024, 4, 14))
 
 
