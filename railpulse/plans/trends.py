@@ -1,4 +1,4 @@
-"""How issues develop: shifts of their daily level, their order in an account, accounts affected."""
+"""Developments over days: levels, orders and spells of issues, accounts affected, train delays."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railpulse.functions.time import utc_day
+from railpulse.functions.time import minutes_between, utc_day
 from railpulse.session import work_root
 
 PENALTY = 3.0
 # 2 ** 14 registers: a standard error of 0.8%.
 SKETCH_BITS = 14
+# Ranks are off by well under 1% of the calls.
+DELAY_ACCURACY = 1000
 
 
 def best_runs(levels: np.ndarray, penalty: float = PENALTY) -> list[int]:
@@ -106,6 +108,18 @@ def issue_sequences(incidents: DataFrame, least_share: float = 0.1) -> DataFrame
     return found.where(F.size("issues") > 1)
 
 
+def _days_before(daily: DataFrame, width: int) -> DataFrame:
+    """Every daily row for its own and the next ``width - 1`` days, ``_ago`` days after it."""
+    ago = F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("_ago")
+    return daily.select("*", ago).withColumn("day", F.date_add("day", F.col("_ago")))
+
+
+def _all_days(daily: DataFrame, key: str) -> DataFrame:
+    """``(key, day)`` for each calendar day from the key's first to its last."""
+    return daily.groupBy(key).agg(F.sequence(F.min("day"), F.max("day")).alias("_days")).select(
+        key, F.explode("_days").alias("day"))
+
+
 def daily_account_sketches(matches: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """``(issue_name, day, accounts)``: a mergeable sketch of the accounts affected each UTC day."""
     return (matches.where("user_id IS NOT NULL AND dt IS NOT NULL")
@@ -119,19 +133,41 @@ def accounts_in_ranges(sketches: DataFrame, widths: tuple[int, ...] = (7, 28)) -
     One row per issue and day from its first to its last, with a column ``accounts_<width>`` for
     each width.  An account counts once however many days it was affected on.
     """
-    spine = sketches.groupBy("issue_name").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
-    later = F.explode(F.sequence(F.lit(0), F.lit(max(widths) - 1))).alias("_ago")
-    seen = sketches.select("issue_name", "day", "accounts", later).select(
-        "issue_name", F.date_add("day", F.col("_ago")).alias("day"), "accounts", "_ago")
-    merged = seen.groupBy("issue_name", "day").agg(*[
+    merged = _days_before(sketches, max(widths)).groupBy("issue_name", "day").agg(*[
         F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("_ago") < w, F.col("accounts"))))
         .alias(f"accounts_{w}") for w in widths])
-    days = spine.select("issue_name", F.explode(F.sequence("_first", "_last")).alias("day"))
-    return days.join(merged, ["issue_name", "day"], "left").select(
+    return _all_days(sketches, "issue_name").join(merged, ["issue_name", "day"], "left").select(
         "issue_name", "day", *[F.coalesce(f"accounts_{w}", F.lit(0).cast("long")).alias(f"accounts_{w}")
                                for w in widths])
 
 
+def daily_delay_sketches(calls: DataFrame, accuracy: int = DELAY_ACCURACY) -> DataFrame:
+    """``(station, day, calls, delays)``: a mergeable sketch of each day's arrival delays.
+
+    Calls without a station, a date or a known delay are left out; repeated calls all count.
+    """
+    delay = minutes_between("act_arr_time", "sked_arr_time")
+    return (calls.select("station", F.col("date").alias("day"), delay.alias("_delay"))
+            .dropna().groupBy("station", "day")
+            .agg(F.count("*").alias("calls"),
+                 F.kll_sketch_agg_double("_delay", accuracy).alias("delays")))
+
+
+def delays_in_range(sketches: DataFrame, width: int = 28) -> DataFrame:
+    """Median and 90th percentile of the arrival delay over the last ``width`` days, per station.
+
+    One row per station and day from its first to its last, from stored sketches alone.  The
+    quantiles are null where the range has no call.
+    """
+    merged = (_days_before(sketches, width).groupBy("station", "day")
+              .agg(F.sum("calls").alias("calls"), F.kll_merge_agg_double("delays").alias("_all")))
+    quantiles = [F.kll_sketch_get_quantile_double("_all", F.lit(p)).alias(name)
+                 for p, name in ((0.5, "median_min"), (0.9, "p90_min"))]
+    return _all_days(sketches, "station").join(
+        merged.select("station", "day", "calls", *quantiles), ["station", "day"], "left").select(
+        "station", "day", F.coalesce("calls", F.lit(0)).alias("calls"), "median_min", "p90_min")
+
+
 def issue_return_times(matches: DataFrame, logs: DataFrame, days: tuple[int, ...] = (1, 7, 28),
                        quiet_seconds: int = 300) -> DataFrame:
     """Share of accounts still free of an issue some days after it stopped.

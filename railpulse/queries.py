@@ -262,6 +262,14 @@ def overlapping_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
         _trips(spark, tables_dir), _tickets(spark, tables_dir), trip_columns=["sked_arr_time"]))
 
 
+def delay_quantiles_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores a sketch per station and day, then answers all ranges from what is stored."""
+    stored = fresh_path(spark, "station-delays")
+    calls = feeds.trip_calls(_trip_docs(spark, tables_dir))
+    trends.daily_delay_sketches(calls).write.parquet(stored)
+    return trends.delays_in_range(spark.read.parquet(stored))
+
+
 def station_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.station_spellings(
         feeds.trip_calls(_trip_docs(spark, tables_dir)), _tickets(spark, tables_dir))

@@ -110,3 +110,27 @@ def test_accounts_in_ranges(spark):
             exact = len({u for u, _, s in rows if u is not None and s is not None
                          and k - width < s // 86400 <= k})
             assert row[f"accounts_{width}"] == pytest.approx(exact, rel=0.05)
+
+
+def test_delays_in_range(spark):
+    rng = random.Random(7)
+    rows = []
+    for _ in range(6000):
+        day, delay = rng.choice([*range(10), 45]), rng.choice([rng.randrange(-5, 200) * 60, None])
+        arrival = START + dt.timedelta(days=day)
+        rows.append((rng.choice(["A", "A", "a", None]), arrival.date() if rng.random() < 0.98 else None,
+                     arrival, None if delay is None else arrival + dt.timedelta(seconds=delay)))
+    calls = spark.createDataFrame(
+        rows, "station string, date date, sked_arr_time timestamp, act_arr_time timestamp")
+    found = {(r.station, r.day): r
+             for r in trends.delays_in_range(trends.daily_delay_sketches(calls)).collect()}
+    assert len(found) == 2 * 46
+    for (station, day), row in found.items():
+        delays = sorted((real - due).total_seconds() / 60 for name, date, due, real in rows
+                        if name == station and date and real and 0 <= (day - date).days < 28)
+        n = len(delays)
+        assert row.calls == n
+        for p, value in ((0.5, row.median_min), (0.9, row.p90_min)):
+            ranks = [k for k, d in enumerate(delays, 1) if d == value]
+            assert not n and value is None or (
+                ranks[0] <= p * n + 0.01 * n + 1 and ranks[-1] >= p * n - 0.01 * n - 1)
