@@ -9,6 +9,7 @@ are kept.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from html import unescape
 
@@ -20,10 +21,12 @@ from railpulse.llm import textbytes as tb
 WINDOW = 3
 SURGE = 80
 
+# Every alternative that begins to match also ends, an unclosed tag at the next one, so that no
+# stretch of a malformed page is read again and again.
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|textarea)\b.*?"
-    r"(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)"
-    r"(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>|<[!?][^>]*+>",
+    r"(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<name>[a-z][^\s/<>]*+)"
+    r"(?P<attributes>(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+[^<>]*+)(?:>|(?=<)|\Z)|<[!?][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
 
 # Tags that do not part the words around them.
@@ -49,13 +52,16 @@ _LABEL_WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 def _around_article(html: str) -> set[int]:
     """Where the page's longest article and main elements start, and all elements around them."""
     open_: list[tuple[str, int]] = []
-    longest: dict[str, tuple[int, set[int]]] = {}
+    names: Counter[str] = Counter()
+    outer: dict[int, int | None] = {}
+    longest: dict[str, tuple[int, int]] = {}
 
     def leave(name: str | None, at: int) -> None:
         while open_:
             last, start = open_.pop()
-            if last in ("article", "main") and at - start > longest.get(last, (0,))[0]:
-                longest[last] = at - start, {start, *(place for _, place in open_)}
+            names[last] -= 1
+            if last in ("article", "main"):
+                longest[last] = max(longest.get(last, (0, 0)), (at - start, -start))
             if last == name:
                 return
 
@@ -64,14 +70,23 @@ def _around_article(html: str) -> set[int]:
         if not name or name in _VOID or name in _INLINE:
             continue
         if tag["end"]:
-            if any(name == last for last, _ in open_):
+            if names[name]:
                 leave(name, tag.start())
             continue
         if name in _CLOSES_ITSELF and open_ and open_[-1][0] == name:
             open_.pop()
+            names[name] -= 1
+        outer[tag.start()] = open_[-1][1] if open_ else None
         open_.append((name, tag.start()))
+        names[name] += 1
     leave(None, len(html))
-    return set().union(*(places for _, places in longest.values()))
+    found: set[int] = set()
+    for _, start in longest.values():
+        place: int | None = -start
+        while place is not None and place not in found:
+            found.add(place)
+            place = outer[place]
+    return found
 
 
 def _is_furniture(name: str, attributes: str, in_article: bool, holds_text: bool) -> bool:
@@ -107,6 +122,7 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     parts: list[str] = []
     linked = 0
     stack: list[tuple[str, bool]] = []  # open elements, and whether each is furniture
+    names: Counter[str] = Counter()
     hidden = article = links = 0
     around = _around_article(html)
     last_end = {m["name"].lower(): m.start() for m in _TAG.finditer(html) if m["end"]}
@@ -122,10 +138,11 @@ def page_lines(html: str) -> list[tuple[str, int]]:
 
     def leave(name: str) -> None:
         nonlocal hidden, article, links
-        if not any(name == open_ for open_, _ in stack):
+        if not names[name]:
             return
         while stack:
             open_, furniture = stack.pop()
+            names[open_] -= 1
             if furniture:
                 hidden -= 1
                 lines.extend([("", 0, False)] * (WINDOW if not hidden else 0))
@@ -155,14 +172,14 @@ def page_lines(html: str) -> list[tuple[str, int]]:
         elif name not in _INLINE and stack and stack[-1][0] == "p":
             leave("p")
         # Articles within an article are its comments or cards, and keep their labels.
-        holds_text = tag.start() in around or name == "article" and not any(
-            open_ == "article" for open_, _ in stack)
+        holds_text = tag.start() in around or name == "article" and not names["article"]
         furniture = (_is_furniture(name, tag["attributes"], article > 0, holds_text)
                      and (name in _CLOSES_ITSELF or last_end.get(name, -1) > at))
         if furniture:
             close_line()
             lines.extend([("", 0, False)] * (WINDOW if not hidden else 0))
         stack.append((name, furniture))
+        names[name] += 1
         hidden += furniture
         article += name in ("article", "main")
         links += name == "a"

@@ -1,6 +1,7 @@
 """Personal data, web archives, page text and packing."""
 
 import re
+import time
 import zipfile
 import zlib
 
@@ -186,3 +187,14 @@ def test_packing_round_trip(texts, tokenizer_path, monkeypatch):
     assert padding < 0.03 * 2048 * len(sequences)
 
 
+
+
+def test_malformed_pages_take_time_in_proportion():
+    # A page of 100,000 such tags would take hours if each were searched to the page's end.
+    start = time.monotonic()
+    for page in ("<a " * 100_000, "<div>" * 50_000 + "</section>" * 50_000,
+                 '<a href="x ' * 100_000, "<article>" * 50_000 + "text" + "</article>" * 50_000):
+        html_text.main_text(page)
+    assert time.monotonic() - start < 60
+    assert html_text.main_text("<p>" + "Some text before the tag. " * 5 + "<a href='x' <b>and after</b>"
+                               ).endswith("and after")
