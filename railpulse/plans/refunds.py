@@ -375,7 +375,7 @@ SELECT date,
   concat_ws('|', coalesce(train_no, ''), coalesce(station, ''),
             coalesce(CAST(platform AS VARCHAR), ''), coalesce(dep_utc, ''),
             CAST(row_number() OVER (
-              PARTITION BY train_no, station, platform, dep_utc
+              PARTITION BY coalesce(train_no, ''), station, platform, dep_utc
               ORDER BY date_text NULLS FIRST, station NULLS FIRST,
                        CAST(platform AS VARCHAR) NULLS FIRST, train_no NULLS FIRST,
                        sd_text NULLS FIRST, sa_text NULLS FIRST, ad_text NULLS FIRST,

@@ -125,7 +125,8 @@ def trip_records(docs: DataFrame, source_offset: str = TRIP_SOURCE_OFFSET) -> Da
     # the calls are shuffled once.  The departure text is a function of the
     # instant, so grouping by the instant groups by the text.
     typed = typed.repartition("station", "platform", "sked_dep_time")
-    call_key = ["station", "platform", "sked_dep_time", "train_no"]
+    # A missing train number reads like an empty one in the id, so both are numbered together.
+    call_key = ["station", "platform", "sked_dep_time", F.coalesce("train_no", F.lit(""))]
     order = [F.col("date_text").asc_nulls_first(), F.col("station").asc_nulls_first(),
              F.col("platform").cast("string").asc_nulls_first(),
              F.col("train_no").asc_nulls_first()] + [

@@ -231,3 +231,12 @@ def test_results_do_not_depend_on_the_session_zone(spark, small_tables, name, sq
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     expected = frames.duck_rows(frames.duck(small_tables), sql)
     assert frames.same_rows(got, expected), frames.diff(got, expected)
+
+
+def test_missing_and_empty_train_numbers_have_different_ids(spark):
+    times = ["Fri Mar 01 10:00:00 2024"] * 4
+    docs = spark.createDataFrame(
+        [("Fri Mar 01 2024", [("A", 1, number, *times) for number in (None, "", None, "7")])],
+        TRIP_FEED_SCHEMA)
+    ids = [r.trip_id for r in trip_records(docs).collect()]
+    assert len(set(ids)) == 4
