@@ -59,7 +59,7 @@ def parse_weekday_date(text: Column | str) -> Column:
 
 
 def parse_zoned_time(text: Column | str, fmt: str = ZONED_TIME_PATTERN) -> Column:
-    """Text carrying a zone name or offset, such as ``2024-07-11 12:52:18 UTC``."""
+    """Text carrying a zone name or offset, such as ``2024-04-16 06:41:27 UTC``."""
     return F.try_to_timestamp(_col(text), F.lit(fmt))
 
 

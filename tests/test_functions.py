@@ -35,21 +35,21 @@ def test_iso_instants_with_offsets_and_bad_text(spark):
 
 
 def test_weekday_texts_ignore_a_wrong_weekday(spark):
-    # Made-up feed texts: 'Fri' is wrong for 2024-07-11 (a Thursday), the rest is used.
+    # Made-up feed texts: 'Fri' is wrong for 2024-04-16 (a Tuesday), the rest is used.
     df = spark.createDataFrame(
-        [("Thu Jul 11 15:52:18 2024", "Thu Jul 11 2024"),
-         ("Fri Jul 11 15:52:18 2024", "Fri Jul 11 2024"),
-         ("Thu Jul 32 15:52:18 2024", "garbage"), (None, None)], "t string, d string")
+        [("Tue Apr 16 09:41:27 2024", "Tue Apr 16 2024"),
+         ("Fri Apr 16 09:41:27 2024", "Fri Apr 16 2024"),
+         ("Tue Apr 32 09:41:27 2024", "garbage"), (None, None)], "t string, d string")
     rows = df.select(F.unix_seconds(parse_weekday_time("t", "+03:00")),
                      parse_weekday_date("d")).collect()
-    expected = int(dt.datetime(2024, 7, 11, 12, 52, 18, tzinfo=UTC).timestamp())
+    expected = int(dt.datetime(2024, 4, 16, 6, 41, 27, tzinfo=UTC).timestamp())
     assert [r[0] for r in rows] == [expected, expected, None, None]
-    assert [r[1] for r in rows] == [dt.date(2024, 7, 11), dt.date(2024, 7, 11), None, None]
+    assert [r[1] for r in rows] == [dt.date(2024, 4, 16), dt.date(2024, 4, 16), None, None]
 
 
 def test_parsing_does_not_depend_on_the_session_zone(spark):
-    df = spark.createDataFrame([("Thu Jul 11 15:52:18 2024", "2024-07-11 12:52:18 UTC",
-                                 "2024-07-11T23:30:00-02:00")], "a string, b string, c string")
+    df = spark.createDataFrame([("Tue Apr 16 09:41:27 2024", "2024-04-16 06:41:27 UTC",
+                                 "2024-04-16T23:30:00-02:00")], "a string, b string, c string")
     exprs = [F.unix_seconds(parse_weekday_time("a")), F.unix_seconds(parse_zoned_time("b")),
              utc_day(parse_iso_instant("c")), utc_text(parse_zoned_time("b"))]
     before = df.select(*exprs).first()
@@ -60,17 +60,17 @@ def test_parsing_does_not_depend_on_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
     assert before[0] == before[1]
-    assert before[2] == dt.date(2024, 7, 12)
-    assert before[3] == "2024-07-11 12:52:18"
+    assert before[2] == dt.date(2024, 4, 17)
+    assert before[3] == "2024-04-16 06:41:27"
 
 
 def test_minutes_between_and_weekday(spark):
-    df = spark.createDataFrame([(dt.datetime(2024, 7, 11, 10, 0, 30), dt.datetime(2024, 7, 11, 10, 0, 0)),
-                                (dt.datetime(2024, 7, 11, 9, 59, 0), dt.datetime(2024, 7, 11, 10, 0, 0)),
-                                (None, dt.datetime(2024, 7, 11, 10, 0, 0))], "a timestamp, s timestamp")
+    df = spark.createDataFrame([(dt.datetime(2024, 4, 16, 10, 0, 30), dt.datetime(2024, 4, 16, 10, 0, 0)),
+                                (dt.datetime(2024, 4, 16, 9, 59, 0), dt.datetime(2024, 4, 16, 10, 0, 0)),
+                                (None, dt.datetime(2024, 4, 16, 10, 0, 0))], "a timestamp, s timestamp")
     assert [r[0] for r in df.select(minutes_between("a", "s")).collect()] == [0.5, -1.0, None]
-    days = spark.createDataFrame([(dt.date(2024, 7, 11),), (dt.date(2024, 7, 14),)], "d date")
-    assert [r[0] for r in days.select(weekday_name("d")).collect()] == ["Thursday", "Sunday"]
+    days = spark.createDataFrame([(dt.date(2024, 4, 16),), (dt.date(2024, 4, 21),)], "d date")
+    assert [r[0] for r in days.select(weekday_name("d")).collect()] == ["Tuesday", "Sunday"]
 
 
 def test_count_substring_is_literal_and_non_overlapping(spark):

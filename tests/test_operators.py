@@ -98,18 +98,18 @@ def test_small_tables_and_joins(spark):
 
 
 def test_log_job_from_semicolon_csv(spark, tmp_path):
-    t0 = dt.datetime(2024, 7, 9, 12, 34, tzinfo=dt.timezone(dt.timedelta(hours=1)))
-    sig = "Network instability: Packet loss 404"
+    t0 = dt.datetime(2024, 5, 14, 8, 20, tzinfo=dt.timezone(dt.timedelta(hours=1)))
+    sig = "Door relay stuck: bank B7"
     lines = ["user_id;logs;dt"]
     for day in range(7):
         for minute in (0, 1, 4, 8):
             when = (t0 + dt.timedelta(days=day, minutes=minute)).isoformat()
             lines.append(f'1;"{sig} {sig}; retry";{when}')
-    lines.append('2;"Server timeout: Issue 102";2024-07-09T12:00:00+01:00')
+    lines.append('2;"Axle counter silent: unit 31";2024-05-14T08:00:00+01:00')
     csv = tmp_path / "log.csv"
     csv.write_text("\n".join(lines) + "\n")
     catalog_dir = fresh_path(spark, "test-catalog")
-    lookup_table(spark, [("Network instability", sig), ("Server timeout", "Server timeout: Issue 102")],
+    lookup_table(spark, [("Door relay stuck", sig), ("Axle counter silent", "Axle counter silent: unit 31")],
                  "issue_name string, issue_affiliate string").write.parquet(catalog_dir)
     base = fresh_path(spark, "test-csv-job")
     critical = issues.run_log_issue_job(spark, str(csv), catalog_dir, f"{base}/daily",
@@ -117,9 +117,9 @@ def test_log_job_from_semicolon_csv(spark, tmp_path):
     daily = {(r.issue_name, r.dt_trunc): r.sum for r in
              issues.read_daily_dataset(spark, f"{base}/daily").collect()}
     # Two kept lines a day (minutes 0 and 8), two signatures each.
-    assert daily[("Network instability", dt.date(2024, 7, 9))] == 4
-    assert daily[("Server timeout", dt.date(2024, 7, 9))] == 1
-    assert [r.issue_name for r in critical.collect()] == ["Network instability"]
+    assert daily[("Door relay stuck", dt.date(2024, 5, 14))] == 4
+    assert daily[("Axle counter silent", dt.date(2024, 5, 14))] == 1
+    assert [r.issue_name for r in critical.collect()] == ["Door relay stuck"]
     assert scan_csv(spark, str(csv)).count() == len(lines) - 1
 
 
