@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railpulse.functions.time import utc_day
 from railpulse.plans.refunds import PRICED_PAIRS_SQL, TRIP_RECORDS_SQL
+from railpulse.session import work_root
 
 
 def _count_overlaps(spans: DataFrame, keys: Sequence[str], start: str, end: str,
@@ -58,6 +60,69 @@ def overlapping_journeys(pairs: DataFrame) -> DataFrame:
         "user_id", "trip_id", "station", *times, "reimbursement_for_delay_total", "clashes")
 
 
+def station_moves(pairs: DataFrame) -> DataFrame:
+    """``(station, next_station, moves)``: how often passengers boarded at one, then at the other.
+
+    A passenger's boardings are the distinct stations and departures of their matched tickets, in
+    order of departure, then station.  ``next_station`` is null for each passenger's last boarding
+    and equals ``station`` where they stayed.  Boardings are put in order day by day, and days are
+    then chained by their first station, so a busy passenger is spread over as many tasks as days.
+    """
+    boardings = (pairs.where("user_id IS NOT NULL").select("user_id", "station", "sked_dep_time")
+                 .distinct().withColumn("_day", utc_day("sked_dep_time")))
+    in_day = Window.partitionBy("user_id", "_day").orderBy("sked_dep_time", "station")
+    ordered = boardings.select("user_id", "_day", "station", F.lead("station").over(in_day).alias("_next"))
+    days = boardings.groupBy("user_id", "_day").agg(
+        F.min(F.struct("sked_dep_time", "station")).alias("_first"))
+    next_day = F.lead("_first.station").over(Window.partitionBy("user_id").orderBy("_day"))
+    # A day's last boarding is the only one without a successor in the day.
+    within = ordered.where("_next IS NOT NULL").groupBy("station", F.col("_next").alias("next_station"))
+    across = (ordered.where("_next IS NULL").join(
+        days.select("user_id", "_day", next_day.alias("next_station")), ["user_id", "_day"])
+        .groupBy("station", "next_station"))
+    moves = within.agg(F.count("*").alias("moves")).unionAll(across.agg(F.count("*").alias("moves")))
+    return moves.groupBy("station", "next_station").agg(F.sum("moves").alias("moves"))
+
+
+def station_importance(pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+    """How much the network depends on each station, by the moves of passengers between stations.
+
+    Importance is the long-run share of visits of someone who follows the moves from each station
+    in proportion to their number, but with chance ``1 - damping``, or where no move leaves the
+    station, goes on from any station alike.  It adds up to 1.  The shares are improved until all
+    of them together are within ``tolerance`` of the solution.  Only the table of stations and
+    moves, whose size follows the network and not its passengers, is read again each time.
+    """
+    work_root(pairs.sparkSession)
+    moves = station_moves(pairs).checkpoint()
+    left = F.coalesce(F.col("next_station") != F.col("station"), F.lit(False))
+    leaving = moves.where(left)
+    # Every boarding has a row, so each station appears as the start of one.
+    stations = moves.groupBy("station").agg(
+        F.coalesce(F.sum(F.when(left, F.col("moves"))), F.lit(0)).alias("moves_out"))
+    entered = leaving.groupBy(F.col("next_station").alias("station")).agg(F.sum("moves").alias("moves_in"))
+    stations = stations.join(entered, "station", "left").fillna(0, ["moves_in"]).checkpoint()
+    edges = leaving.join(stations, "station").select(
+        "station", "next_station", (F.col("moves") / F.col("moves_out")).alias("_share")).checkpoint()
+
+    n = stations.count()
+    ranks = stations.select("station", "moves_in", "moves_out", F.lit(1.0 / max(n, 1)).alias("importance"))
+    while n:
+        stranded = ranks.where("moves_out = 0").agg(F.sum("importance")).first()[0] or 0.0
+        received = (edges.join(ranks.select("station", "importance"), "station")
+                    .groupBy(F.col("next_station").alias("station"))
+                    .agg(F.sum(F.col("importance") * F.col("_share")).alias("_received")))
+        better = (F.lit((1 - damping + damping * stranded) / n)
+                  + damping * F.coalesce("_received", F.lit(0.0)))
+        ranks = ranks.join(received, "station", "left").select(
+            "station", "moves_in", "moves_out", better.alias("importance"),
+            F.abs(better - F.col("importance")).alias("_change")).checkpoint()
+        # Each step shrinks the distance to the solution at least by the damping.
+        if ranks.agg(F.sum("_change")).first()[0] * damping <= tolerance * (1 - damping):
+            break
+    return ranks.select("station", "moves_in", "moves_out", "importance")
+
+
 OVERLAPPING_JOURNEYS_SQL = """
 WITH pairs AS MATERIALIZED (""" + PRICED_PAIRS_SQL + """),
 report AS (

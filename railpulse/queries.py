@@ -16,8 +16,8 @@ folder and return what they wrote.
   ``ticket_trip_matches``, ``ticket_refunds``, ``passenger_refund_report``,
   ``refund_report_range``, ``report_column_rename``, ``station_weekday_metrics``,
   ``station_weekday_report``, ``station_weekday_report_discovered``,
-  ``station_punctuality``, ``refund_by_train``, ``unmatched_ticket_audit``; job
-  ``refund_report_job``.
+  ``station_punctuality``, ``refund_by_train``, ``unmatched_ticket_audit``,
+  ``station_importance``; jobs ``refund_report_job`` and ``recovered_refund_job``.
 * Ticket and trip helpers: ``passenger_difference``,
   ``passenger_symmetric_difference``, ``ticket_price_quantiles``,
   ``ticket_price_quantiles_exact``, ``ticket_price_buckets``, ``top_stations``,
@@ -275,6 +275,17 @@ def station_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
         feeds.trip_calls(_trip_docs(spark, tables_dir)), _tickets(spark, tables_dir))
 
 
+def station_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.station_importance(ticket_trip_matches(spark, tables_dir))
+
+
+def recovered_refund_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds of tickets with a misspelt station, written into a fresh folder and read back."""
+    base = fresh_path(spark, "recovered-refunds")
+    return stations.run_recovered_refund_job(
+        _trips(spark, tables_dir), _tickets(spark, tables_dir), f"{base}/recovered", f"{base}/open")
+
+
 REPORT_RANGE = (_dt.date(2024, 4, 1), _dt.date(2024, 4, 14))
 
 
