@@ -105,10 +105,11 @@ def station_importance(pairs: DataFrame, damping: float = 0.85, tolerance: float
     edges = leaving.join(stations, "station").select(
         "station", "next_station", (F.col("moves") / F.col("moves_out")).alias("_share")).checkpoint()
 
-    n = stations.count()
-    ranks = stations.select("station", "moves_in", "moves_out", F.lit(1.0 / max(n, 1)).alias("importance"))
-    while n:
-        stranded = ranks.where("moves_out = 0").agg(F.sum("importance")).first()[0] or 0.0
+    n, stranded = stations.agg(F.count("*"), F.count(F.when(F.col("moves_out") == 0, 1))).first()
+    ranks = stations.withColumn("importance", F.lit(1.0 / max(n, 1)))
+    stranded, change = stranded / max(n, 1), float(n)
+    # Each step shrinks the distance to the solution at least by the damping.
+    while change * damping > tolerance * (1 - damping):
         received = (edges.join(ranks.select("station", "importance"), "station")
                     .groupBy(F.col("next_station").alias("station"))
                     .agg(F.sum(F.col("importance") * F.col("_share")).alias("_received")))
@@ -116,10 +117,10 @@ def station_importance(pairs: DataFrame, damping: float = 0.85, tolerance: float
                   + damping * F.coalesce("_received", F.lit(0.0)))
         ranks = ranks.join(received, "station", "left").select(
             "station", "moves_in", "moves_out", better.alias("importance"),
-            F.abs(better - F.col("importance")).alias("_change")).checkpoint()
-        # Each step shrinks the distance to the solution at least by the damping.
-        if ranks.agg(F.sum("_change")).first()[0] * damping <= tolerance * (1 - damping):
-            break
+            F.abs(better - F.col("importance")).alias("_change")).checkpoint(eager=False)
+        stranded, change = ranks.agg(
+            F.coalesce(F.sum(F.when(F.col("moves_out") == 0, F.col("importance"))), F.lit(0.0)),
+            F.sum("_change")).first()
     return ranks.select("station", "moves_in", "moves_out", "importance")
 
 
