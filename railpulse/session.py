@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 # Settings the jobs are tuned for: adaptive execution with skew splitting even
 # where it adds a shuffle, UTC as the session zone, dynamic partition overwrite.
 # Spark itself removes a checkpoint once no DataFrame refers to it any more.
+# The state of streams lies on the executors' disks, not in their memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,6 +27,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.mergeSchema": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -2,7 +2,8 @@
 
 Trip calls are static: they are typed, numbered and given their delays once,
 written as a table, and every micro-batch of tickets joins that table
-(a stream-static join, so no streaming state is needed).
+(a stream-static join, so no streaming state is needed).  Where trip documents
+arrive as a stream too, both sides wait for each other in the stream's state.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from railpulse.plans.refunds import (
     CLASSES,
@@ -20,25 +22,44 @@ from railpulse.plans.refunds import (
     REFUND_COLUMNS,
     SERVICE_END,
     SERVICE_START,
+    TICKET_RECORDS_SQL,
+    TRIP_RECORDS_SQL,
     RefundPolicy,
     price_pairs,
     ticket_trip_matches,
     with_delays,
 )
-from railpulse.sources.feeds import TICKET_FEED_SCHEMA, ticket_records
+from railpulse.sources.feeds import (
+    TICKET_FEED_SCHEMA,
+    TRIP_FEED_SCHEMA,
+    documents_between,
+    ticket_records,
+    trip_calls,
+)
 from railpulse.sources.readers import scan_parquet
 from railpulse.sources.sinks import write_parquet
 
 
+def _read_feed_stream(spark: SparkSession, source_dir: str, schema: StructType,
+                      files_per_batch: int, names: str) -> DataFrame:
+    return (spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", names)
+            .parquet(source_dir))
+
+
 def read_ticket_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1,
                        names: str = "*") -> DataFrame:
     """Ticket feed documents as a stream under the declared nested schema.
 
     Only files whose name fits the glob ``names`` are taken.
     """
-    return (spark.readStream.schema(TICKET_FEED_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", names)
-            .parquet(source_dir))
+    return _read_feed_stream(spark, source_dir, TICKET_FEED_SCHEMA, files_per_batch, names)
+
+
+def read_trip_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1,
+                     names: str = "*") -> DataFrame:
+    """Trip feed documents as a stream, like ``read_ticket_stream``."""
+    return _read_feed_stream(spark, source_dir, TRIP_FEED_SCHEMA, files_per_batch, names)
 
 
 CALL_KEYS = ["station", "platform", "sked_dep_time"]
@@ -144,3 +165,78 @@ def start_station_stream(ticket_docs: DataFrame, trip_calls: DataFrame, partials
 
 def current_station_metrics(spark: SparkSession, partials_dir: str) -> DataFrame:
     return metrics_from_partials(spark.read.parquet(partials_dir).drop("batch_id"))
+
+
+# -- both feeds as streams -------------------------------------------------------
+
+TICKET_OUTCOMES = ("date date, user_id string, station string, platform int, sked_dep_time timestamp, "
+                   "class string, price double, matched boolean, reimbursement_for_delay double")
+TICKET_SLOTS = 8
+
+
+def _first_arrivals(docs: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Documents of the period, each only once; the state keeps a digest of each, not its text."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*docs.columns)), 256))
+    return (documents_between(docs, start, end).withColumn("_digest", digest)
+            .dropDuplicates(["_digest"]).drop("_digest"))
+
+
+def start_two_feed_stream(trip_docs: DataFrame, ticket_docs: DataFrame, out_dir: str,
+                          checkpoint_dir: str, start: _dt.date = SERVICE_START,
+                          end: _dt.date = SERVICE_END, policy: RefundPolicy = DEFAULT_POLICY,
+                          slots: int = TICKET_SLOTS, available_now: bool = True) -> StreamingQuery:
+    """Refunds while trip and ticket documents both arrive, in any order.
+
+    Calls and tickets wait for each other in the stream's state.  There is no watermark, because a
+    document may come however late, so the state grows with the feeds; the recommended session
+    settings keep it on disk.  The tickets of a busy call are spread over ``slots`` tasks, each
+    with its own copy of the calls.  Every ticket is also written once as it arrives, in the same
+    batch, so that ``ticket_outcomes`` can tell which ones have met no call.
+    """
+    tickets = ticket_records(_first_arrivals(ticket_docs, start, end)).drop("full_name")
+    calls = with_delays(trip_calls(_first_arrivals(trip_docs, start, end))).select(
+        *[F.col(c).alias(f"_{c}") for c in CALL_KEYS], "delta_dep_min", "delta_arr_min",
+        F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("_call_slot"))
+    slot = F.pmod(F.xxhash64(*tickets.columns), F.lit(slots)).cast("int")
+    same_call = F.col("_slot") == F.col("_call_slot")
+    for key in CALL_KEYS:
+        same_call &= F.col(key) == F.col(f"_{key}")
+    pairs = price_pairs(tickets.withColumn("_slot", slot).join(calls, same_call), policy)
+    columns = [*tickets.columns, "matched", "reimbursement_for_delay"]
+    found = pairs.withColumn("matched", F.lit(True)).select(*columns)
+    arrived = tickets.select("*", F.lit(False).alias("matched"),
+                             F.lit(None).cast("double").alias("reimbursement_for_delay"))
+    writer = (found.unionByName(arrived).writeStream.format("parquet").option("path", out_dir)
+              .option("checkpointLocation", checkpoint_dir).partitionBy("matched")
+              .outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def ticket_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row for each ticket and call that met so far, and one for each ticket without a call."""
+    fields = [field.split()[0] for field in TICKET_OUTCOMES.split(", ")]
+    written = spark.read.schema(TICKET_OUTCOMES).parquet(out_dir).select(*fields)
+    found = written.where("matched")
+    # Tickets with equal keys meet the same calls, so all of them have met one or none has.
+    waiting = written.where("NOT matched").join(found.select(*CALL_KEYS).distinct(), CALL_KEYS, "left_anti")
+    return found.unionByName(waiting)
+
+
+TICKET_OUTCOMES_SQL = """
+WITH t AS MATERIALIZED (
+  SELECT station, platform, sked_dep_time, true AS met,
+         (epoch(act_dep_time) - epoch(sked_dep_time)) / 60.0 AS late_departure,
+         (epoch(act_arr_time) - epoch(sked_arr_time)) / 60.0 AS late_arrival
+  FROM (""" + TRIP_RECORDS_SQL.replace("trip_feeds f", "(SELECT DISTINCT * FROM trip_feeds) f") + """)
+  WHERE date BETWEEN DATE '2024-03-01' AND DATE '2024-07-31')
+SELECT u.date, u.user_id, u.station, u.platform, u.sked_dep_time, u.class, u.price,
+  coalesce(met, false) AS matched,
+  CASE WHEN met THEN CASE WHEN class = 'VIP' AND late_departure >= 60 THEN 100 ELSE 0 END
+    + CASE WHEN late_arrival < 60 THEN price * late_arrival / 100 ELSE price END END
+    AS reimbursement_for_delay
+FROM (""" + TICKET_RECORDS_SQL.replace(
+    "FROM ticket_feeds", "FROM (SELECT DISTINCT * FROM ticket_feeds)") + """) u
+LEFT JOIN t ON t.station = u.station AND t.platform = u.platform AND t.sked_dep_time = u.sked_dep_time
+WHERE u.date BETWEEN DATE '2024-03-01' AND DATE '2024-07-31'
+"""

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import frames
+from pyspark.sql import functions as F
 from railpulse import queries
 from railpulse.plans import issues
 from railpulse.session import fresh_path, table_path
@@ -110,3 +111,25 @@ def test_deliveries_in_any_division_equal_a_full_count(spark, data_root):
     expected = frames.spark_rows(queries.daily_issue_counts(spark, tables))
     got = frames.spark_rows(queries.log_issue_daily_incremental(spark, tables))
     assert frames.same_rows(got, expected), frames.diff(got, expected)
+
+
+def test_two_feeds_in_any_order_equal_the_batch_result(spark, small_tables):
+    base = fresh_path(spark, "test-two-feeds")
+    tables = {name: spark.read.parquet(f"{small_tables}/{name}.parquet").repartition(4).cache()
+              for name in ("trip_feeds", "ticket_feeds")}
+    even = F.crc32(F.coalesce("date", F.lit("")).cast("binary")) % 2 == 0
+    # Tickets come before their calls and after them, and the last delivery is sent once more.
+    deliveries = [("ticket_feeds", even), ("trip_feeds", even), ("trip_feeds", ~even),
+                  ("ticket_feeds", ~even), ("ticket_feeds", ~even)]
+    for name, table in tables.items():
+        table.limit(0).write.parquet(f"{base}/{name}")
+    for name, part in deliveries:
+        tables[name].where(part).write.mode("append").parquet(f"{base}/{name}")
+        refund_stream.start_two_feed_stream(
+            refund_stream.read_trip_stream(spark, f"{base}/trip_feeds", 100),
+            refund_stream.read_ticket_stream(spark, f"{base}/ticket_feeds", 100),
+            f"{base}/outcomes", f"{base}/checkpoint").awaitTermination()
+    got = frames.spark_rows(refund_stream.ticket_outcomes(spark, f"{base}/outcomes"))
+    expected = frames.duck_rows(frames.duck(small_tables), refund_stream.TICKET_OUTCOMES_SQL)
+    assert {row[7] for row in got} == {True, False}
+    assert frames.same_rows(got, expected), frames.diff(got, expected)
