@@ -17,7 +17,8 @@ folder and return what they wrote.
   ``refund_report_range``, ``report_column_rename``, ``station_weekday_metrics``,
   ``station_weekday_report``, ``station_weekday_report_discovered``,
   ``station_punctuality``, ``refund_by_train``, ``unmatched_ticket_audit``,
-  ``station_importance``; jobs ``refund_report_job`` and ``recovered_refund_job``.
+  ``station_importance``; jobs ``refund_report_job``, ``recovered_refund_job`` and
+  ``feed_intake_job``.
 * Ticket and trip helpers: ``passenger_difference``,
   ``passenger_symmetric_difference``, ``ticket_price_quantiles``,
   ``ticket_price_quantiles_exact``, ``ticket_price_buckets``, ``top_stations``,
@@ -40,7 +41,7 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.time import utc_day
 from railpulse.operators.tables import rename_columns
-from railpulse.plans import issues, journeys, model, refunds, stations, tickets, trends
+from railpulse.plans import intake, issues, journeys, model, refunds, stations, tickets, trends
 from railpulse.session import fresh_path, table_path
 from railpulse.sources import feeds
 from railpulse.sources.logs import distinct_logs, read_catalog, read_logs
@@ -286,6 +287,14 @@ def recovered_refund_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         _trips(spark, tables_dir), _tickets(spark, tables_dir), f"{base}/recovered", f"{base}/open")
 
 
+def feed_intake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both feeds taken into a fresh folder; returns what became of them, day by day."""
+    folder = fresh_path(spark, "intake")
+    intake.take_in(_trip_docs(spark, tables_dir), "trips", folder, delivery=0)
+    intake.take_in(_ticket_docs(spark, tables_dir), "tickets", folder, delivery=0)
+    return intake.intake_report(spark, folder)
+
+
 REPORT_RANGE = (_dt.date(2024, 4, 1), _dt.date(2024, 4, 14))
 
 
