@@ -3,7 +3,8 @@
 Each ZIP file stores, without further compression, one member of WARC records
 (every record is its own gzip stream) and one index of their offsets.  The reader
 takes a file's central directory, finds where the two members lie, and reads
-single records straight from the archive.  Files are opened through Arrow's file
+single records straight from the archive.  Archives that other tools packed have no such
+index; their records are read from front to back.  Files are opened through Arrow's file
 systems, so a path may be a shared folder or an object store.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import itertools
 import struct
 import uuid
@@ -170,46 +172,119 @@ def members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
 
 
 def _fields(lines: bytes) -> dict[str, str]:
-    pairs = (line.partition(": ") for line in lines.decode().split("\r\n")[1:])
-    return {name.lower(): value for name, _, value in pairs}
-
-
-def _parse(record: bytes) -> dict:
-    head, _, rest = record.partition(b"\r\n\r\n")
-    head = _fields(head)
-    http, _, payload = rest[:int(head["content-length"])].partition(b"\r\n\r\n")
-    original = head.get("warc-refers-to")
-    digest = base64.b32decode(head["warc-payload-digest"].removeprefix("sha1:"))
-    if not original and hashlib.sha1(payload).digest() != digest:
-        raise ValueError(f"record {head['warc-record-id']} is damaged: its digest differs")
-    return {"page": head["warc-record-id"][10:-1], "record_type": head["warc-type"],
-            "url": head["warc-target-uri"], "payload": None if original else payload,
-            "payload_bytes": int(_fields(http)["content-length"]), "payload_digest": digest.hex(),
-            "refers_to": original[10:-1] if original else None}
+    pairs = (line.partition(":") for line in lines.decode(errors="replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def _name(record_id: str) -> str:
+    return record_id.strip("<>").removeprefix("urn:page:")
+
+
+def _sha1(digest: str) -> str | None:
+    """A digest header's SHA-1 in hexadecimal, from base 32 or 16; null for other methods."""
+    method, _, value = digest.partition(":")
+    if method.lower() != "sha1" or len(value) not in (32, 40):
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
+def _parse(head: dict[str, str], block: bytes) -> dict:
+    kind = head["warc-type"]
+    http, payload = {}, block
+    if head.get("content-type", "").startswith("application/http"):
+        lines, _, payload = block.partition(b"\r\n\r\n")
+        http = _fields(lines)
+    stated, size = _sha1(head.get("warc-payload-digest", "")), len(payload)
+    if kind == "revisit":
+        payload, digest = None, stated
+        size = int(http["content-length"]) if http.get("content-length", "").isdigit() else None
+    else:
+        digest = hashlib.sha1(payload).hexdigest()
+        # With a transfer encoding, tools differ in whether the digest covers it.
+        if stated not in (None, digest) and "transfer-encoding" not in http:
+            raise ValueError(f"record {head['warc-record-id']} is damaged: its digest differs")
+    original = head.get("warc-refers-to") if kind == "revisit" else None
+    url = head.get("warc-target-uri")
+    return {"page": _name(head["warc-record-id"]), "record_type": kind,
+            "url": url and url.strip("<>"), "payload": payload, "payload_bytes": size,
+            "payload_digest": digest, "refers_to": original and _name(original)}
+
+
+class _Part(io.RawIOBase):
+    """A byte range of an open file as a file of its own."""
+
+    def __init__(self, file: pa.NativeFile, offset: int, size: int):
+        self._file, self._at, self._end = file, offset, offset + size
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        data = self._file.read_at(min(len(buffer), self._end - self._at), self._at)
+        buffer[:len(data)] = data
+        self._at += len(data)
+        return len(data)
+
+
+def _walk(records: io.BufferedIOBase) -> Iterator[dict]:
+    """Records from front to back, each by the length that its header states."""
+    while line := records.readline():
+        if not line.startswith(b"WARC/"):
+            if line.strip():
+                raise ValueError("broken archive: a record does not start where the last one ends")
+            continue
+        head = [line.rstrip(b"\r\n")]
+        while line := records.readline().rstrip(b"\r\n"):
+            head.append(line)
+        fields = _fields(b"\r\n".join(head))
+        size = int(fields["content-length"])
+        block = records.read(size)
+        if len(block) < size:
+            raise ValueError(f"broken archive: record {fields['warc-record-id']} is cut short")
+        yield _parse(fields, block)
+
+
+def _read_indexed(file: pa.NativeFile, base: int, ranges: list[tuple[int, int]]) -> Iterator[dict]:
+    """Records at the given ranges, in reads of neighbouring ones."""
+    while ranges:
+        first = ranges[0][0]
+        near = 1
+        while near < len(ranges) and sum(ranges[near]) - first <= READ_BYTES:
+            near += 1
+        data = file.read_at(sum(ranges[near - 1]) - first, base + first)
+        for start, length in ranges[:near]:
+            head, _, rest = gzip.decompress(data[start - first:start - first + length]).partition(b"\r\n\r\n")
+            fields = _fields(head)
+            yield _parse(fields, rest[:int(fields["content-length"])])
+        ranges = ranges[near:]
 
 
 def _read_records(archive: str) -> Iterator[dict]:
-    """All records of an archive, by its index, in reads of neighbouring ranges."""
+    """All records of an archive: by this module's index, or without it from front to back."""
     system, path = arrow_fs.FileSystem.from_uri(archive)
     with system.open_input_file(path) as file:
         found = members(file)
-        base, _ = found[RECORDS]
-        offset, size = found[INDEX]
-        ranges = [tuple(map(int, line.split(b","))) for line in file.read_at(size, offset).split()]
-        while ranges:
-            first = ranges[0][0]
-            near = 1
-            while near < len(ranges) and sum(ranges[near]) - first <= READ_BYTES:
-                near += 1
-            data = file.read_at(sum(ranges[near - 1]) - first, base + first)
-            for start, length in ranges[:near]:
-                yield _parse(gzip.decompress(data[start - first:start - first + length]))
-            ranges = ranges[near:]
+        if RECORDS in found and INDEX in found:
+            offset, size = found[INDEX]
+            lines = file.read_at(size, offset).split()
+            yield from _read_indexed(file, found[RECORDS][0],
+                                     [tuple(map(int, line.split(b","))) for line in lines])
+            return
+        names = sorted(name for name in found if name.endswith((".warc", ".warc.gz")))
+        if not names:
+            raise ValueError(f"{archive} holds no WARC file that is stored without compression")
+        for name in names:
+            part = io.BufferedReader(_Part(file, *found[name]), 1 << 20)
+            yield from _walk(gzip.GzipFile(fileobj=part) if name.endswith(".gz") else part)
 
 
 def read_archives(archives: DataFrame, column: str = "archive") -> DataFrame:
     """One row per record: ``page``, ``record_type``, ``url``, ``payload`` (null for a
-    revisit), ``payload_bytes`` and ``payload_digest`` of the full payload, ``refers_to``."""
+    revisit), ``payload_bytes`` and ``payload_digest`` of the full payload, ``refers_to``.
+
+    Archives of other tools may hold several WARC files and any type of record.  ``page`` is then
+    the record's id, and what a record does not state is null.
+    """
     schema = ("page string, record_type string, url string, payload binary, payload_bytes long, "
               "payload_digest string, refers_to string")
     kinds = pa.schema([(name, {"long": pa.int64(), "binary": pa.binary()}.get(kind, pa.string()))
@@ -224,7 +299,7 @@ def read_archives(archives: DataFrame, column: str = "archive") -> DataFrame:
             rows, size = [], 0
             for record in _read_records(archive):
                 rows.append(record)
-                size += record["payload_bytes"]
+                size += len(record["payload"] or b"")
                 if size >= READ_BYTES:
                     yield columns(rows)
                     rows, size = [], 0

@@ -174,9 +174,10 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id",
     order = reduce(lambda so_far, kind: so_far.when(F.col("as_kind") == kind, rank[kind]),
                    KINDS[1:], F.when(F.col("as_kind") == KINDS[0], rank[KINDS[0]]))
     span = F.struct(order.alias("rank"), "start", "end", F.col("as_kind").alias("kind"))
-    marked = (located.join(found, "value", "left")
-              .withColumn("as_kind", F.when(F.col("kind") == "other", F.col("found_kind"))
-                          .otherwise(F.col("kind"))))
+    # Only tokens of unknown format are looked up; every document's own row has no value.
+    plain_rows = located.where("kind IS NULL OR kind != 'other'").withColumn("as_kind", F.col("kind"))
+    marked = plain_rows.unionByName(located.where("kind = 'other'").join(found, "value")
+                                    .withColumnRenamed("found_kind", "as_kind"))
     grouped = marked.groupBy("row", id_col).agg(
         F.sort_array(F.collect_list(F.when(F.col("kind") != "other", span))).alias("known"),
         F.sort_array(F.collect_list(F.when(F.col("as_kind").isNotNull(), span))).alias("spans"))

@@ -1,5 +1,8 @@
 """Personal data, web archives, page text and packing."""
 
+import base64
+import gzip
+import hashlib
 import re
 import time
 import zipfile
@@ -103,6 +106,37 @@ def test_zip64_members(tmp_path):
         archives.members(pa.PythonFile(pa.BufferReader(b"nothing")))
 
 
+def _foreign_record(kind, body, http=True, **fields):
+    """A made-up record as other tools write it: own ids, no digest unless given."""
+    block = (b"HTTP/1.1 200 OK\r\nServer:x\r\n\r\n" if http else b"") + body
+    head = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{kind}>", "Content-Length": len(block),
+            "Content-Type": "application/http;msgtype=response" if http else "text/plain", **fields}
+    lines = "".join(f"{name}: {value}\r\n" for name, value in head.items())
+    return f"WARC/1.0\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_tools(spark, tmp_path):
+    body = b"<p>one</p>\r\n\r\nWARC/1.0\r\n" * 3
+    digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    records = [_foreign_record("warcinfo", b"software: other", http=False),
+               _foreign_record("response", body, **{"WARC-Payload-Digest": f"sha1:{digest}",
+                                                    "WARC-Target-URI": "<http://example.com/a>"}),
+               _foreign_record("revisit", b"", **{"WARC-Payload-Digest": f"sha1:{digest}"})]
+    path = tmp_path / "other.wacz"
+    with zipfile.ZipFile(path, "w") as archive:
+        archive.writestr("archive/a.warc.gz", b"".join(map(gzip.compress, records)))
+        archive.writestr("archive/b.warc", _foreign_record("resource", b"", http=False))
+        archive.writestr("indexes/index.cdx", "com,example)/a 20240101000000 {}")
+    got = archives.read_archives(spark.createDataFrame([(str(path),)], "archive string")).collect()
+    sha1 = hashlib.sha1(body).hexdigest()
+    assert [tuple(r)[1:] for r in got] == [
+        ("warcinfo", None, b"software: other", 15, hashlib.sha1(b"software: other").hexdigest(), None),
+        ("response", "http://example.com/a", body, len(body), sha1, None),
+        ("revisit", None, None, None, sha1, None),
+        ("resource", None, b"", 0, hashlib.sha1(b"").hexdigest(), None)]
+    assert got[0].page == "urn:uuid:warcinfo"
+
+
 def test_page_text():
     page = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="no-sidebar">
       <header>Site</header><nav><ul><li><a href="/">Home</a></ul></nav><script>var t="</p>";</script>
