@@ -98,31 +98,53 @@ def throttled_instants(logs: DataFrame, catalog: DataFrame,
     return keep_first_per_bucket(bucketed, ACCOUNT_ISSUE, "_bucket", ["dt"], ["low", "high"])
 
 
-def settle_ties(kept: DataFrame, logs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Adds ``num_occurrence`` to kept instants: that of the instant's smallest text.
+def lines_of_ties(kept: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``lines`` that may belong to kept instants whose messages differ in their counts.
 
-    Text matters only where messages of one time differ in their counts.  Log
-    lines of such accounts and times are picked by a hash of both, sent to every
-    task as at most ``TIE_SLOTS`` numbers, so only they are matched again and
-    shuffled with their text.
+    They are picked by a hash of account and time, sent to every task as at most
+    ``TIE_SLOTS`` numbers, so that the text of all other lines stays where it is.
     """
     def slot() -> Column:
         return F.pmod(F.xxhash64("user_id", "dt"), F.lit(TIE_SLOTS)).alias("_slot")
 
-    ties = kept.where(F.col("low") < F.col("high"))
-    slots = ties.select(slot()).distinct()
-    lines = (logs.where(F.col("user_id").isNotNull()).withColumn("_slot", slot())
-             .join(F.broadcast(slots), "_slot", "left_semi"))
-    tied = ties.select(*[F.col(c).alias(f"_{c}") for c in (*ACCOUNT_ISSUE, "dt")])
+    slots = kept.where(F.col("low") < F.col("high")).select(slot()).distinct()
+    return (lines.where(F.col("user_id").isNotNull()).withColumn("_slot", slot())
+            .join(F.broadcast(slots), "_slot", "left_semi"))
+
+
+def collapse_matches(matches: DataFrame) -> DataFrame:
+    """One row per account, issue and instant: the smallest message text.
+
+    Rows of one instant share an interval, and the kept match of an interval
+    is the earliest instant's smallest text, so no other row can ever be kept.
+    """
+    best = F.min(F.struct("logs", "num_occurrence")).alias("_best")
+    return (matches.where(F.col("user_id").isNotNull())
+            .groupBy(*ACCOUNT_ISSUE, "dt").agg(best)
+            .select(*ACCOUNT_ISSUE, "dt", "_best.logs", "_best.num_occurrence"))
+
+
+def count_instants(kept: DataFrame, smallest: DataFrame) -> DataFrame:
+    """Adds ``num_occurrence`` to kept instants: their one count, or where ``low`` and
+    ``high`` differ that of the instant's row in ``smallest``."""
+    tied = kept.where(F.col("low") < F.col("high")).select(
+        *[F.col(c).alias(f"_{c}") for c in (*ACCOUNT_ISSUE, "dt")])
     same_instant = ((F.col("user_id") == F.col("_user_id"))
                     & (F.col("issue_name") == F.col("_issue_name"))
                     & F.col("dt").eqNullSafe(F.col("_dt")))
-    settled = (match_issues(lines, catalog).join(tied, same_instant, "left_semi")
-               .groupBy(*ACCOUNT_ISSUE, "dt")
-               .agg(F.min(F.struct("logs", "num_occurrence")).alias("_first"))
-               .select(*ACCOUNT_ISSUE, "dt", "_first.num_occurrence"))
-    clear = kept.where(F.col("low") == F.col("high"))
-    return clear.select(*ACCOUNT_ISSUE, "dt", F.col("low").alias("num_occurrence")).unionByName(settled)
+    settled = smallest.join(tied, same_instant, "left_semi")
+    clear = kept.where(F.col("low").eqNullSafe(F.col("high")))
+    return (clear.withColumn("num_occurrence", F.col("low")).unionByName(settled, allowMissingColumns=True)
+            .select(*ACCOUNT_ISSUE, "dt", "num_occurrence"))
+
+
+def settle_ties(kept: DataFrame, logs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Adds ``num_occurrence`` to kept instants: that of the instant's smallest text.
+
+    Text matters only where messages of one time differ in their counts, so only
+    log lines of such accounts and times are matched again and shuffled with their text.
+    """
+    return count_instants(kept, collapse_matches(match_issues(lines_of_ties(kept, logs), catalog)))
 
 
 def daily_counts_of(kept: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ whole input, and a late line may move that anchor earlier and shift every
 interval of the account, so kept matches cannot be final per micro-batch.
 The stream keeps its state in tables below ``state_dir``:
 
-* ``matches/part=<k>/batch_id=<n>``: every match, collapsed to one row per
-  account, issue and instant (only the smallest text of an instant can
-  ever be kept), split into parts by a hash of (account, issue);
+* ``messages/undated=<bool>/batch_id=<n>``: every match with its text, written
+  where it was found and never shuffled;
+* ``matches/part=<k>/batch_id=<n>``: the matches without text, collapsed to one
+  row per account, issue and instant with the lowest and highest signature
+  count among its messages, split into parts by a hash of (account, issue);
 * ``anchors/batch_id=<n>``: the (account, issue) pairs that batch ``n`` met
   first or moved, with their anchor ``t0``.  Anchors only move earlier, so a
   key's anchor is its least ``t0`` over all batches;
@@ -15,6 +17,10 @@ The stream keeps its state in tables below ``state_dir``:
   day and part.  An account keeps at most one match per issue and interval, so
   no account can fill a folder.
 
+The count of an instant is that of its smallest text.  Text is therefore read
+again only where an instant's messages differ in their counts, whichever
+batches brought them.
+
 The daily counts are written as one small snapshot per batch,
 ``<daily_dir>/batch_id=<n>``: the touched days recounted, the other days
 carried over from the snapshot before.  Readers take the newest finished one.
@@ -41,7 +47,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railpulse.functions.time import utc_day
 from railpulse.operators.events import match_issues
-from railpulse.plans.issues import THROTTLE_SECONDS, persistent_issues
+from railpulse.plans.issues import (
+    THROTTLE_SECONDS,
+    collapse_matches,
+    count_instants,
+    daily_counts_of,
+    lines_of_ties,
+    persistent_issues,
+)
 from railpulse.session import partition_values, path_exists, work_root
 from railpulse.sources.logs import RAW_LOG_SCHEMA, parse_log_times
 from railpulse.sources.sinks import overwrite_partitions, write_parquet
@@ -49,13 +62,15 @@ from railpulse.sources.sinks import overwrite_partitions, write_parquet
 KEY = ["user_id", "issue_name"]
 # A day of kept matches is split into so many folders; raise it with the size of a day.
 STATE_PARTS = 4
-STORE_SCHEMA = ("user_id bigint, issue_name string, dt timestamp, logs string, "
-                "num_occurrence int, part int, batch_id bigint")
+MESSAGE_SCHEMA = ("user_id bigint, issue_name string, dt timestamp, logs string, "
+                  "num_occurrence int, undated boolean, batch_id bigint")
+STORE_SCHEMA = ("user_id bigint, issue_name string, dt timestamp, low int, high int, "
+                "part int, batch_id bigint")
 ANCHOR_SCHEMA = "user_id bigint, issue_name string, t0 timestamp, batch_id bigint"
-KEPT_SCHEMA = ("user_id bigint, issue_name string, bucket int, dt timestamp, logs string, "
-               "num_occurrence int, dt_trunc date, part int")
+KEPT_SCHEMA = ("user_id bigint, issue_name string, bucket int, dt timestamp, low int, "
+               "high int, dt_trunc date, part int")
 DAILY_SNAPSHOT_SCHEMA = "issue_name string, dt_trunc date, sum bigint"
-KEPT_COLUMNS = ["user_id", "issue_name", "bucket", "dt", "logs", "num_occurrence"]
+KEPT_COLUMNS = ["user_id", "issue_name", "bucket", "dt", "low", "high"]
 
 
 def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1,
@@ -74,16 +89,10 @@ def key_part(parts: int = STATE_PARTS) -> Column:
     return F.pmod(F.xxhash64("user_id", "issue_name"), F.lit(parts)).cast("int")
 
 
-def collapse_matches(matches: DataFrame) -> DataFrame:
-    """One row per account, issue and instant: the smallest message text.
-
-    Rows of one instant share an interval, and the kept match of an interval
-    is the earliest instant's smallest text, so no other row can ever be kept.
-    """
-    best = F.min(F.struct("logs", "num_occurrence")).alias("_best")
-    return (matches.where(F.col("user_id").isNotNull())
-            .groupBy("user_id", "issue_name", "dt").agg(best)
-            .select("user_id", "issue_name", "dt", "_best.logs", "_best.num_occurrence"))
+def match_instants(matches: DataFrame) -> DataFrame:
+    """One row per account, issue and instant, without text: the lowest and highest count."""
+    return matches.groupBy(*KEY, "dt").agg(
+        F.min("num_occurrence").alias("low"), F.max("num_occurrence").alias("high"))
 
 
 def _bucket(seconds: int) -> Column:
@@ -91,10 +100,12 @@ def _bucket(seconds: int) -> Column:
 
 
 def _min_per_bucket(rows: DataFrame) -> DataFrame:
-    """The kept match of every (key, bucket): earliest time, then smallest text."""
-    best = F.min(F.struct("dt", "logs", "num_occurrence")).alias("_best")
-    return (rows.groupBy(*KEY, "bucket").agg(best)
-            .select(*KEY, "bucket", "_best.dt", "_best.logs", "_best.num_occurrence"))
+    """The kept match of every (key, bucket): the earliest time, with the lowest and
+    highest count of all rows of that time."""
+    first = F.min(F.struct("dt", "low"))
+    highest = F.min(F.struct("dt", (-F.col("high")).alias("_high")))
+    return (rows.groupBy(*KEY, "bucket").agg(first.alias("_first"), highest.alias("_highest"))
+            .select(*KEY, "bucket", "_first.dt", "_first.low", (-F.col("_highest._high")).alias("high")))
 
 
 def _kept_from(rows: DataFrame, seconds: int) -> DataFrame:
@@ -131,6 +142,10 @@ class IssueStreamState:
         self.parts = parts
         self.seconds = seconds
 
+    @property
+    def messages_dir(self) -> str:
+        return f"{self.state_dir}/messages"
+
     @property
     def matches_dir(self) -> str:
         return f"{self.state_dir}/matches"
@@ -157,11 +172,38 @@ class IssueStreamState:
         kept = spark.read.schema(KEPT_SCHEMA).parquet(self.kept_dir)
         return kept.where(_in_days("dt_trunc", days) & F.col("user_id").isNotNull())
 
+    def _messages(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.messages_dir)
+
+    def _counted(self, kept: DataFrame) -> DataFrame:
+        """Kept matches with their counts.
+
+        Messages are read only if those of some kept time differ in their counts, and
+        then only from the files that reach into the span of such times.
+        """
+        ties = kept.where(F.col("low") < F.col("high")).agg(
+            F.count_if(F.col("dt").isNull()).alias("undated"),
+            F.unix_micros(F.min("dt")).alias("since"), F.unix_micros(F.max("dt")).alias("until")).first()
+        messages = self._messages(kept.sparkSession)
+        dated = messages.where(~F.col("undated") & F.col("dt").between(
+            F.timestamp_micros(F.lit(ties.since).cast("bigint")),
+            F.timestamp_micros(F.lit(ties.until).cast("bigint"))))
+        undated = messages.where(F.col("undated") & F.lit(ties.undated > 0))
+        lines = lines_of_ties(kept, dated.unionByName(undated))
+        return count_instants(kept, collapse_matches(lines))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         work_root(spark)
         seconds = self.seconds
-        rows = (collapse_matches(batch).withColumn("part", key_part(self.parts))
+        # Text is written once, from where the match was found; all further steps go without.
+        (batch.where(F.col("user_id").isNotNull())
+         .select(*KEY, "dt", "logs", "num_occurrence", F.col("dt").isNull().alias("undated"),
+                 F.lit(batch_id).alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("compression", "zstd").partitionBy("undated", "batch_id").parquet(self.messages_dir))
+        found = self._messages(spark).where(F.col("batch_id") == batch_id)
+        rows = (match_instants(found).withColumn("part", key_part(self.parts))
                 .checkpoint(eager=True))
         if rows.isEmpty():
             return
@@ -213,7 +255,7 @@ class IssueStreamState:
                        .join(moved_keys.drop("part"), KEY))
         else:
             history = spark.createDataFrame([], "user_id bigint, issue_name string, dt timestamp, "
-                                                "logs string, num_occurrence int, t0 timestamp")
+                                                "low int, high int, t0 timestamp")
         recounted = _kept_from(history, seconds)
         history_cells = history.select(utc_day("dt").alias("d"), part)
 
@@ -248,8 +290,7 @@ class IssueStreamState:
         content = content.unionByName(markers, allowMissingColumns=True).checkpoint(eager=True)
         overwrite_partitions(content, self.kept_dir, "dt_trunc", "part")
 
-        touched_daily = (self._kept_on(spark, days).groupBy("issue_name", "dt_trunc")
-                         .agg(F.sum("num_occurrence").cast("bigint").alias("sum")))
+        touched_daily = daily_counts_of(self._counted(self._kept_on(spark, days)))
         untouched = latest_daily(spark, self.daily_dir, before=batch_id).where(
             ~_in_days("dt_trunc", days))
         (untouched.unionByName(touched_daily).coalesce(1).write.mode("overwrite")

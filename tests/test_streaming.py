@@ -75,6 +75,22 @@ def test_replaying_a_batch_changes_nothing(spark, small_tables):
     assert frames.same_rows(got, frames.spark_rows(queries.daily_issue_counts(spark, small_tables)))
 
 
+def test_text_is_stored_once_and_settles_times_that_batches_share(spark):
+    state = issue_stream.IssueStreamState(*[fresh_path(spark, f"test-texts-{d}") for d in ("state", "daily")])
+    t = dt.datetime(2024, 1, 1, 10, 0, tzinfo=dt.timezone.utc)
+    totals = []
+    for batch_id, (text, count) in enumerate([("b", 2), ("a", 5), ("c", 9)]):
+        state.process(spark.createDataFrame(
+            [(1, "X", t, text, count), (2, "X", None, text, count)],
+            "user_id bigint, issue_name string, dt timestamp, logs string, num_occurrence int"), batch_id)
+        daily = issue_stream.current_issue_counts(spark, state.daily_dir)
+        totals.append({r["dt_trunc"]: r["sum"] for r in daily.collect()})
+    # The smallest text of a time counts, whichever batch brings it.
+    assert totals == [{t.date(): n, None: n} for n in (2, 5, 5)]
+    for folder in (state.matches_dir, state.kept_dir):
+        assert "logs" not in spark.read.parquet(folder).columns
+
+
 def issues_match(logs, catalog):
     from railpulse.operators.events import match_issues
 
